@@ -1,7 +1,7 @@
 """Stored tree models as column expressions: their outputs and their attributions."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -22,15 +22,19 @@ class MalformedModel(ValueError):
     """A stored model that cannot score."""
 
 
-def collect_trees(trees: DataFrame) -> pa.Table:
-    """Fetch a table of trees for broadcasting, after checking that it is small enough."""
-    node_count = trees.agg(F.sum(F.array_size("nodes"))).first()[0] or 0
-    if node_count > MAX_BROADCAST_NODES:
-        raise ValueError(
-            f"the trees have {node_count} nodes, but at most {MAX_BROADCAST_NODES} can be "
-            "broadcast; load fewer models at a time"
-        )
-    return trees.toArrow().sort_by("tree_id")
+def tree_blocks(trees: DataFrame, max_nodes: int = MAX_BROADCAST_NODES) -> list[DataFrame]:
+    """Cut a table of trees into runs, by ``tree_id``, that are each small enough to broadcast."""
+    runs: list[list[int]] = []
+    room = 0
+    for tree_id, size in sorted(trees.select("tree_id", F.array_size("nodes")).collect()):
+        if size > max_nodes:
+            raise ValueError(f"tree {tree_id} has {size} nodes, more than the {max_nodes} allowed")
+        if not runs or size > room:
+            runs.append([])
+            room = max_nodes
+        runs[-1].append(tree_id)
+        room -= size
+    return [trees.where(F.col("tree_id").between(run[0], run[-1])) for run in runs]
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,6 @@ class TreeEnsemble:
     base_value: float
     tree_weight: float
     nodes: kernels.Nodes
-    mean_leaf_sum: float
 
     @classmethod
     def from_trees(
@@ -51,8 +54,8 @@ class TreeEnsemble:
         base_value: float = 0.0,
         tree_weight: float = 1.0,
     ) -> Self:
-        """Flatten a ``nodes`` column of ``schema.TREE_NODE`` lists, one list per tree."""
-        lists = trees["nodes"].combine_chunks()
+        """Flatten and check ``(tree_id, nodes)`` rows, as in ``schema.MODEL_TREES``."""
+        lists = trees.sort_by("tree_id")["nodes"].combine_chunks()
         sizes = lists.value_lengths().fill_null(0).to_numpy().astype(np.intp)
         if not len(sizes) or not sizes.all():
             raise MalformedModel("it has no trees, or a tree without nodes")
@@ -76,30 +79,38 @@ class TreeEnsemble:
         cover, value = field("cover", 0), np.where(splits, 0.0, field("leaf_value", np.nan))
         if not np.isfinite(value).all():
             raise MalformedModel("a leaf has no finite value")
-        share, reach = np.ones(len(flat)), np.zeros(len(flat))
-        reach[roots], at, depth = 1.0, roots[splits[roots]], 0
+        levels, at = [], roots[splits[roots]]
         while len(at):
+            levels.append(at)
+            at = children[:, at][splits[children[:, at]]]
+        share = np.ones(len(flat))
+        for at in reversed(levels):
             below = children[:, at]
             total = cover[below].sum(axis=0)
             share[below] = np.where(total > 0, cover[below] / np.maximum(total, 1), 0.5)
-            reach[below] = reach[at] * share[below]
-            at, depth = below[splits[below]], depth + 1
+            value[at] = (share[below] * value[below]).sum(axis=0)
 
         nodes = {
             "roots": roots,
-            "depth": np.intp(depth),
+            "depth": np.intp(len(levels)),
             "feature": np.maximum(feature, 0).astype(np.intp),
             "threshold": field("threshold", np.inf),
             "children": children,
             "value": value,
             "share": share,
         }
-        return cls(tuple(features), base_value, tree_weight, nodes, float(reach @ value))
+        return cls(tuple(features), base_value, tree_weight, nodes)
 
     @property
     def expected_output(self) -> float:
         """The mean output over the training rows: what is predicted knowing no feature."""
-        return self.base_value + self.tree_weight * self.mean_leaf_sum
+        at_roots = self.nodes["value"][self.nodes["roots"]]
+        return self.base_value + self.tree_weight * float(at_roots.sum())
+
+    def pruned(self, trees: int, depth: int, tree_weight: float) -> Self:
+        """The first ``trees`` trees, cut off at ``depth``, for ``model_outputs``."""
+        cut = {"roots": self.nodes["roots"][: max(trees, 0)], "depth": min(self.nodes["depth"], depth)}
+        return replace(self, tree_weight=tree_weight, nodes={**self.nodes, **cut})
 
     def attributions(self, spark: SparkSession, feature_values: Column) -> Column:
         """An array of Shapley values, which lead from ``expected_output`` to the row's output."""

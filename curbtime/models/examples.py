@@ -61,20 +61,20 @@ class TrainingSet:
         self.features = tuple(features)
         self.label = label
         self.key = key
-        self._vectors: DataFrame | None = None
+        self._vectors: tuple[DataFrame, int] | None = None
         self._lock = Lock()
 
     def over(self, examples: DataFrame) -> "TrainingSet":
         """Other rows with the same features, label and key."""
         return TrainingSet(examples, self.features, self.label, self.key)
 
-    def vectors(self) -> DataFrame:
-        """The examples laid out for Spark ML, checkpointed the first time they are asked for."""
+    def vectors(self) -> tuple[DataFrame, int]:
+        """The examples laid out for Spark ML and their number, checkpointed on first use."""
         with self._lock:
             if self._vectors is None:
                 rows = self.examples.count()
                 if rows == 0:
                     raise ValueError("there are no examples to fit a model on")
                 ordered = in_stable_order(self.examples, [self.key], rows)
-                self._vectors = checkpointed(as_vectors(ordered, self.features, self.label))
+                self._vectors = checkpointed(as_vectors(ordered, self.features, self.label)), rows
             return self._vectors

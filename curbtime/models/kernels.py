@@ -1,22 +1,26 @@
 """What a task does with one Arrow batch of rows and the broadcast nodes of some trees.
 
 ``Nodes`` holds parallel arrays over the nodes of all trees: ``feature``, ``threshold``,
-``children`` (a left and a right row; a leaf is its own child), ``value`` (0 at a split) and
-``share``, the part of the parent's training rows that reached the node. ``roots`` lists where
-each tree starts and ``depth`` is the longest path.
+``children`` (a left and a right row; a leaf is its own child), ``share`` (the part of its parent's
+training rows that reached the node) and ``value`` (at a split, the mean of the leaves below).
+``roots`` lists where each tree starts, and ``depth`` says how far down to go.
 """
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 
 Nodes = Mapping[str, np.ndarray]
 
-# Rows are worked through in slices whose temporary arrays hold about this many numbers.
-_PREDICT_CELLS = 32_768
-_SHAPLEY_CELLS = 1_048_576
+# Work is cut into pieces whose temporary arrays stay in the processor's cache.
+_PATHS_AT_ONCE = 32_768
+_NODES_AT_ONCE = 16_384
+_TESTS_AT_ONCE = 128
+_ROWS_AT_ONCE = 512
+
+# Stands in for the share of a branch that no training row took, whose logarithm is needed.
+_LEAST_SHARE = 1e-20
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -31,10 +35,10 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def leaf_sums(nodes: Nodes, rows: np.ndarray) -> np.ndarray:
-    """Per row, the sum of the leaves it reaches. All trees descend one level per step."""
+    """Per row, the sum of the values it reaches. All trees descend one level per step."""
     children, node_count = nodes["children"].ravel(), len(nodes["value"])
     sums = np.empty(len(rows))
-    step = max(1, _PREDICT_CELLS // len(nodes["roots"]))
+    step = 1 + _PATHS_AT_ONCE // (1 + len(nodes["roots"]))
     for start in range(0, len(rows), step):
         part = rows[start : start + step]
         row_starts = np.arange(len(part))[:, None] * part.shape[1]
@@ -46,115 +50,70 @@ def leaf_sums(nodes: Nodes, rows: np.ndarray) -> np.ndarray:
     return sums
 
 
-class _Level(NamedTuple):
-    """The splits at one depth of a tree. Their edges are numbered from ``first_edge``."""
-
-    splits: np.ndarray
-    first_edge: int
-    earlier_edge: np.ndarray  # The nearest edge above that tests the same feature; 0 for none.
-    share_before: np.ndarray  # The product of the shares of all such edges.
-    goes_on: np.ndarray  # Which of the edges, left ones first, lead to another split.
-
-
-def _levels(nodes: Nodes, root: int, width: int) -> tuple[list[_Level], int]:
-    """A tree's levels, and the most distinct features that one path tests."""
-    levels, most_features = [], 0
-    at = np.array([root] if nodes["children"][0, root] != root else [], dtype=np.intp)
-    last_edge, edge_shares = np.zeros((1, width), dtype=np.intp), np.ones(1)
+def _leaf_boxes(nodes: Nodes, roots: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Each leaf's value, and per feature the range (low, high] that leads there and its share."""
+    at = roots
+    box = np.tile(np.array([-np.inf, np.inf, 1.0])[:, None, None], (1, len(roots), width))
+    leaves, boxes = [], []
     while len(at):
-        features, below = nodes["feature"][at], nodes["children"][:, at].ravel()
-        earlier = last_edge[np.arange(len(at)), features]
-        goes_on = np.flatnonzero(nodes["children"][0, below] != below)
-        levels.append(_Level(at, len(edge_shares), earlier, edge_shares[earlier], goes_on))
-
-        edges = np.arange(len(below))
-        last_edge = np.tile(last_edge, (2, 1))
-        last_edge[edges, np.tile(features, 2)] = len(edge_shares) + edges
-        most_features = max(most_features, np.count_nonzero(last_edge, axis=1).max())
-        edge_shares = np.append(edge_shares, np.tile(edge_shares[earlier], 2) * nodes["share"][below])
-        at, last_edge = below[goes_on], last_edge[goes_on]
-    return levels, most_features
-
-
-def _edge_tables(
-    nodes: Nodes, level: _Level, t: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per edge and row state, the factor on the path's weight and the change in its derivative.
-
-    The state says how the row relates to the path's tests on the edge's feature: 0 if it failed
-    one further up, 1 if it fails this one, 2 if it passes all.
-    """
-    below = nodes["children"][:, level.splits]
-    share, before = nodes["share"][below][..., None], level.share_before[:, None]
-    after = before * share
-    passed_before, passed_now = before * (1 - t) + t, after * (1 - t) + t
-    slope_before = (1 - before) / passed_before
-
-    factor = np.empty((*below.shape, 3, len(t)))
-    factor[:, :, 0] = share
-    factor[:, :, 1] = after * (1 - t) / passed_before
-    factor[:, :, 2] = passed_now / passed_before
-    is_leaf = nodes["children"][0, below] == below
-    factor *= np.where(is_leaf, nodes["value"][below], 1.0)[..., None, None]
-
-    slope = np.zeros_like(factor)
-    slope[:, :, 1] = -1 / (1 - t) - slope_before
-    slope[:, :, 2] = (1 - after) / passed_now - slope_before
-    return factor.reshape(-1, len(t)), (slope * weights).reshape(-1, len(t))
+        is_leaf = nodes["children"][0, at] == at
+        leaves.append(at[is_leaf])
+        boxes.append(box[:, is_leaf])
+        at, left, right = at[~is_leaf], box[:, ~is_leaf], box[:, ~is_leaf]
+        (_, left_high, left_share), (right_low, _, right_share) = left, right
+        tested, below = (np.arange(len(at)), nodes["feature"][at]), nodes["children"][:, at]
+        left_high[tested] = np.minimum(left_high[tested], nodes["threshold"][at])
+        right_low[tested] = np.maximum(right_low[tested], nodes["threshold"][at])
+        left_share[tested] *= nodes["share"][below[0]]
+        right_share[tested] *= nodes["share"][below[1]]
+        at, box = below.ravel(), np.concatenate([left, right], axis=1)
+    return nodes["value"][np.concatenate(leaves)], *np.concatenate(boxes, axis=1)
+
+
+def _leaf_groups(nodes: Nodes, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Small groups of leaves that test equally many features, with only those features' boxes."""
+    pieces = min(1 + len(nodes["value"]) // _NODES_AT_ONCE, len(nodes["roots"]))
+    for roots in np.array_split(nodes["roots"], pieces):
+        value, low, high, share = _leaf_boxes(nodes, roots, width)
+        tested = (low > -np.inf) | (high < np.inf) | (share < 1)
+        sizes = tested.sum(axis=1)
+        for size in np.unique(sizes[sizes > 0]):
+            alike, step = np.flatnonzero(sizes == size), 1 + _TESTS_AT_ONCE // size
+            for leaves in np.split(alike, range(step, len(alike), step)):
+                features = np.nonzero(tested[leaves])[1].reshape(-1, size)
+                cells = leaves[:, None], features
+                yield value[leaves], features, low[cells], high[cells], share[cells]
 
 
 def shapley_sums(nodes: Nodes, rows: np.ndarray) -> np.ndarray:
-    """Per row and feature, the exact path-dependent Shapley value, summed over the trees.
+    """Per row and feature, the exact Shapley value of the sum of the leaves reached.
 
-    If each feature is known with probability t, a leaf's weight is a polynomial in t, and a
-    Shapley value is the integral of its partial derivative from 0 to 1 (Owen, 1972). A few
-    Gauss-Legendre points integrate it exactly. One sweep down a tree and one back up then serve
-    all features, as in Linear TreeShap (Yu et al., 2022).
+    An unknown feature sends a row down both sides of a split, in proportion to the training rows
+    (Lundberg, Erion and Lee, 2018). If every feature is known with probability t, a row thus
+    reaches a leaf with a weight that is a product over the leaf's features: (1 - t) × the share,
+    plus t if the row is in range. A Shapley value is the integral of that polynomial's partial
+    derivative from 0 to 1 (Owen, 1972), which a few Gauss-Legendre points give exactly.
     """
-    columns = np.ascontiguousarray(rows.T)
-    values = np.zeros_like(columns)
-    for root in nodes["roots"]:
-        levels, most_features = _levels(nodes, root, len(columns))
-        if not levels:
-            continue
-        points, weights = np.polynomial.legendre.leggauss((most_features + 1) // 2)
-        tables = [_edge_tables(nodes, level, (points + 1) / 2, weights / 2) for level in levels]
-        edge_count = levels[-1].first_edge + 2 * len(levels[-1].splits)
-        step = max(16, _SHAPLEY_CELLS // (edge_count * len(points)))
-        for start in range(0, len(rows), step):
-            part = slice(start, start + step)
-            _sweep(nodes, levels, tables, edge_count, columns[:, part], values[:, part])
-    return values.T
-
-
-def _sweep(
-    nodes: Nodes,
-    levels: list[_Level],
-    tables: list[tuple[np.ndarray, np.ndarray]],
-    edge_count: int,
-    columns: np.ndarray,
-    values: np.ndarray,
-) -> None:
-    """Add one tree's attributions for a slice of rows to ``values``."""
-    count = columns.shape[1]
-    passes = np.ones((edge_count, count), dtype=np.uint8)
-    weight, visited = np.ones((1, 1, 1)), []
-    for level, (factor, _) in zip(levels, tables, strict=True):
-        right = columns[nodes["feature"][level.splits]] > nodes["threshold"][level.splits, None]
-        before = passes[level.earlier_edge]
-        now = np.stack([before & ~right, before & right])
-        edges = np.arange(2 * len(right))
-        passes[level.first_edge + edges] = now.reshape(-1, count)
-        state = (now + before) + 3 * edges.reshape(2, -1, 1)
-        reached = factor.take(state, axis=0)
-        reached *= weight
-        visited.append((state, reached))
-        weight = reached.reshape(len(edges), count, -1)[level.goes_on]
-
-    subtrees = weight
-    for level, (_, slope), (state, reached) in reversed(list(zip(levels, tables, visited))):
-        reached.reshape(-1, *subtrees.shape[1:])[level.goes_on] = subtrees
-        gained = np.einsum("esrq,esrq->sr", reached, slope.take(state, axis=0))
-        tested = nodes["feature"][level.splits] == np.arange(len(columns))[:, None]
-        values += tested @ gained
-        subtrees = reached[0] + reached[1]
+    columns, width = np.ascontiguousarray(rows.T), rows.shape[1]
+    sums = np.zeros_like(columns)
+    quadratures = [np.polynomial.legendre.leggauss(1 + half) for half in range(width // 2 + 1)]
+    for value, features, low, high, share in _leaf_groups(nodes, width):
+        points, weights = quadratures[(features.shape[1] - 1) // 2]
+        t = (points[:, None] + 1) / 2
+        # These are indexed by leaf, point and feature.
+        if_outside = np.maximum(share[:, None, :], _LEAST_SHARE) * (1 - t)
+        if_inside = if_outside + t
+        log_gain, log_floor = np.log(if_inside / if_outside), np.log(if_outside).sum(axis=2)
+        scale = value[:, None, None] * weights[:, None] / (2 * (1 - t))
+        own_slope = (scale / if_inside).mT
+        owners = (features.ravel() == np.arange(width)[:, None]).astype(float)
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            part = slice(start, start + _ROWS_AT_ONCE)
+            x = columns[features, part]
+            inside = ((x > low[..., None]) & (x <= high[..., None])).astype(float)
+            reach = np.exp(log_gain @ inside + log_floor[..., None])
+            attributions = own_slope @ reach
+            attributions *= inside
+            attributions -= scale.mT @ reach
+            sums[:, part] += owners @ attributions.reshape(features.size, -1)
+    return sums.T

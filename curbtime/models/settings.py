@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
 
 @dataclass(frozen=True)
@@ -16,6 +17,9 @@ class RidgeSettings:
 class ForestSettings:
     """The mean of trees grown on bootstrap samples, with all features open to every split."""
 
+    # A fitted model contains every model that differs only by lower values of these.
+    SIZES: ClassVar = ("trees", "max_depth")
+
     trees: int = 100
     max_depth: int = 15
     min_split_rows: int = 10
@@ -32,6 +36,8 @@ class ForestSettings:
 class BoostingSettings:
     """Gradient-boosted trees with squared loss. Rows are sampled per round, features per split."""
 
+    SIZES: ClassVar = ("rounds",)
+
     rounds: int
     max_depth: int
     learning_rate: float = 0.1
@@ -104,3 +110,16 @@ def settings_for(model_type: str, settings: Settings | None = None) -> Settings:
     if settings is not None and not isinstance(settings, type(default)):
         raise ValueError(f"{model_type} takes {type(default).__name__}, got {settings!r}")
     return settings or default
+
+
+def shortened(settings: Settings, factor: int) -> Settings:
+    """The same model with ``factor`` times fewer trees, for a quicker and slightly rougher fit.
+
+    Each boosting round then takes a step as long as the ``factor`` rounds that it replaces.
+    """
+    if factor == 1 or isinstance(settings, RidgeSettings):
+        return settings
+    if isinstance(settings, ForestSettings):
+        return replace(settings, trees=math.ceil(settings.trees / factor))
+    learning_rate = 1 - (1 - settings.learning_rate) ** factor
+    return replace(settings, rounds=math.ceil(settings.rounds / factor), learning_rate=learning_rate)

@@ -1,6 +1,6 @@
 """Random forests and boosted trees, trained by Spark ML."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -15,17 +15,24 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbtime.functions.aggregates import regression_metrics
+from curbtime.models.ensemble import MAX_BROADCAST_NODES, TreeEnsemble, model_outputs, tree_blocks
 from curbtime.models.examples import TARGET, VECTOR, TrainingSet, as_vectors, feature_array
 from curbtime.models.settings import BoostingSettings, ForestSettings
-from curbtime.operators.frames import union_all
+from curbtime.operators.frames import cached, learner_partitions, union_all
 from curbtime.session import map_concurrently
 from curbtime.sources.outputs import OutputFolder
+from curbtime.sources.storage import materialized
 
 _OUTPUT = "_output"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET, "predictionCol": _OUTPUT}
 
-# A forest on fewer partitions than this is grown as several smaller forests at once.
+# A forest on fewer partitions than this is grown in several parts at once, if it is large enough.
 _MIN_FOREST_TASKS = 8
+_MIN_PART_NODES = 50_000
+
+# Until the residuals are checkpointed, every task carries all trees fitted since the last time.
+_UNCHECKPOINTED_NODES = 1024
 
 
 @dataclass(frozen=True)
@@ -86,8 +93,10 @@ class ForestRegressor(TreeRegressor):
         partitions only multiplies the work. Trees are independent, though, and a small table
         fills the cores with several forests instead. A large one is fitted in one piece.
         """
-        vectors = training.vectors()
-        parts = min(settings.trees, max(1, _MIN_FOREST_TASKS // vectors.rdd.getNumPartitions()))
+        vectors, rows = training.vectors()
+        most_nodes = 2 * min(2**settings.max_depth, rows // settings.smallest_leaf) * settings.trees
+        idle = _MIN_FOREST_TASKS // learner_partitions(vectors.sparkSession, rows)
+        parts = max(1, min(settings.trees, idle, most_nodes // _MIN_PART_NODES))
 
         def grow(number: int) -> RandomForestRegressionModel:
             return RandomForestRegressor(
@@ -103,6 +112,31 @@ class ForestRegressor(TreeRegressor):
 
         return cls(map_concurrently(vectors.sparkSession, grow, range(parts)))
 
+    def rmse_of_smaller(self, examples: TrainingSet, sizes: Sequence[ForestSettings]) -> list[float]:
+        """The errors of forests with fewer or shallower trees, all of which this one contains."""
+        spark, grown = examples.examples.sparkSession, sum(p.getNumTrees for p in self.parts)
+        folder = OutputFolder.at(spark, None, "forest")
+        self.save(folder)
+        rows = examples.examples.select(
+            F.col(examples.label).alias(TARGET),
+            feature_array(examples.features).alias("values"),
+            F.array_repeat(F.lit(0.0), len(sizes)).alias("outputs"),
+        )
+        done = 0
+        for block in stored_ensembles(folder, examples.features):
+            smaller = [block.pruned(s.trees - done, s.max_depth, grown / s.trees) for s in sizes]
+            outputs = model_outputs(spark, smaller, F.col("values"))
+            rows = (materialized(rows) if done else rows).withColumn(
+                "outputs", F.zip_with("outputs", outputs, lambda so_far, new: so_far + new)
+            )
+            done += len(block.nodes["roots"])
+        errors = (
+            rows.select(TARGET, F.posexplode("outputs").alias("size_no", _OUTPUT))
+            .groupBy("size_no")
+            .agg(regression_metrics(F.col(TARGET), F.col(_OUTPUT))["rmse"])
+        )
+        return [rmse for _, rmse in sorted(errors.collect())]
+
     def _leaf_weights(self) -> list[list[float]]:
         sizes = [part.getNumTrees for part in self.parts]
         return [[1 / sum(sizes)] * size for size in sizes]
@@ -126,16 +160,25 @@ class BoostedRegressor(TreeRegressor):
             featureSubsetStrategy=str(float(settings.feature_share)),
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=settings.max_bins,
+            checkpointInterval=min(max(_UNCHECKPOINTED_NODES >> settings.depth, 2), 10),
             seed=seed,
             **_COLUMNS,
         )
-        return cls([booster.fit(training.vectors())])
+        vectors, _ = training.vectors()
+        return cls([booster.fit(vectors)])
 
     def rmse_by_round(self, examples: TrainingSet) -> list[float]:
         """The error of the model cut off after each round, in one scan."""
         vectors = as_vectors(examples.examples, examples.features, examples.label)
         return np.sqrt(self.parts[0].evaluateEachIteration(vectors, "squared")).tolist()
 
+    def rmse_of_smaller(
+        self, examples: TrainingSet, sizes: Sequence[BoostingSettings]
+    ) -> list[float]:
+        """The errors of models with fewer rounds, all of which this one contains."""
+        by_round = self.rmse_by_round(examples)
+        return [by_round[settings.rounds - 1] for settings in sizes]
+
     def _leaf_weights(self) -> list[list[float]]:
         return [self.parts[0].treeWeights]
 
@@ -169,3 +212,15 @@ def stored_trees(folder: OutputFolder, features: Sequence[str]) -> DataFrame:
     # A group is one tree, whose size its depth limits.
     in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))
     return union_all(tables).groupBy("tree_id").agg(in_order["node"].alias("nodes"))
+
+
+def stored_ensembles(
+    folder: OutputFolder, features: Sequence[str], max_nodes: int = MAX_BROADCAST_NODES
+) -> Iterator[TreeEnsemble]:
+    """A stored ``TreeRegressor`` as ensembles that add up to it, each small enough to broadcast.
+
+    They are fetched one at a time, so a model of any size can be worked through.
+    """
+    with cached(stored_trees(folder, features)) as trees:
+        for block in tree_blocks(trees, max_nodes):
+            yield TreeEnsemble.from_trees(block.toArrow(), features)

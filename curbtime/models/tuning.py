@@ -1,22 +1,27 @@
 """Searching for the settings with the lowest cross-validated error.
 
 Trials are drawn at random rather than one after another from earlier results. That lets all of
-them run side by side and makes a search repeatable from its seed.
+them run side by side and makes a search repeatable from its seed. Trials that differ only in size
+share one fit per fold, since the largest of them contains the others.
 """
 
+import math
 import random
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.functions.draws import DEFAULT_SEED
 from curbtime.models.duration_model import DurationModel
-from curbtime.models.evaluation import cross_validate_all
+from curbtime.models.evaluation import Folds
 from curbtime.models.examples import TrainingSet
-from curbtime.models.settings import SEARCH_RANGES, Ranges, Settings, settings_for
+from curbtime.models.settings import SEARCH_RANGES, ForestSettings, Ranges, Settings, settings_for
 from curbtime.operators.frames import local_table
 from curbtime.operators.sampling import DEFAULT_FOLDS
+from curbtime.session import map_concurrently
 
 DEFAULT_TRIALS = 50
 
@@ -53,17 +58,40 @@ class Search:
         return local_table(spark, rows, schema)
 
 
-def draw_trials(base: Settings, ranges: Ranges, count: int, seed: int) -> list[Settings]:
-    """A Latin hypercube: each range is cut into ``count`` slices, and each slice is tried once."""
+def draw_trials(base: Settings, ranges: Ranges, trials: int, shapes: int, seed: int) -> list[Settings]:
+    """A Latin hypercube: each range is cut into equal slices, and one value is drawn from each.
+
+    Sizes get a slice per trial. The other settings get one per shape, and the shapes take turns.
+    """
     chance = random.Random(seed)
     values = {}
     for name, (low, high) in ranges.items():
+        count = trials if name in base.SIZES else shapes
         places = [(at + chance.random()) / count for at in chance.sample(range(count), count)]
         if isinstance(low, int):
             values[name] = [low + int(place * (high - low + 1)) for place in places]
         else:
             values[name] = [low + place * (high - low) for place in places]
-    return [replace(base, **{name: values[name][no] for name in ranges}) for no in range(count)]
+    return [
+        replace(base, **{name: drawn[no % len(drawn)] for name, drawn in values.items()})
+        for no in range(trials)
+    ]
+
+
+def _shared_fits(trials: Sequence[Settings]) -> dict[Settings, list[Settings]]:
+    """The settings to fit, each with the trials that such a model contains."""
+    by_shape = defaultdict(list)
+    for trial in dict.fromkeys(trials):
+        shape = replace(trial, **dict.fromkeys(trial.SIZES, 0))
+        if isinstance(shape, ForestSettings):
+            shape = replace(shape, min_leaf_rows=shape.smallest_leaf, min_split_rows=2)
+        by_shape[shape].append(trial)
+
+    def largest(shape: Settings, members: Sequence[Settings]) -> Settings:
+        sizes = {name: max(getattr(member, name) for member in members) for name in shape.SIZES}
+        return replace(shape, **sizes)
+
+    return {largest(shape, members): members for shape, members in by_shape.items()}
 
 
 def tune(
@@ -71,19 +99,38 @@ def tune(
     training: TrainingSet,
     trials: int = DEFAULT_TRIALS,
     seed: int = DEFAULT_SEED,
+    *,
     ranges: Ranges | None = None,
+    shapes: int | None = None,
     folds: int = DEFAULT_FOLDS,
 ) -> Search:
     """Cross-validate ``trials`` settings on the same folds of all examples.
 
-    ``ranges`` replaces some or all of the model type's ``SEARCH_RANGES``.
+    A trial's error is the root of its folds' mean squared errors averaged.
+
+    Args:
+        ranges: Replaces some or all of the model type's ``SEARCH_RANGES``.
+        shapes: How many different values the settings other than sizes take; by default one per
+            trial. The search costs at most ``shapes`` × ``folds`` fits.
     """
     if model_type not in SEARCH_RANGES:
         raise ValueError(f"{model_type!r} has no search ranges; tune one of {list(SEARCH_RANGES)}")
     if trials < 1:
         raise ValueError(f"a search needs at least 1 trial, got {trials}")
     ranges = {**SEARCH_RANGES[model_type], **(ranges or {})}
-    candidates = draw_trials(settings_for(model_type), ranges, trials, seed)
-    models = [DurationModel(model_type, settings, seed) for settings in candidates]
-    results = cross_validate_all(models, training, folds, seed)
-    return Search(ranges, candidates, [result.pooled_rmse() for result in results])
+    shapes = min(shapes or trials, trials)
+    candidates = draw_trials(settings_for(model_type), ranges, trials, shapes, seed)
+    fits, split = _shared_fits(candidates), Folds(training, folds, seed)
+
+    def score(task: tuple[Settings, int]) -> dict[Settings, float]:
+        largest, fold = task
+        regressor = DurationModel(model_type, largest, seed).fit(split.kept[fold]).regressor
+        errors = regressor.rmse_of_smaller(split.held_out[fold], fits[largest])
+        return dict(zip(fits[largest], errors, strict=True))
+
+    tasks = [(largest, fold) for largest in fits for fold in range(folds)]
+    squares = defaultdict(list)
+    for errors in map_concurrently(training.examples.sparkSession, score, tasks):
+        for trial, rmse in errors.items():
+            squares[trial].append(rmse**2)
+    return Search(ranges, candidates, [math.sqrt(fmean(squares[trial])) for trial in candidates])

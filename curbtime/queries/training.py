@@ -1,4 +1,9 @@
-"""Queries that train, validate and tune duration models."""
+"""Queries that train, validate and tune duration models.
+
+Every fit uses all of its rows, and single fits use the full default settings. The comparison and
+the two searches need tens to hundreds of fits, which takes hours at full size. As ready-made
+queries they therefore spend less by default; each says how, and which argument restores the rest.
+"""
 
 from collections.abc import Mapping
 from dataclasses import asdict
@@ -18,6 +23,7 @@ from curbtime.models.settings import (
     ForestSettings,
     Ranges,
     Settings,
+    shortened,
 )
 from curbtime.operators import cleaning
 from curbtime.operators.features import MODEL_INPUTS
@@ -29,6 +35,10 @@ from curbtime.sources.outputs import OutputFolder
 from curbtime.sources.storage import materialized
 from curbtime.sources.tables import load
 
+# The cheap end of the search ranges.
+SMALL_FORESTS: Ranges = {"trees": (50, 80), "max_depth": (5, 9)}
+SHORT_BOOSTING: Ranges = {"rounds": (100, 130), "max_depth": (3, 4)}
+
 
 def _all_examples(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet(materialized(labelled_examples(load(spark, data_dir, "trips"))))
@@ -138,11 +148,18 @@ def train_and_rank_models(
 
 
 def compare_models_cross_validated(
-    spark: SparkSession, data_dir: str, settings: Mapping[str, Settings] = COMPARISON_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Mapping[str, Settings] = COMPARISON_SETTINGS,
+    shorten: int = 5,
 ) -> DataFrame:
-    """Training, test and five-fold cross-validation scores of the model types, ranked."""
+    """Training, test and five-fold cross-validation scores of the model types, ranked.
+
+    By default each ensemble is ``shortened`` to a fifth of its trees; ``shorten=1`` fits them all.
+    """
     holdout = train.Holdout(load(spark, data_dir, "trips"))
-    return evaluation.compare_models(holdout.train, holdout.val, settings)
+    fitted = {name: shortened(chosen, shorten) for name, chosen in settings.items()}
+    return evaluation.compare_models(holdout.train, holdout.val, fitted)
 
 
 def _report_search(spark: SparkSession, search: tuning.Search, output: str | None) -> DataFrame:
@@ -156,10 +173,16 @@ def tune_random_forest(
     output: str | None = None,
     trials: int = tuning.DEFAULT_TRIALS,
     seed: int = DEFAULT_SEED,
-    ranges: Ranges | None = None,
+    ranges: Ranges | None = SMALL_FORESTS,
+    shapes: int | None = 5,
 ) -> DataFrame:
-    """The cross-validated error of every forest tried; the best settings are stored."""
-    search = tuning.tune("random_forest", _all_examples(spark, data_dir), trials, seed, ranges)
+    """The cross-validated error of every forest tried; the best settings are stored.
+
+    By default the trials are small forests with five different leaf limits. ``None`` for both
+    ``ranges`` and ``shapes`` searches the full ranges with independent trials.
+    """
+    examples = _all_examples(spark, data_dir)
+    search = tuning.tune("random_forest", examples, trials, seed, ranges=ranges, shapes=shapes)
     return _report_search(spark, search, output)
 
 
@@ -169,11 +192,17 @@ def tune_boosting(
     output: str | None = None,
     trials: int = tuning.DEFAULT_TRIALS,
     seed: int = DEFAULT_SEED,
-    ranges: Ranges | None = None,
+    ranges: Ranges | None = SHORT_BOOSTING,
+    shapes: int | None = 4,
     model_type: str = "boosting_light",
 ) -> DataFrame:
-    """The cross-validated error of every boosting model tried; the best settings are stored."""
-    search = tuning.tune(model_type, _all_examples(spark, data_dir), trials, seed, ranges)
+    """The cross-validated error of every boosting model tried; the best settings are stored.
+
+    By default the trials are four shallow models, each stopped after various numbers of rounds.
+    ``None`` for both ``ranges`` and ``shapes`` searches the full ranges with independent trials.
+    """
+    examples = _all_examples(spark, data_dir)
+    search = tuning.tune(model_type, examples, trials, seed, ranges=ranges, shapes=shapes)
     return _report_search(spark, search, output)
 
 
