@@ -1,6 +1,6 @@
 """The smallest types that hold a table's values."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +14,29 @@ FLOAT_TOLERANCE = 0.0005
 MAX_CATEGORY_SHARE = 0.5
 
 
-def _narrowest(field: StructField) -> Column:
+def _narrowest(field: StructField, is_count: bool) -> Column:
     """An aggregate that names the narrowest type for one column."""
     value = F.col(field.name)
     too_wide = {}
-    if isinstance(field.dataType, IntegralType):
+    if is_count or isinstance(field.dataType, IntegralType):
+        has_fraction = F.bool_or(value % 1 != 0)
         for name, bits in INTEGER_BITS.items():
             limit = 2 ** (bits - 1)
-            too_wide[name] = (F.min(value) < -limit) | (F.max(value) >= limit)
-    elif isinstance(field.dataType, DoubleType):
+            too_wide[name] = has_fraction | (F.min(value) < -limit) | (F.max(value) >= limit)
+    if isinstance(field.dataType, DoubleType):
         change = not_nan(F.abs(value.cast("float").cast("double") - value))
         too_wide["float"] = F.max(change) > FLOAT_TOLERANCE
     fitting = ((name, ~holds(condition)) for name, condition in too_wide.items())
     return first_match(fitting, default=field.dataType.simpleString())
 
 
-def narrow_types(df: DataFrame) -> dict[str, str]:
-    """Per column, the smallest integer type that fits, or ``float`` where that loses little."""
-    return df.agg(*(_narrowest(field).alias(field.name) for field in df.schema)).first().asDict()
+def narrow_types(df: DataFrame, counts: Collection[str] = ()) -> dict[str, str]:
+    """Per column, the smallest integer type that fits, or ``float`` where that loses little.
+
+    ``counts`` names floating-point columns that may become integers if all values are whole.
+    """
+    types = (_narrowest(field, field.name in counts) for field in df.schema)
+    return dict(zip(df.columns, df.agg(*types).first(), strict=True))
 
 
 def narrowed(df: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ def first_rows(df: DataFrame, count: int, key: str = "id") -> DataFrame:
 
 
 def with_rank(report: DataFrame, name: str, *order: Column | str) -> DataFrame:
-    """Number the rows of a report from 1. It is sorted in one task, so it must be small."""
-    return report.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    """Sort a report and number its rows from 1. One task does that, so it must be small."""
+    return report.withColumn(name, F.row_number().over(Window.orderBy(*order))).orderBy(name)
 
 
 def top_features(importances: DataFrame, count: int | None = 20) -> DataFrame:

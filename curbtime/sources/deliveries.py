@@ -159,7 +159,9 @@ def read_restored_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the files in a landing folder, delivered when last modified."""
-    return _numbered(spark.read.text(path, lineSep="\n"), F.col("_metadata.file_name"), F.lit(0))
+    # Spark reports the name as it appears in a URI, where a plus sign is not a space.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return _numbered(spark.read.text(path, lineSep="\n"), name, F.lit(0))
 
 
 def _numbered(text: DataFrame, file_name: Column, part: Column) -> DataFrame:
