@@ -1,6 +1,6 @@
 """Stored tree models as column expressions: their outputs and their attributions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -121,7 +121,7 @@ class TreeEnsemble:
         def attributions(values: pa.Array) -> pa.Array:
             return as_lists(shapley_sums(shared.value, as_matrix(values, width)) * tree_weight)
 
-        return _evaluated_once(attributions)(feature_values)
+        return evaluated_once(attributions)(feature_values)
 
 
 def model_outputs(
@@ -153,9 +153,9 @@ def model_outputs(
         return as_lists(result)
 
     everything = F.array_repeat(F.lit(True), len(models))
-    return _evaluated_once(outputs)(feature_values, everything if wanted is None else wanted)
+    return evaluated_once(outputs)(feature_values, everything if wanted is None else wanted)
 
 
-def _evaluated_once(udf):
+def evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:
     """Keep the optimizer from copying a costly function into the filters that follow it."""
     return udf.asNondeterministic()

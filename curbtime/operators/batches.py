@@ -1,4 +1,4 @@
-"""Running a caller's own pandas code over a large table."""
+"""Running pandas or Arrow code over a large table, one bounded batch at a time."""
 
 from collections.abc import Callable, Iterator
 
@@ -32,6 +32,21 @@ def _regroup(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]
         yield waiting
 
 
+def map_arrow_batches(
+    df: DataFrame,
+    function: Callable[[pa.Table], pa.Table],
+    schema: str | StructType,
+    batch_rows: int = DEFAULT_BATCH_ROWS,
+) -> DataFrame:
+    """Apply ``function`` to Arrow tables of at most ``batch_rows`` rows, of a table or a stream."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _regroup(batches, batch_rows):
+            yield from function(table).to_batches()
+
+    return df.mapInArrow(apply, schema)
+
+
 def map_batches(
     df: DataFrame,
     function: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
@@ -50,10 +65,10 @@ def map_batches(
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema or df.schema
     arrow_schema = to_arrow_schema(result)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _regroup(batches, batch_rows):
-            frame = function(table.to_pandas(types_mapper=_NULLABLE_INTEGERS.get))
-            if len(frame):
-                yield from pa.Table.from_pandas(frame, arrow_schema, False).to_batches()
+    def in_pandas(table: pa.Table) -> pa.Table:
+        frame = function(table.to_pandas(types_mapper=_NULLABLE_INTEGERS.get))
+        if frame.empty:
+            return arrow_schema.empty_table()
+        return pa.Table.from_pandas(frame, arrow_schema, preserve_index=False)
 
-    return df.mapInArrow(apply, result)
+    return map_arrow_batches(df, in_pandas, result, batch_rows)

@@ -7,6 +7,8 @@ Both are free of repeats.
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -15,6 +17,7 @@ from curbtime import city
 from curbtime.functions import geo
 from curbtime.functions.aggregates import percent
 from curbtime.functions.logic import all_of, first_match, holds
+from curbtime.operators.batches import map_arrow_batches
 from curbtime.operators.frames import columns_of_type, nan_to_null, require_columns
 from curbtime.schema import COORDINATES, DURATION, PICKUP_TIME
 
@@ -64,7 +67,14 @@ def drop_repeats(df: DataFrame, columns: Sequence[str] | None = None, key: str =
     its own copies before the shuffle. A stream remembers nothing but the keys.
     """
     rows = nan_to_null(df if columns is None else df.select(key, *columns))
-    return rows.dropDuplicates([key]) if df.isStreaming else rows.distinct()
+    if not df.isStreaming:
+        return rows.distinct()
+
+    # A stream's dropDuplicates would send every copy of a row to the one task that owns its key.
+    def first_copies(batch: pa.Table) -> pa.Table:
+        return batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return map_arrow_batches(rows, first_copies, rows.schema).dropDuplicates([key])
 
 
 def clean(trips: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

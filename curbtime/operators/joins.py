@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.functions.logic import holds
+from curbtime.operators.frames import for_sketching
 
 # Lookup tables have a key and a few numbers per row, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
@@ -34,10 +35,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_share: float = 0.001) ->
     One pass without a shuffle finds at most ``1 / min_share`` candidates. Some may not be hot,
     which costs a few needless copies in ``salted_join`` and changes no result.
     """
-    fingerprint = F.xxhash64(*keys)
-    found = rows.select(fingerprint.alias("key")).freqItems(["key"], min_share).first()[0]
-    names = ", ".join(f"`{key}`" for key in keys)
-    return F.expr(f"xxhash64({names}) IN ({', '.join(map(str, found))})") if found else F.lit(False)
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    fingerprints = for_sketching(rows.selectExpr(f"{fingerprint} AS key"))
+    (found,) = fingerprints.freqItems(["key"], min_share).first()
+    return F.expr(f"{fingerprint} IN ({', '.join(map(str, found))})") if found else F.lit(False)
 
 
 def salted_join(

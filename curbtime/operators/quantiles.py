@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from curbtime.operators.frames import as_number, for_sketching, local_table, stack_numbers
+from curbtime.operators.frames import as_number, for_sketching, local_table, named, stack_numbers
 from curbtime.sources.storage import checkpointed
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -98,13 +98,16 @@ def _margin(accuracy: int) -> float:
 
 def _sketch(df: DataFrame, spans: Sequence[_Span], accuracy: int) -> list[_Sketch]:
     margin = _margin(accuracy)
-    aggregates = []
-    for span in spans:
-        value = as_number(span.column)
+    sketches, figures = {}, []
+    for span_no, span in enumerate(spans):
+        value, name = as_number(span.column), f"sketch_{span_no}"
+        # A KLL sketch of size k misplaces a rank by about 2 / k of all values.
         inside = F.when(value.between(span.low, span.high), value)
+        sketches[name] = F.kll_sketch_agg_double(inside, 2 * accuracy)
         edges = [min(max(at + side, 0.0), 1.0) for at in span.shares for side in (-margin, margin)]
-        aggregates += [F.count(inside), F.percentile_approx(inside, edges, accuracy)]
-    row = for_sketching(df).agg(*aggregates).first()
+        size = F.kll_sketch_get_n_double(name)
+        figures += [size, F.when(size > 0, F.kll_sketch_get_quantile_double(name, F.lit(edges)))]
+    row = for_sketching(df).agg(*named(sketches)).select(*figures).first()
     return [
         _Sketch(size, list(zip(edges[::2], edges[1::2], strict=True)) if size else [])
         for size, edges in zip(row[::2], row[1::2], strict=True)

@@ -12,9 +12,10 @@ from curbtime.functions.draws import DEFAULT_SEED
 from curbtime.functions.logic import first_match
 from curbtime.operators.cleaning import drop_repeats
 from curbtime.operators.frames import as_number
+from curbtime.operators.joins import lookup_join
 from curbtime.operators.quantiles import exact_quantiles
 from curbtime.operators.ranking import smallest_per_group
-from curbtime.sources.storage import checkpointed, materialized
+from curbtime.sources.storage import checkpointed
 
 HOLDOUT_SHARES = {"train": 0.8, "val": 0.2}
 THREE_WAY_SHARES = {"train": 0.7, "val": 0.15, "test": 0.15}
@@ -108,8 +109,6 @@ def stratified_sample(
         .withColumn("_copy_no", F.explode(F.sequence(copy_no, F.least(copies, F.lit(quota)) - 1)))
         .withColumn("_arrival", F.sum(gap).over(Window.partitionBy(stratum, key).orderBy(copy_no)))
     )
-    # Stored, so that Spark knows their size when it chooses how to join them.
-    drawn = materialized(
-        smallest_per_group(arrivals, [stratum], ["_arrival", key], quota).select(key)
-    )
-    return drop_repeats(df.join(drawn, key, "left_semi")).join(drawn, key).select(*df.columns)
+    drawn = checkpointed(smallest_per_group(arrivals, [stratum], ["_arrival", key], quota))
+    rows = drop_repeats(lookup_join(df, drawn.select(key), [key], "left_semi"))
+    return rows.join(drawn.select(key), key).select(*df.columns)

@@ -21,17 +21,24 @@ VERSION_ORDER = ("delivered_at", "file_name", "line_no")
 _LEDGER = StructType([TRIP_FILE_LINES["file_name"], TRIP_FILE_LINES["delivered_at"]])
 
 
+def _accepted_lines(lines: DataFrame, output: OutputFolder, quarantine: str) -> DataFrame:
+    """Parse the lines once, set the rejected ones aside with their reason, and return the rest."""
+    accepted = F.col("verdict") == deliveries.ACCEPTED
+    evidence = F.when(~accepted, F.col("line_text"))
+    parsed = storage.materialized(deliveries.parse_lines(lines).withColumn("line_text", evidence))
+    rejected = parsed.where(~accepted).withColumnRenamed("verdict", "reason")
+    output.table(quarantine, rejected.select("file_name", "line_no", "reason", "line_text"))
+    return parsed.where(accepted)
+
+
 def ingest(lines: DataFrame, output: OutputFolder) -> DataFrame:
-    """Write the accepted lines to ``trips`` and all others, with the reason, to ``quarantine``.
+    """Write the accepted lines to ``trips``, and the rest to ``quarantine`` and ``rejected_files``.
 
     Returns the accepted trips as read back, each with its ``file_name``.
     """
-    parsed = storage.materialized(deliveries.parse_lines(lines))
-    accepted = F.col("verdict") == deliveries.ACCEPTED
-    rejected = parsed.where(~accepted).withColumnRenamed("verdict", "reason")
-    output.table("quarantine", rejected.select("file_name", "line_no", "reason", "line_text"))
     output.table("rejected_files", deliveries.rejected_files(lines))
-    return output.table("trips", parsed.where(accepted).select("file_name", *TRIPS.names))
+    accepted = _accepted_lines(lines, output, "quarantine")
+    return output.table("trips", accepted.select("file_name", *TRIPS.names))
 
 
 class CurrentTrips:
@@ -86,8 +93,8 @@ class CurrentTrips:
         files = self._ledger([batch_no]).select("file_name")
         if gone := files.join(offered, "file_name", "left_anti").take(1):
             raise ValueError(f"batch {batch_no} is unfinished and needs {gone[0].file_name}")
-        parsed = deliveries.parse_lines(lookup_join(lines, files, ["file_name"], "left_semi"))
-        self._table.upsert(parsed.where(F.col("verdict") == deliveries.ACCEPTED), batch_no)
+        batch = lookup_join(lines, files, ["file_name"], "left_semi")
+        self._table.upsert(_accepted_lines(batch, self._folder, f"quarantine/{batch_no}"), batch_no)
         log.info("loaded batch %d into %s", batch_no, self._folder.root)
 
     def _ledger_path(self, batch_no: int) -> str:

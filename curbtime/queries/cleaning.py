@@ -1,5 +1,7 @@
 """Queries that clean, validate, fill, narrow and scale trips."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.operators import cleaning, narrowing
@@ -42,24 +44,26 @@ def plausibility_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.plausible(clean).drop(*COORDINATES)
 
 
-def _without_outliers(trips: DataFrame, method: str, folder: OutputFolder) -> DataFrame:
-    fences = fit_fences(trips, method, MEASURES)
-    folder.summary("outliers", fences.report(trips))
+def _without_outliers(
+    trips: DataFrame, method: str, columns: Sequence[str], output: str | None
+) -> DataFrame:
+    fences = fit_fences(trips, method, columns)
+    OutputFolder.at(trips.sparkSession, output, "outliers").summary("report", fences.report(trips))
     return nan_to_null(fences.remove_outliers(trips))
 
 
-def remove_outliers_iqr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The trips within three interquartile ranges of the quartiles in every measured column."""
-    folder = OutputFolder.at(spark, output, "outliers")
-    return _without_outliers(load(spark, data_dir, "trips"), "iqr", folder)
+def remove_outliers_iqr(
+    spark: SparkSession, data_dir: str, output: str | None = None, columns: Sequence[str] = MEASURES
+) -> DataFrame:
+    """The trips within three interquartile ranges of the quartiles in each of the columns."""
+    return _without_outliers(load(spark, data_dir, "trips"), "iqr", columns, output)
 
 
 def remove_outliers_zscore(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, columns: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """The trips within three standard deviations of the mean in every measured column."""
-    folder = OutputFolder.at(spark, output, "outliers")
-    return _without_outliers(load(spark, data_dir, "trips"), "zscore", folder)
+    """The trips within three standard deviations of the mean in each of the columns."""
+    return _without_outliers(load(spark, data_dir, "trips"), "zscore", columns, output)
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str, strategy: str = "mean") -> DataFrame:

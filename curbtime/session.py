@@ -8,15 +8,19 @@ from pyspark.sql import SparkSession
 
 APP_NAME = "curbtime"
 
+# The JVM never compiles a longer method, such as the one Spark generates for a very wide table.
+_COMMON_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": 8000}
+
 
 def cluster_session() -> SparkSession:
     """The session as ``spark-submit`` and the cluster's defaults configure it."""
-    return SparkSession.builder.appName(APP_NAME).getOrCreate()
+    return SparkSession.builder.appName(APP_NAME).config(map=_COMMON_SETTINGS).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:
     """A session on this machine, tuned for many short jobs."""
     settings = {
+        **_COMMON_SETTINGS,
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": cores,

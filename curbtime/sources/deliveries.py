@@ -171,13 +171,17 @@ def _numbered(text: DataFrame, file_name: Column, part: Column) -> DataFrame:
     plus the lines of the blocks before. Positions are stored first, so that both uses agree.
     """
     block = ["file_name", "part", "block_start"]
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    modified_in_utc = F.timestamp_add(
+        "MILLISECOND", F.unix_millis("_metadata.file_modification_time"), epoch
+    )
     lines = materialized(
         text.select(
             F.coalesce(file_name, F.lit("")).alias("file_name"),
             part.alias("part"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("position"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+            modified_in_utc.alias("delivered_at"),
             F.col("value").alias("line_text"),
         )
     )

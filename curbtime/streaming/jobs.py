@@ -5,8 +5,6 @@ watermark past everything else. Each job can be stopped at any point and run aga
 output folder. ``interval`` is that of ``runner.run``.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +17,7 @@ from curbtime.models.examples import labelled_examples
 from curbtime.models.linear import LinearRegressor, Moments, measure_moments
 from curbtime.models.settings import RidgeSettings
 from curbtime.operators import cleaning, monitoring
+from curbtime.operators.batches import map_arrow_batches
 from curbtime.operators.features import MODEL_FEATURES
 from curbtime.operators.patterns import hourly_demand
 from curbtime.schema import DURATION, LABEL, PICKUP_TIME, PREDICTION
@@ -60,15 +59,25 @@ def track_hourly_demand(
     return table.read()
 
 
-def _pool_predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce the predictions for one trip, model and day to their count, mean and variance."""
-    keys = ["trip_id", "model_name", "prediction_date"]
-    figures = ["count", "mean", "variance"]
-    for batch in batches:
-        groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+def _pooled_predictions(predictions: DataFrame) -> DataFrame:
+    """Each prediction once, then pooled within its task to moments per trip, model and day."""
+    keys, figures = ["trip_id", "model_name", "prediction_date"], ["count", "mean", "variance"]
+
+    def pool(batch: pa.Table) -> pa.Table:
+        groups = batch.group_by(keys, use_threads=False)
         pooled = groups.aggregate([(PREDICTION, figure) for figure in figures])
         pooled = pooled.select([*keys, *(f"{PREDICTION}_{figure}" for figure in figures)])
-        yield from pooled.rename_columns([*keys, *figures]).to_batches()
+        return pooled.rename_columns([*keys, *figures])
+
+    dated = monitoring.measurable(predictions).withColumn(
+        "prediction_date", F.col("predicted_at").cast("date")
+    )
+    return map_arrow_batches(
+        cleaning.drop_repeats(dated, [*keys, PREDICTION], key="prediction_id"),
+        pool,
+        "trip_id string, model_name string, prediction_date date, "
+        "count bigint, mean double, variance double",
+    )
 
 
 def track_prediction_error(
@@ -80,17 +89,7 @@ def track_prediction_error(
     share of the log, such as a health check, adds only a few rows to the join's state per batch.
     """
     keys, totals = ["model_name", "prediction_date"], ["predictions", "errors", "squares"]
-    columns = ["trip_id", "model_name", "predicted_at", PREDICTION]
-    pooled = (
-        cleaning.drop_repeats(monitoring.measurable(predictions), columns, key="prediction_id")
-        .withColumn("prediction_date", F.col("predicted_at").cast("date"))
-        .select("trip_id", *keys, PREDICTION)
-        .mapInArrow(
-            _pool_predictions,
-            "trip_id string, model_name string, prediction_date date, "
-            "count bigint, mean double, variance double",
-        )
-    )
+    pooled = _pooled_predictions(predictions)
     count, miss = F.col("count"), F.col("mean") - durations.to_log(F.col(DURATION))
     matches = pooled.join(monitoring.outcomes(trips), "trip_id").select(
         *keys,
