@@ -26,8 +26,8 @@ from curbtime.models.settings import (
 )
 from curbtime.plans import answer, explain, explore, ingest, predict, prepare, sample, train
 from curbtime.session import cluster_session, local_session
-from curbtime.sources import deliveries
 from curbtime.sources.datasets import Dataset
+from curbtime.sources.deliveries import LandingFolder
 from curbtime.sources.outputs import OutputFolder
 from curbtime.sources.tables import read_table
 from curbtime.streaming import jobs, runner
@@ -82,13 +82,12 @@ class Commands:
 
     def ingest(self) -> DataFrame:
         """Load delivered CSV files into one table and quarantine what is unreadable."""
-        return ingest.ingest(deliveries.read_files(self.spark, self.args.landing), self.output)
+        return ingest.ingest(LandingFolder(self.spark, self.args.landing).lines(), self.output)
 
     def merge(self) -> DataFrame:
         """Merge newly delivered CSV files into the current trip table."""
-        current = ingest.CurrentTrips(self.output, self.args.buckets)
-        lines = deliveries.read_files(self.spark, self.args.landing)
-        current.load(lines, self.args.files_per_batch)
+        current = ingest.CurrentTrips(self.output)
+        current.load(LandingFolder(self.spark, self.args.landing), self.args.files_per_batch)
         return current.read()
 
     def sample(self) -> DataFrame:
@@ -182,7 +181,8 @@ class Commands:
 
     def stream_errors(self) -> DataFrame:
         """Keep each model's daily error current as predictions and trips arrive."""
-        log, trips = self._arriving("predictions", "prediction_log"), self._arriving("trips", "trips")
+        log = self._arriving("predictions", "prediction_log")
+        trips = self._arriving("trips", "trips")
         return jobs.track_prediction_error(log, trips, self.output, self.args.interval)
 
     def query(self) -> DataFrame:
@@ -200,7 +200,6 @@ def _options() -> dict[str, dict]:
         "--size": {"type": int, "default": 10_000, "help": "rows in the sample"},
         "--bins": {"type": int, "default": 10, "help": "duration strata"},
         "--force": {"action": "store_true", "help": "draw again even if a sample is stored"},
-        "--buckets": {"type": int, "default": 64, "help": "partitions of a new trip table"},
         "--files-per-batch": {"type": int, "default": 1000},
         "--models": {"nargs": "+", "choices": model_types, "default": model_types},
         "--model": {"choices": model_types, "default": DEFAULT_MODEL},
@@ -216,7 +215,7 @@ def _options() -> dict[str, dict]:
 _STREAMING = ("--files-per-batch", "--interval")
 _SIGNATURES = {
     Commands.ingest: ("landing", "output"),
-    Commands.merge: ("landing", "output", "--buckets", "--files-per-batch"),
+    Commands.merge: ("landing", "output", "--files-per-batch"),
     Commands.sample: ("trips", "output", "--size", "--bins", "--seed", "--force"),
     Commands.explore: ("trips", "unlabelled", "output"),
     Commands.preprocess: ("trips", "output"),

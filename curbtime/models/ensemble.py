@@ -1,6 +1,6 @@
 """Stored tree models as column expressions: their outputs and their attributions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from curbtime.models import kernels
-from curbtime.models.kernels import as_lists, as_matrix, leaf_sums, shapley_sums
+from curbtime.models.kernels import Nodes, as_lists, as_matrix, leaf_sums, shapley_sums
 from curbtime.operators.features import MODEL_FEATURES
+from curbtime.operators.frames import columns_of_type
+from curbtime.sources.storage import materialized
 
 # About 480 MB of arrays. A full forest of 100 trees of depth 15 has 6.6 million nodes.
 MAX_BROADCAST_NODES = 10_000_000
@@ -37,6 +39,51 @@ def tree_blocks(trees: DataFrame, max_nodes: int = MAX_BROADCAST_NODES) -> list[
     return [trees.where(F.col("tree_id").between(run[0], run[-1])) for run in runs]
 
 
+def _flattened(trees: pa.ListArray, features: Sequence[str]) -> Nodes:
+    """The nodes of all trees as the arrays that the kernels read."""
+    sizes = trees.value_lengths().fill_null(0).to_numpy().astype(np.intp)
+    if not len(sizes) or not sizes.all():
+        raise MalformedModel("it has no trees, or a tree without nodes")
+    flat, roots = trees.flatten(), np.cumsum(sizes) - sizes
+
+    def field(name: str, missing: float) -> np.ndarray:
+        return flat.field(name).fill_null(missing).to_numpy()
+
+    splits = flat.field("feature").is_valid().to_numpy(zero_copy_only=False)
+    feature = pc.index_in(flat.field("feature"), pa.array(features)).fill_null(-1).to_numpy()
+    places = np.stack([field("left_child", -1), field("right_child", -1)])
+    children = np.where(splits, places + np.repeat(roots, sizes), np.arange(len(flat)))
+    value = np.where(splits, 0.0, field("leaf_value", np.nan))
+    if (feature[splits] < 0).any():
+        raise MalformedModel("it splits on a feature that is not among its inputs")
+    if ((places < 1) | (places >= np.repeat(sizes, sizes)))[:, splits].any():
+        raise MalformedModel("a split points outside its tree")
+    if len(np.unique(children[:, splits])) < 2 * splits.sum():
+        raise MalformedModel("a node has several parents")
+    if not np.isfinite(value).all():
+        raise MalformedModel("a leaf has no finite value")
+
+    levels, at = [], roots[splits[roots]]
+    while len(at):
+        levels.append(at)
+        at = children[:, at][splits[children[:, at]]]
+    cover, share = field("cover", 0), np.ones(len(flat))
+    for at in reversed(levels):
+        below = children[:, at]
+        total = cover[below].sum(axis=0)
+        share[below] = np.where(total > 0, cover[below] / np.maximum(total, 1), 0.5)
+        value[at] = (share[below] * value[below]).sum(axis=0)
+    return {
+        "roots": roots,
+        "depth": np.intp(len(levels)),
+        "feature": np.maximum(feature, 0).astype(np.intp),
+        "threshold": field("threshold", np.inf),
+        "children": children,
+        "value": value,
+        "share": share,
+    }
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """A model whose output is ``base_value`` + ``tree_weight`` × the sum of the leaves reached."""
@@ -44,7 +91,7 @@ class TreeEnsemble:
     features: Sequence[str]
     base_value: float
     tree_weight: float
-    nodes: kernels.Nodes
+    nodes: Nodes
 
     @classmethod
     def from_trees(
@@ -55,52 +102,14 @@ class TreeEnsemble:
         tree_weight: float = 1.0,
     ) -> Self:
         """Flatten and check ``(tree_id, nodes)`` rows, as in ``schema.MODEL_TREES``."""
-        lists = trees.sort_by("tree_id")["nodes"].combine_chunks()
-        sizes = lists.value_lengths().fill_null(0).to_numpy().astype(np.intp)
-        if not len(sizes) or not sizes.all():
-            raise MalformedModel("it has no trees, or a tree without nodes")
-        flat = lists.flatten()
-
-        def field(name: str, missing: float) -> np.ndarray:
-            return flat.field(name).fill_null(missing).to_numpy()
-
-        splits = flat.field("feature").is_valid().to_numpy(zero_copy_only=False)
-        feature = pc.index_in(flat.field("feature"), pa.array(features)).fill_null(-1).to_numpy()
-        if (feature[splits] < 0).any():
-            raise MalformedModel("it splits on a feature that is not among its inputs")
-        places = np.stack([field("left_child", -1), field("right_child", -1)])
-        if ((places < 1) | (places >= np.repeat(sizes, sizes)))[:, splits].any():
-            raise MalformedModel("a split points outside its tree")
-        roots = np.cumsum(sizes) - sizes
-        children = np.where(splits, places + np.repeat(roots, sizes), np.arange(len(flat)))
-        if len(np.unique(children[:, splits])) < 2 * splits.sum():
-            raise MalformedModel("a node has several parents")
-
-        cover, value = field("cover", 0), np.where(splits, 0.0, field("leaf_value", np.nan))
-        if not np.isfinite(value).all():
-            raise MalformedModel("a leaf has no finite value")
-        levels, at = [], roots[splits[roots]]
-        while len(at):
-            levels.append(at)
-            at = children[:, at][splits[children[:, at]]]
-        share = np.ones(len(flat))
-        for at in reversed(levels):
-            below = children[:, at]
-            total = cover[below].sum(axis=0)
-            share[below] = np.where(total > 0, cover[below] / np.maximum(total, 1), 0.5)
-            value[at] = (share[below] * value[below]).sum(axis=0)
-
-        nodes = {
-            "roots": roots,
-            "depth": np.intp(len(levels)),
-            "feature": np.maximum(feature, 0).astype(np.intp),
-            "threshold": field("threshold", np.inf),
-            "children": children,
-            "value": value,
-            "share": share,
-        }
+        nodes = _flattened(trees.sort_by("tree_id")["nodes"].combine_chunks(), features)
         return cls(tuple(features), base_value, tree_weight, nodes)
 
+    @property
+    def tree_count(self) -> int:
+        """How many trees the model has."""
+        return len(self.nodes["roots"])
+
     @property
     def expected_output(self) -> float:
         """The mean output over the training rows: what is predicted knowing no feature."""
@@ -109,8 +118,9 @@ class TreeEnsemble:
 
     def pruned(self, trees: int, depth: int, tree_weight: float) -> Self:
         """The first ``trees`` trees, cut off at ``depth``, for ``model_outputs``."""
-        cut = {"roots": self.nodes["roots"][: max(trees, 0)], "depth": min(self.nodes["depth"], depth)}
-        return replace(self, tree_weight=tree_weight, nodes={**self.nodes, **cut})
+        roots, depth = self.nodes["roots"][: max(trees, 0)], min(self.nodes["depth"], depth)
+        nodes = {**self.nodes, "roots": roots, "depth": depth}
+        return replace(self, tree_weight=tree_weight, nodes=nodes)
 
     def attributions(self, spark: SparkSession, feature_values: Column) -> Column:
         """An array of Shapley values, which lead from ``expected_output`` to the row's output."""
@@ -148,14 +158,34 @@ def model_outputs(
         rows, chosen = as_matrix(values, width), as_matrix(flags, len(scales))
         result = np.full(chosen.shape, np.nan)
         for place, (base_value, tree_weight) in enumerate(scales):
-            mask = chosen[:, place]
-            result[mask, place] = base_value + tree_weight * leaf_sums(shared.value[place], rows[mask])
+            sums = leaf_sums(shared.value[place], rows[chosen[:, place]])
+            result[chosen[:, place], place] = base_value + tree_weight * sums
         return as_lists(result)
 
     everything = F.array_repeat(F.lit(True), len(models))
     return evaluated_once(outputs)(feature_values, everything if wanted is None else wanted)
 
 
+def summed_by_block(rows: DataFrame, blocks: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """Add columns, of numbers or of arrays, that are sums over the blocks of a model.
+
+    The totals are stored between blocks, so that only one block is broadcast at a time.
+    """
+
+    def add(total: Column, new: Column) -> Column:
+        return total + new
+
+    for block_no, columns in enumerate(blocks):
+        if block_no > 0:
+            rows, arrays = materialized(rows), columns_of_type(rows, ArrayType)
+            columns = {
+                name: F.zip_with(name, new, add) if name in arrays else add(F.col(name), new)
+                for name, new in columns.items()
+            }
+        rows = rows.withColumns(dict(columns))
+    return rows
+
+
 def evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:
     """Keep the optimizer from copying a costly function into the filters that follow it."""
     return udf.asNondeterministic()

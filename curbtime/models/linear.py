@@ -104,7 +104,8 @@ def moments_by_group(df: DataFrame, columns: Sequence[str], group: Column) -> di
     moments = {}
     for value, figures in by_group.items():
         counts, means, scatter = zip(*figures, strict=True)
-        moments[value] = Moments(counts[0], np.array(means[:width]), np.reshape(scatter, (width, -1)))
+        matrix = np.reshape(scatter, (width, width))
+        moments[value] = Moments(counts[0], np.array(means[:width]), matrix)
     return moments
 
 

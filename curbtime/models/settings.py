@@ -122,4 +122,5 @@ def shortened(settings: Settings, factor: int) -> Settings:
     if isinstance(settings, ForestSettings):
         return replace(settings, trees=math.ceil(settings.trees / factor))
     learning_rate = 1 - (1 - settings.learning_rate) ** factor
-    return replace(settings, rounds=math.ceil(settings.rounds / factor), learning_rate=learning_rate)
+    rounds = math.ceil(settings.rounds / factor)
+    return replace(settings, rounds=rounds, learning_rate=learning_rate)

@@ -1,5 +1,6 @@
 """Random forests and boosted trees, trained by Spark ML."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
@@ -12,17 +13,22 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.functions.aggregates import regression_metrics
-from curbtime.models.ensemble import MAX_BROADCAST_NODES, TreeEnsemble, model_outputs, tree_blocks
+from curbtime.models.ensemble import (
+    MAX_BROADCAST_NODES,
+    TreeEnsemble,
+    model_outputs,
+    summed_by_block,
+    tree_blocks,
+)
 from curbtime.models.examples import TARGET, VECTOR, TrainingSet, as_vectors, feature_array
 from curbtime.models.settings import BoostingSettings, ForestSettings
 from curbtime.operators.frames import cached, learner_partitions, union_all
 from curbtime.session import map_concurrently
 from curbtime.sources.outputs import OutputFolder
-from curbtime.sources.storage import materialized
 
 _OUTPUT = "_output"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET, "predictionCol": _OUTPUT}
@@ -36,32 +42,32 @@ _UNCHECKPOINTED_NODES = 1024
 
 
 @dataclass(frozen=True)
-class TreeRegressor:
+class TreeRegressor(ABC):
     """A weighted mean of Spark ML tree ensembles, each weighted by its number of trees."""
 
     part_class: ClassVar[type]
     parts: Sequence[RandomForestRegressionModel | GBTRegressionModel]
 
-    def _shares(self) -> list[float]:
-        sizes = [part.getNumTrees for part in self.parts]
-        return [size / sum(sizes) for size in sizes]
-
+    @abstractmethod
     def _leaf_weights(self) -> list[list[float]]:
         """Per part and tree, the factor with which a leaf enters the prediction."""
-        raise NotImplementedError
+
+    def _sizes(self) -> list[int]:
+        return [part.getNumTrees for part in self.parts]
 
     def predict(self, df: DataFrame, features: Sequence[str], output: str) -> DataFrame:
         """Add the prediction, computed in the JVM."""
-        scored = df.withColumns({VECTOR: array_to_vector(feature_array(features)), output: F.lit(0)})
-        for part, share in zip(self.parts, self._shares(), strict=True):
-            total = F.col(output) + F.col(_OUTPUT) * share
+        vector, sizes = array_to_vector(feature_array(features)), self._sizes()
+        scored = df.withColumns({VECTOR: vector, output: F.lit(0.0)})
+        for part, size in zip(self.parts, sizes, strict=True):
+            total = F.col(output) + F.col(_OUTPUT) * (size / sum(sizes))
             scored = part.transform(scored).withColumn(output, total).drop(_OUTPUT)
         return scored.drop(VECTOR)
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the squared error a tree's splits remove, averaged over trees."""
         by_part = [part.featureImportances.toArray() for part in self.parts]
-        return np.average(by_part, axis=0, weights=self._shares())
+        return np.average(by_part, axis=0, weights=self._sizes())
 
     def save(self, folder: OutputFolder) -> None:
         """Store each part in Spark ML's own format."""
@@ -112,33 +118,31 @@ class ForestRegressor(TreeRegressor):
 
         return cls(map_concurrently(vectors.sparkSession, grow, range(parts)))
 
-    def rmse_of_smaller(self, examples: TrainingSet, sizes: Sequence[ForestSettings]) -> list[float]:
+    def rmse_of_smaller(
+        self, examples: TrainingSet, sizes: Sequence[ForestSettings]
+    ) -> list[float]:
         """The errors of forests with fewer or shallower trees, all of which this one contains."""
-        spark, grown = examples.examples.sparkSession, sum(p.getNumTrees for p in self.parts)
+        spark, values = examples.examples.sparkSession, feature_array(examples.features)
         folder = OutputFolder.at(spark, None, "forest")
         self.save(folder)
-        rows = examples.examples.select(
-            F.col(examples.label).alias(TARGET),
-            feature_array(examples.features).alias("values"),
-            F.array_repeat(F.lit(0.0), len(sizes)).alias("outputs"),
-        )
-        done = 0
-        for block in stored_ensembles(folder, examples.features):
-            smaller = [block.pruned(s.trees - done, s.max_depth, grown / s.trees) for s in sizes]
-            outputs = model_outputs(spark, smaller, F.col("values"))
-            rows = (materialized(rows) if done else rows).withColumn(
-                "outputs", F.zip_with("outputs", outputs, lambda so_far, new: so_far + new)
-            )
-            done += len(block.nodes["roots"])
+
+        def outputs_by_block() -> Iterator[dict[str, Column]]:
+            grown, done = sum(self._sizes()), 0
+            for block in stored_ensembles(folder, examples.features):
+                pruned = [block.pruned(s.trees - done, s.max_depth, grown / s.trees) for s in sizes]
+                yield {"outputs": model_outputs(spark, pruned, values)}
+                done += block.tree_count
+
         errors = (
-            rows.select(TARGET, F.posexplode("outputs").alias("size_no", _OUTPUT))
+            summed_by_block(examples.examples, outputs_by_block())
+            .select(examples.label, F.posexplode("outputs").alias("size_no", _OUTPUT))
             .groupBy("size_no")
-            .agg(regression_metrics(F.col(TARGET), F.col(_OUTPUT))["rmse"])
+            .agg(regression_metrics(F.col(examples.label), F.col(_OUTPUT))["rmse"])
         )
         return [rmse for _, rmse in sorted(errors.collect())]
 
     def _leaf_weights(self) -> list[list[float]]:
-        sizes = [part.getNumTrees for part in self.parts]
+        sizes = self._sizes()
         return [[1 / sum(sizes)] * size for size in sizes]
 
 

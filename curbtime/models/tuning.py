@@ -58,7 +58,9 @@ class Search:
         return local_table(spark, rows, schema)
 
 
-def draw_trials(base: Settings, ranges: Ranges, trials: int, shapes: int, seed: int) -> list[Settings]:
+def draw_trials(
+    base: Settings, ranges: Ranges, trials: int, shapes: int, seed: int
+) -> list[Settings]:
     """A Latin hypercube: each range is cut into equal slices, and one value is drawn from each.
 
     Sizes get a slice per trial. The other settings get one per shape, and the shapes take turns.

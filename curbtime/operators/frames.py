@@ -12,11 +12,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
 from curbtime.functions.logic import not_nan
+from curbtime.sources.storage import file_size
+
+# By default Spark does not cut a file into smaller pieces than this.
+MIN_SPLIT_BYTES = 4 * 2**20
 
 # Rows per partition for iterative learners.
 MIN_LEARNER_ROWS = 25_000
 MAX_LEARNER_ROWS = 2_000_000
 
+MAX_SKETCHES = 16_384
+
 
 def columns_of_type(df: DataFrame, *types: type) -> list[str]:
     """Names of the columns that have one of the types, in table order."""
@@ -99,15 +105,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a table read from few files, ahead of costly per-row work.
+    """Give every core a share of a small table, ahead of costly work on each row.
 
     Spark sizes partitions by bytes, which leaves cores idle when rows are small but expensive.
-    A table of many files is parallel already and is not shuffled.
+    A table that is large enough to be parallel already is not shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or not 0 < len(df.inputFiles()) < cores:
+    spark = df.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, df.inputFiles()
+    if not 0 < len(files) < cores:
         return df
-    return df.repartition(cores)
+    is_small = sum(file_size(spark, file) for file in files) < cores * MIN_SPLIT_BYTES
+    return df.repartition(cores) if is_small else df
 
 
 def learner_partitions(spark: SparkSession, rows: int) -> int:
@@ -130,9 +138,5 @@ def in_stable_order(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
 
 
 def for_sketching(df: DataFrame) -> DataFrame:
-    """A few partitions per core, without a shuffle.
-
-    One task merges the sketches of all partitions, so their number should follow the size of the
-    cluster and not the size of the data.
-    """
-    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+    """Limit the partitions, without a shuffle, since each yields a sketch that must be merged."""
+    return df.coalesce(MAX_SKETCHES)

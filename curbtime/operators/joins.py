@@ -10,6 +10,7 @@ from curbtime.operators.frames import for_sketching
 
 # Lookup tables have a key and a few numbers per row, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
+MAX_SALTS = 8192
 _SALT = "_salt"
 
 
@@ -48,14 +49,14 @@ def salted_join(
     is_hot: Column,
     how: str = "inner",
 ) -> DataFrame:
-    """Shuffle join that deals the rows of each hot key out among all cores.
+    """Shuffle join that deals the rows of each hot key out among many tasks.
 
     Only the lookup rows of hot keys are copied. ``is_hot`` must depend on the keys alone, and
     ``how`` must not keep unmatched lookup rows. The salt is a hash of the whole row, so a task
     that runs again sends each row to the same place.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    salts = F.when(holds(is_hot), cores).otherwise(1)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(holds(is_hot), min(4 * tasks, MAX_SALTS)).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)

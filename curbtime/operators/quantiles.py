@@ -20,6 +20,7 @@ from curbtime.sources.storage import checkpointed
 QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 10_000
 MAX_COLLECTED_VALUES = 200_000
+_MERGERS = 128
 
 
 @dataclass(frozen=True)
@@ -101,13 +102,16 @@ def _sketch(df: DataFrame, spans: Sequence[_Span], accuracy: int) -> list[_Sketc
     sketches, figures = {}, []
     for span_no, span in enumerate(spans):
         value, name = as_number(span.column), f"sketch_{span_no}"
-        # A KLL sketch of size k misplaces a rank by about 2 / k of all values.
         inside = F.when(value.between(span.low, span.high), value)
+        # A KLL sketch of size k misplaces a rank by about 2 / k of all values.
         sketches[name] = F.kll_sketch_agg_double(inside, 2 * accuracy)
         edges = [min(max(at + side, 0.0), 1.0) for at in span.shares for side in (-margin, margin)]
         size = F.kll_sketch_get_n_double(name)
         figures += [size, F.when(size > 0, F.kll_sketch_get_quantile_double(name, F.lit(edges)))]
-    row = for_sketching(df).agg(*named(sketches)).select(*figures).first()
+    # Merged in two steps, so that no task receives the sketches of all partitions.
+    partial = for_sketching(df).groupBy(F.spark_partition_id() % _MERGERS).agg(*named(sketches))
+    merged = {name: F.kll_merge_agg_double(name, 2 * accuracy) for name in sketches}
+    row = partial.agg(*named(merged)).select(*figures).first()
     return [
         _Sketch(size, list(zip(edges[::2], edges[1::2], strict=True)) if size else [])
         for size, edges in zip(row[::2], row[1::2], strict=True)

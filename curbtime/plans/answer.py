@@ -23,13 +23,13 @@ def answer_requests(requests: DataFrame, catalog: Catalog, output: OutputFolder)
         raise ValueError(f"no stored model is usable: {dict(catalog.unusable)}")
 
     scored = materialized(scoring.score_requests(requests, catalog).select(*scoring.ANSWER_INPUTS))
-    judged = with_guardrails(scoring.predictions_by_model(scored, catalog))
+    checked = with_guardrails(scoring.predictions_by_model(scored, catalog))
     showable = F.col("is_showable")
     problem = F.when(showable, "unusual").otherwise("discarded").alias("problem")
     tables = {
         "answers": scoring.best_answers(scored, catalog),
-        "predictions": judged.where(showable).drop(showable),
-        "flagged_predictions": judged.where(~showable | F.col("is_unusual")).select(
+        "predictions": checked.where(showable).drop(showable),
+        "flagged_predictions": checked.where(~showable | F.col("is_unusual")).select(
             "request_id", "model_name", PREDICTION, "raw_seconds", problem
         ),
     }
@@ -42,9 +42,9 @@ def screen_predictions(prediction_log: DataFrame, output: OutputFolder) -> DataF
     The others are written to ``dropped_predictions`` with their raw value.
     """
     identity = ["prediction_id", "trip_id", "model_name"]
-    judged = with_guardrails(prediction_log.select(*identity, PREDICTION).distinct())
+    checked = with_guardrails(prediction_log.select(*identity, PREDICTION).distinct())
     showable = F.col("is_showable")
-    dropped = judged.where(~showable).select(*identity, PREDICTION, "raw_seconds")
+    dropped = checked.where(~showable).select(*identity, PREDICTION, "raw_seconds")
     output.table("dropped_predictions", dropped)
     shown = ["raw_seconds", "seconds", "is_unusual", "duration_label"]
-    return judged.where(showable).select(*identity, *shown)
+    return checked.where(showable).select(*identity, *shown)

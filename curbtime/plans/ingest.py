@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbtime.operators.frames import local_table
-from curbtime.operators.joins import lookup_join
 from curbtime.operators.ranking import latest_per_key
 from curbtime.schema import TRIP_FILE_LINES, TRIPS
 from curbtime.sources import deliveries, storage
@@ -18,6 +17,7 @@ log = logging.getLogger(__name__)
 
 # Of several versions of a trip, the one that sorts last by these columns is the current one.
 VERSION_ORDER = ("delivered_at", "file_name", "line_no")
+FILES_PER_BATCH = 1000
 _LEDGER = StructType([TRIP_FILE_LINES["file_name"], TRIP_FILE_LINES["delivered_at"]])
 
 
@@ -47,37 +47,28 @@ class CurrentTrips:
     The ``ledger`` lists the files of every batch, and is written before the batch is loaded. A
     load that stopped therefore first finishes its open batch, then goes on with the files that no
     batch lists. A file that comes again with a later delivery time is loaded as a correction.
-
-    Trips are spread over ``buckets`` partitions by id; the number is fixed at the first load.
     """
 
-    def __init__(self, folder: OutputFolder, buckets: int = 4) -> None:
+    def __init__(self, folder: OutputFolder) -> None:
         self._folder = folder
-        layout = folder.read_summary("layout")
-        if layout is None:
-            folder.summary("layout", layout := {"buckets": buckets})
         self._table = UpsertTable(
-            folder,
+            folder.child("trips"),
             StructType([*TRIPS, *(TRIP_FILE_LINES[name] for name in VERSION_ORDER)]),
-            partition=F.pmod(F.xxhash64("id"), F.lit(layout["buckets"])).cast("int"),
-            merge=lambda stored, new: latest_per_key(stored.union(new), ["id"], VERSION_ORDER),
+            merge=lambda versions: latest_per_key(versions, ["id"], VERSION_ORDER),
         )
 
     def read(self) -> DataFrame:
         """The current trips, each with the ``file_name`` it came from."""
         return self._table.read().select(*TRIPS.names, "file_name")
 
-    def load(self, lines: DataFrame, files_per_batch: int = 1000) -> int:
+    def load(
+        self,
+        source: deliveries.Archive | deliveries.LandingFolder,
+        files_per_batch: int = FILES_PER_BATCH,
+    ) -> int:
         """Load the files that are new, oldest first, and return the number of batches it took."""
-        spark = self._folder.spark
-        offered = storage.checkpointed(
-            lines.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-        )
-        first_batch = 0
-        while self._table.has_applied(first_batch):
-            first_batch += 1
-
-        batch_no = first_batch
+        spark, offered = self._folder.spark, storage.checkpointed(source.files())
+        first_batch = batch_no = self._table.next_batch_no
         while True:
             if not storage.is_complete(spark, self._ledger_path(batch_no)):
                 new = offered.join(self._ledger(range(batch_no)), _LEDGER.names, "left_anti")
@@ -86,16 +77,19 @@ class CurrentTrips:
                     return batch_no - first_batch
                 listing = local_table(spark, chosen, _LEDGER).coalesce(1)
                 self._folder.table(f"ledger/{batch_no}", listing)
-            self._load_batch(lines, offered, batch_no)
+            lines = source.lines(self._listed_names(batch_no, offered))
+            accepted = _accepted_lines(lines, self._folder, f"quarantine/{batch_no}")
+            self._table.upsert(accepted, batch_no)
+            log.info("loaded batch %d into %s", batch_no, self._folder.root)
             batch_no += 1
 
-    def _load_batch(self, lines: DataFrame, offered: DataFrame, batch_no: int) -> None:
-        files = self._ledger([batch_no]).select("file_name")
-        if gone := files.join(offered, "file_name", "left_anti").take(1):
-            raise ValueError(f"batch {batch_no} is unfinished and needs {gone[0].file_name}")
-        batch = lookup_join(lines, files, ["file_name"], "left_semi")
-        self._table.upsert(_accepted_lines(batch, self._folder, f"quarantine/{batch_no}"), batch_no)
-        log.info("loaded batch %d into %s", batch_no, self._folder.root)
+    def _listed_names(self, batch_no: int, offered: DataFrame) -> list[str]:
+        """The files that the ledger lists for a batch, all of which must still be on offer."""
+        names = [row.file_name for row in self._ledger([batch_no]).collect()]
+        present = {row.file_name for row in offered.where(F.col("file_name").isin(names)).collect()}
+        if gone := sorted(set(names) - present):
+            raise ValueError(f"batch {batch_no} is unfinished and needs {', '.join(gone)}")
+        return names
 
     def _ledger_path(self, batch_no: int) -> str:
         return self._folder.path(f"ledger/{batch_no}")

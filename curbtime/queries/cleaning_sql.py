@@ -91,7 +91,9 @@ def _filled(rows: str, names, statistic: str) -> str:
     by_statistic = f"coalesce(@::DOUBLE, (SELECT {statistic}(@::DOUBLE) FROM gappy)) AS @"
     by_frequency = """coalesce(@, (SELECT @ FROM gappy WHERE @ IS NOT NULL
         GROUP BY @ ORDER BY count(*) DESC, @ LIMIT 1)) AS @"""
-    columns = (each(by_statistic if name in NUMBER_NAMES else by_frequency, [name]) for name in names)
+    columns = (
+        each(by_statistic if name in NUMBER_NAMES else by_frequency, [name]) for name in names
+    )
     return f"WITH gappy AS ({rows}) SELECT {', '.join(columns)} FROM gappy"
 
 

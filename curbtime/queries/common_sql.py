@@ -17,7 +17,9 @@ TRIP_TYPES = {
     "store_and_fwd_flag": "string",
     "trip_duration": "bigint",
 }
-UNLABELLED_NAMES = [name for name in TRIP_TYPES if name not in ("dropoff_datetime", "trip_duration")]
+UNLABELLED_NAMES = [
+    name for name in TRIP_TYPES if name not in ("dropoff_datetime", "trip_duration")
+]
 
 PICKUP = ("pickup_latitude", "pickup_longitude")
 DROPOFF = ("dropoff_latitude", "dropoff_longitude")

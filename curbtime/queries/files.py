@@ -32,10 +32,10 @@ def merge_trip_deliveries(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
     """The latest version of every delivered trip, merged into a stored table batch by batch."""
-    lines = load(spark, data_dir, "trip_file_lines")
-    files = lines.select("file_name").distinct().count()
+    archive = deliveries.Archive(load(spark, data_dir, "trip_file_lines"))
+    even_share = max(1, math.ceil(archive.files().count() / batches))
     current = ingest.CurrentTrips(OutputFolder.at(spark, output, "current-trips"))
-    current.load(lines, files_per_batch=max(1, math.ceil(files / batches)))
+    current.load(archive, files_per_batch=min(even_share, ingest.FILES_PER_BATCH))
     return current.read()
 
 

@@ -20,7 +20,8 @@ def duration_quantile_bins(spark: SparkSession, data_dir: str, bins: int = 10) -
     """Every trip with its bin among equally filled duration bins, and that bin's edges."""
     trips = load(spark, data_dir, "trips")
     edges = sampling.quantile_edges(trips, DURATION, bins)
-    binned = sampling.with_bin(cleaning.drop_repeats(trips, [DURATION]), DURATION, edges, sample.BIN)
+    once = cleaning.drop_repeats(trips, [DURATION])
+    binned = sampling.with_bin(once, DURATION, edges, sample.BIN)
     return sampling.with_bin_edges(binned, edges, sample.BIN)
 
 

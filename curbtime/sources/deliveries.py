@@ -5,12 +5,15 @@ therefore read as numbered lines, in the shape of ``schema.TRIP_FILE_LINES``, an
 bound to its own file's header.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, TimestampNTZType
 
 from curbtime.functions.logic import all_of, any_of, first_match, holds, is_finite
-from curbtime.operators.frames import named
+from curbtime.operators.frames import local_table, named
 from curbtime.operators.joins import lookup_join
 from curbtime.schema import COORDINATES, PICKUP_TIME, TRIP_FILE_LINES, TRIPS
 from curbtime.sources.storage import checkpointed, materialized
@@ -37,15 +40,12 @@ def split_fields(line: Column) -> Column:
     terminated = F.concat(line, F.lit(","))
 
     def unquoted(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
+    well_quoted = terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z")
     quoted = F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1), unquoted)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), quoted
-    )
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted)
 
 
 def _typed(text: Column, data_type: DataType) -> Column:
@@ -153,15 +153,58 @@ def restore_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_P
 
 def read_restored_files(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the files that ``restore_files`` wrote."""
+    if not spark.read.text(path).inputFiles():
+        return local_table(spark, [], TRIP_FILE_LINES)
     reader = spark.read.schema("value string, file_name string, part bigint")
     return _numbered(reader.text(path, lineSep="\n"), F.col("file_name"), F.col("part"))
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the files in a landing folder, delivered when last modified."""
-    # Spark reports the name as it appears in a URI, where a plus sign is not a space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return _numbered(spark.read.text(path, lineSep="\n"), name, F.lit(0))
+@dataclass(frozen=True)
+class Archive:
+    """Deliveries that are kept as a table of lines."""
+
+    table: DataFrame
+
+    def files(self) -> DataFrame:
+        """Every ``file_name`` with the time it was ``delivered_at``."""
+        return self.table.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
+
+    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The numbered lines of the named files, or of all."""
+        return self.table.where(_is_named(F.col("file_name"), names))
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """Deliveries that lie in a folder, each delivered when it was last modified."""
+
+    spark: SparkSession
+    path: str
+
+    def files(self) -> DataFrame:
+        """Every ``file_name`` with the time it was ``delivered_at``. No file is opened."""
+        listing = self.spark.read.format("binaryFile").load(self.path)
+        return listing.select(_own_name().alias("file_name"), _modified().alias("delivered_at"))
+
+    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The numbered lines of the named files, or of all. Other files are not opened."""
+        text = self.spark.read.text(self.path, lineSep="\n").where(_is_named(_own_name(), names))
+        return _numbered(text, _own_name(), F.lit(0))
+
+
+def _is_named(file_name: Column, names: Sequence[str] | None) -> Column:
+    return F.lit(True) if names is None else file_name.isin(list(names))
+
+
+def _own_name() -> Column:
+    """The name of the file being read. Spark spells it as in a URI, where + is not a space."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def _modified() -> Column:
+    """When the file being read was last modified, as wall-clock time in UTC."""
+    millis = F.unix_millis("_metadata.file_modification_time")
+    return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def _numbered(text: DataFrame, file_name: Column, part: Column) -> DataFrame:
@@ -171,17 +214,13 @@ def _numbered(text: DataFrame, file_name: Column, part: Column) -> DataFrame:
     plus the lines of the blocks before. Positions are stored first, so that both uses agree.
     """
     block = ["file_name", "part", "block_start"]
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    modified_in_utc = F.timestamp_add(
-        "MILLISECOND", F.unix_millis("_metadata.file_modification_time"), epoch
-    )
     lines = materialized(
         text.select(
             F.coalesce(file_name, F.lit("")).alias("file_name"),
             part.alias("part"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("position"),
-            modified_in_utc.alias("delivered_at"),
+            _modified().alias("delivered_at"),
             F.col("value").alias("line_text"),
         )
     )

@@ -4,6 +4,7 @@ import json
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in one of the files that ``DataFrame.inputFiles`` lists."""
+    file_system, hadoop_path = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{table_path}/_SUCCESS")
@@ -87,9 +94,3 @@ def revoke_json(spark: SparkSession, path: str) -> None:
     """Blank a document that vouches for other files, before those files are rewritten."""
     if exists(spark, path):
         write_json(spark, path, None)
-
-
-def discard_own(spark: SparkSession, path: str) -> None:
-    """Remove a working folder. Only for one that the caller has itself just created."""
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.delete(hadoop_path, True)

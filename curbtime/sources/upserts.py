@@ -1,81 +1,84 @@
-"""A plain partitioned Parquet table that takes numbered batches of changes exactly once."""
+"""A keyed Parquet table that takes numbered batches of changes, each exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from curbtime.operators.frames import cached, local_table
-from curbtime.sources import storage
+from curbtime.operators.frames import local_table
 from curbtime.sources.outputs import OutputFolder
 
-PARTITION = "partition_no"
 
-# Takes stored rows and changes, and returns the rows that replace both.
-type Merge = Callable[[DataFrame, DataFrame], DataFrame]
+@dataclass(frozen=True)
+class _Version:
+    """The folders that make up the table once a batch is in it."""
+
+    batch_no: int = -1
+    base: str | None = None
+    base_rows: int = 0
+    changes: Sequence[str] = ()
+    changed_rows: int = 0
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """The table ``rows`` in a folder. A batch rewrites only the partitions that it touches.
+    """A merged base, plus the batches of changes that came after it.
+
+    Keys such as trip ids are scattered, so merging every batch straight away would rewrite the
+    whole table each time. Changes are folded into a new base only once they exceed
+    ``max_pending_share`` of it, and until then when the table is read. The work per batch thus
+    follows the size of the batch, on average, and not the size of the table.
 
-    Replacing partitions is not atomic. Their new content is therefore staged first, and a batch
-    that stopped half way is finished from its staged copy instead of being merged again. There
-    must be one writer at a time, which retries a failed batch before it starts the next.
+    A batch only ever writes folders that the current version does not use, and then replaces
+    the older of two version files. A batch that stopped half way has therefore changed nothing.
+    There must be one writer at a time, which numbers its batches from 0 without gaps.
 
-    ``partition`` maps a row to a whole number, never null, and all rows of a key to the same one.
+    ``merge`` reduces rows to one per key. It must not matter whether rows are merged all at once
+    or a few at a time.
     """
 
     folder: OutputFolder
     schema: StructType
-    partition: Column
-    merge: Merge
+    merge: Callable[[DataFrame], DataFrame]
+    max_pending_share: float = 0.5
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._stored().drop(PARTITION)
+    @property
+    def next_batch_no(self) -> int:
+        """One more than the last batch that is in the table."""
+        return self._current().batch_no + 1
 
-    def has_applied(self, batch_no: int) -> bool:
-        """Whether the batch is wholly in the table."""
-        return self.folder.read_summary(f"applied/{batch_no}") is not None
+    def read(self) -> DataFrame:
+        """The current rows. They stay readable until the second new base from now is written."""
+        return self._rows(self._current())
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Merge a batch into the table. A batch number that was applied before changes nothing."""
-        spark, staged = self.folder.spark, self.folder.path(f"staged/{batch_no}")
-        with cached(changes.select(*self.schema.names)) as changes:
-            # Also done for a repeated batch: a stream only saves its state if the batch is read.
-            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-            if self.has_applied(batch_no):
-                return
-            is_new = bool(touched) and not storage.exists(spark, staged)
-            if touched and not storage.is_complete(spark, staged):
-                current = self._stored().where(F.col(PARTITION).isin(touched)).drop(PARTITION)
-                merged = self.merge(current, changes).withColumn(PARTITION, self.partition)
-                merged.hint("rebalance", PARTITION).write.parquet(staged, mode="overwrite")
-        if touched:
-            (
-                spark.read.schema(self._partitioned_schema())
-                .parquet(staged)
-                .write.partitionBy(PARTITION)
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(self.folder.path("rows"), mode="overwrite")
-            )
-        self.folder.summary(f"applied/{batch_no}", {"partitions_rewritten": len(touched)})
-        if is_new:
-            storage.discard_own(spark, staged)
-
-    def _partitioned_schema(self) -> StructType:
-        return StructType(list(self.schema)).add(PARTITION, IntegerType())
-
-    def _stored(self) -> DataFrame:
-        spark, path = self.folder.spark, self.folder.path("rows")
-        if not storage.exists(spark, path):
-            return local_table(spark, [], self._partitioned_schema())
-        return spark.read.schema(self._partitioned_schema()).parquet(path)
-
-
-def month_number(day: Column | str) -> Column:
-    """A partition per calendar month, such as 201603."""
-    return F.year(day) * 100 + F.month(day)
+        version = self._current()
+        if batch_no <= version.batch_no:
+            # A stream that repeats a batch saves its own state only if the batch is read.
+            changes.write.format("noop").mode("append").save()
+            return
+        if batch_no != version.batch_no + 1:
+            raise ValueError(f"expected batch {version.batch_no + 1}, got batch {batch_no}")
+
+        name = f"changes/{batch_no}"
+        rows = self.folder.table(name, changes.select(*self.schema.names)).count()
+        version = replace(version, batch_no=batch_no, changed_rows=version.changed_rows + rows)
+        if rows:
+            version = replace(version, changes=[*version.changes, name])
+        if version.changed_rows > self.max_pending_share * version.base_rows:
+            base = "base-b" if version.base == "base-a" else "base-a"
+            version = _Version(batch_no, base, self.folder.table(base, self._rows(version)).count())
+        self.folder.summary(f"version-{batch_no % 2}", asdict(version))
+
+    def _current(self) -> _Version:
+        stored = (self.folder.read_summary(f"version-{slot}") or {} for slot in range(2))
+        return max((_Version(**fields) for fields in stored), key=lambda version: version.batch_no)
+
+    def _rows(self, version: _Version) -> DataFrame:
+        paths = [self.folder.path(name) for name in (version.base, *version.changes) if name]
+        if not paths:
+            return local_table(self.folder.spark, [], self.schema)
+        rows = self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return self.merge(rows) if version.changes else rows

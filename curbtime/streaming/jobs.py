@@ -20,9 +20,10 @@ from curbtime.operators import cleaning, monitoring
 from curbtime.operators.batches import map_arrow_batches
 from curbtime.operators.features import MODEL_FEATURES
 from curbtime.operators.patterns import hourly_demand
+from curbtime.operators.ranking import latest_per_key
 from curbtime.schema import DURATION, LABEL, PICKUP_TIME, PREDICTION
 from curbtime.sources.outputs import OutputFolder
-from curbtime.sources.upserts import UpsertTable, month_number
+from curbtime.sources.upserts import UpsertTable
 from curbtime.streaming import runner
 
 
@@ -44,16 +45,15 @@ def append_answers(
 def track_hourly_demand(
     trips: DataFrame, output: OutputFolder, interval: str | None = None
 ) -> DataFrame:
-    """Keep a table of clean trips per clock hour and vendor, rewriting only changed months."""
-    keys = ["hour_start", "vendor_id"]
+    """Keep the table ``demand`` of clean trips per clock hour and vendor, hour by changed hour."""
     demand = hourly_demand(
         cleaning.clean(trips, [PICKUP_TIME, "vendor_id", "passenger_count", DURATION])
     )
+    # An hour only ever gains trips, so its fullest row is its latest.
     table = UpsertTable(
-        output,
+        output.child("demand"),
         demand.schema,
-        partition=month_number("hour_start"),
-        merge=lambda stored, changed: stored.join(changed, keys, "left_anti").unionByName(changed),
+        merge=lambda rows: latest_per_key(rows, ["hour_start", "vendor_id"], ["trips"]),
     )
     runner.run(demand.writeStream.outputMode("update").foreachBatch(table.upsert), output, interval)
     return table.read()
@@ -101,12 +101,7 @@ def track_prediction_error(
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals))
 
-    table = UpsertTable(
-        output,
-        matches.schema,
-        partition=month_number("prediction_date"),
-        merge=lambda stored, new: summed(stored.unionByName(new)),
-    )
+    table = UpsertTable(output.child("errors"), matches.schema, merge=summed)
     writer = matches.writeStream.foreachBatch(lambda rows, no: table.upsert(summed(rows), no))
     runner.run(writer, output, interval)
     return table.read().select(

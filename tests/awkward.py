@@ -11,6 +11,7 @@ from curbtime.sources.tables import table_path
 from tests.rows import HEADER, trip, trip_line
 
 SKIPPED_BY_DAYLIGHT_SAVING = datetime(2016, 3, 13, 2, 30, 0, 123456)
+ODD_TEXTS = ["", " ", "y", 'N,"x"', "a\nb", "a\r\nb", "\\", '"', "Ｎ" * 5000]
 
 
 def _trips(hot_copies: int) -> list[dict]:
@@ -28,10 +29,7 @@ def _trips(hot_copies: int) -> list[dict]:
         trip("zero", pickup_latitude=0.0, pickup_longitude=-0.0),
         trip("ünï", vendor_id=300, passenger_count=0),
         *(trip(f"lasts{s}", trip_duration=s) for s in (-90, -1, 59, 60, 75, 10_800, 10_801)),
-        *(
-            trip(f"flag{no}", store_and_fwd_flag=text)
-            for no, text in enumerate(["", " ", "y", 'N,"x"', "a\nb", "a\r\nb", "\\", '"', "Ｎ" * 5000])
-        ),
+        *(trip(f"flag{no}", store_and_fwd_flag=text) for no, text in enumerate(ODD_TEXTS)),
     ]
 
 

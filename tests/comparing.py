@@ -1,6 +1,7 @@
 """Comparing tables whatever their row order, and running SQL over a data folder."""
 
-from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import numpy as np
@@ -11,14 +12,21 @@ from curbtime.schema import TABLES
 from curbtime.sources.tables import table_path
 
 
-def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in tables:
+        for name in TABLES:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Rows sorted by the exact columns first, so that rounding cannot change the pairing."""
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]

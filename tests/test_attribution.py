@@ -34,7 +34,8 @@ def _output(nodes: list[dict], row: dict, known: dict, at: int = 0):
     children = node["left_child"], node["right_child"]
     left, right = (_output(nodes, row, known, child) for child in children)
     followed = left if row[node["feature"]] <= node["threshold"] else right
-    averaged = (nodes[children[0]]["cover"] * left + nodes[children[1]]["cover"] * right) / node["cover"]
+    left_share = nodes[children[0]]["cover"] / node["cover"]
+    averaged = left_share * left + (1 - left_share) * right
     return np.where(known.get(node["feature"], False), followed, averaged)
 
 
@@ -62,8 +63,9 @@ def _random_tree(chance: random.Random, features: str) -> list[dict]:
         if depth and cover and chance.random() < 0.8:
             left = chance.choice([0, cover, *(chance.randint(0, cover) for _ in range(8))])
             split = {"feature": chance.choice(features), "threshold": chance.randint(0, 3)}
-            below = {"left_child": grow(depth - 1, left), "right_child": grow(depth - 1, cover - left)}
-            nodes[at] = {**split, **below, "cover": cover}
+            split["left_child"] = grow(depth - 1, left)
+            split["right_child"] = grow(depth - 1, cover - left)
+            nodes[at] = {**split, "cover": cover}
         return at
 
     grow(depth=6, cover=1000)
@@ -131,7 +133,9 @@ def test_dependence_equals_pandas(spark, data_dir, attributions):
     for feature, found in table.groupby("feature"):
         rows = attributions[attributions.feature == feature]
         bins = rows.groupby(np.floor(rows.feature_value * (100 if "latitude" in feature else 1)))
-        expected = bins.agg({"feature_value": ["size", "mean"], "attribution": ["mean", "min", "max"]})
+        expected = bins.agg(
+            {"feature_value": ["size", "mean"], "attribution": ["mean", "min", "max"]}
+        )
         np.testing.assert_allclose(found.value_bin, expected.index)
         np.testing.assert_allclose(found.iloc[:, 2:], expected, atol=1e-9)
 
@@ -141,14 +145,15 @@ def test_importances_and_their_families(spark, data_dir, attributions, output):
     leading = explanation.explain_saved_forest(spark, data_dir, output.root).orderBy("feature_rank")
     assert column(leading, "feature") == list(means.nlargest(15).index)
     assert column(leading, "importance") == pytest.approx(list(means.nlargest(15)))
-    for name, rows in {"importance.csv": 26, "spread.csv": 26, "importance_by_family.csv": 4}.items():
-        assert read_table(spark, output.path(name)).count() == rows
+    for name, rows in {"importance": 26, "spread": 26, "importance_by_family": 4}.items():
+        assert read_table(spark, output.path(f"{name}.csv")).count() == rows
     largest = read_table(spark, output.path("largest_attributions"))
     assert largest.count() == 10 * attributions.id.nunique()
 
     for row in explanation.importance_by_category(spark, data_dir).collect():
         members = means[list(FEATURE_FAMILIES[row.category])]
-        assert row[1:] == pytest.approx((len(members), members.sum(), 100 * members.sum() / means.sum()))
+        share = 100 * members.sum() / means.sum()
+        assert row[1:] == pytest.approx((len(members), members.sum(), share))
 
 
 def test_local_explanations_list_the_largest_attributions(spark, awkward_dir):
@@ -189,7 +194,8 @@ def test_a_model_too_large_to_broadcast_is_explained_in_blocks(holdout, output):
         ensembles = list(stored_ensembles(output, MODEL_FEATURES, max_nodes))
         assert len(ensembles) == blocks
         rows = Explanations.of_sum(ensembles, holdout.val.examples).rows.orderBy("id").toPandas()
-        results.append(np.column_stack([rows[PREDICTION], rows.expected_log, np.stack(rows.attributions)]))
+        figures = rows[PREDICTION], rows.expected_log, np.stack(rows.attributions)
+        results.append(np.column_stack(figures))
     np.testing.assert_allclose(*results, atol=1e-12)
     direct = column(model.predict(holdout.val.examples).orderBy("id"), PREDICTION)
     np.testing.assert_allclose(results[0][:, 0], direct)
@@ -203,11 +209,16 @@ def _catalog_tables(spark, trees: dict[str, list[dict] | None]):
 
 def _stump(feature: str = "hour", right_child: int = 2) -> list[dict]:
     split = {"feature": feature, "threshold": 12.0, "left_child": 1, "right_child": right_child}
-    return [{**split, "cover": 2}, {"leaf_value": 6.0, "cover": 1}, {"leaf_value": -1.0, "cover": 1}]
+    return [{**split, "cover": 2}, *({"leaf_value": value, "cover": 1} for value in (6.0, -1.0))]
 
 
 def test_unusable_models_are_recorded_and_skipped(spark, data_dir, output):
-    trees = {"absent": None, "dangling": _stump(right_child=9), "stray": _stump("month"), "ok": _stump()}
+    trees = {
+        "absent": None,
+        "dangling": _stump(right_child=9),
+        "stray": _stump("month"),
+        "ok": _stump(),
+    }
     catalog = Catalog.from_tables(*_catalog_tables(spark, trees))
     assert list(catalog.models) == ["ok"]
     with pytest.raises(ValueError, match="outside its tree"):

@@ -17,7 +17,8 @@ SKEWED = [1, 2, 2, 3, 4, 7, 11, 16, 40, 100]
 
 
 def test_duration_limits_are_included_and_only_validation_keeps_a_gap(spark):
-    table = trip_table(spark, *(trip(str(s), trip_duration=s) for s in (59, 60, 10800, 10801, None)))
+    seconds = (59, 60, 10800, 10801, None)
+    table = trip_table(spark, *(trip(str(s), trip_duration=s) for s in seconds))
     assert set(column(cleaning.clean(table), "trip_duration")) == {60, 10800}
     assert set(column(cleaning.valid(table), "trip_duration")) == {60, 10800, None}
 
@@ -28,7 +29,8 @@ def test_cleaning_twice_changes_nothing(trips):
 
 def test_a_row_is_charged_once_to_the_first_rule_it_fails(spark):
     doubly_bad = trip("a", pickup_latitude=0.0, trip_duration=5)
-    valid, report = cleaning.validate(trip_table(spark, doubly_bad, doubly_bad, trip("b"), trip("c")))
+    table = trip_table(spark, doubly_bad, doubly_bad, trip("b"), trip("c"))
+    valid, report = cleaning.validate(table)
     assert sorted(column(valid, "id")) == ["b", "c"]
     assert report.first().asDict() == {
         "initial_rows": 4,
@@ -86,7 +88,8 @@ def test_box_report(spark):
 @pytest.mark.parametrize(("strategy", "fill"), [("mean", 4), ("median", 3), ("mode", 1)])
 def test_imputation_strategies(spark, strategy, fill):
     skipped_hour = datetime(2016, 3, 13, 2, 30)
-    rows = [(x, text, skipped_hour, None) for x, text in zip([3, 3, 1, 1, 12], "aaBBc", strict=True)]
+    pairs = [(3, "a"), (3, "a"), (1, "B"), (1, "B"), (12, "c")]
+    rows = [(*pair, skipped_hour, None) for pair in pairs]
     schema = "x double, text string, time timestamp_ntz, blank int"
     table = local_table(spark, [*rows, (math.nan, None, None, None)], schema)
     assert tuple(impute(table, strategy).collect()[-1]) == (fill, "B", skipped_hour, None)

@@ -11,7 +11,10 @@ from curbtime.functions import aggregates, draws, durations, geo, labels, tempor
 from curbtime.operators.frames import local_table
 from tests.rows import column, numbers
 
-ENDS = "pickup_latitude double, pickup_longitude double, dropoff_latitude double, dropoff_longitude double"
+ENDS = (
+    "pickup_latitude double, pickup_longitude double, "
+    "dropoff_latitude double, dropoff_longitude double"
+)
 
 
 def test_midtown_to_the_airport_under_each_profile(spark):

@@ -11,7 +11,7 @@ from curbtime import cli
 from curbtime.models.duration_model import DurationModel
 from curbtime.operators import cleaning
 from curbtime.operators.features import MODEL_FEATURES, with_model_features
-from curbtime.plans import prepare, sample
+from curbtime.plans import ingest, prepare, sample
 from curbtime.queries import cleaning as cleaning_queries
 from curbtime.queries import features, profiling, sampling, scoring, training
 from curbtime.queries.features_sql import LABELLED_EXAMPLES
@@ -150,7 +150,7 @@ def test_file_sample_and_query_commands(spark, data_dir, tmp_path, output):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.csv").write_text(f"{HEADER}\n{trip_line('a')}\n")
     cli.main(["merge", str(tmp_path / "landing"), output.path("current")])
-    assert column(read_table(spark, output.path("current/rows")), "id") == ["a"]
+    assert column(ingest.CurrentTrips(output.child("current")).read(), "id") == ["a"]
     cli.main(["sample", table_path(data_dir, "trips"), output.root, "--size", "50"])
     assert read_table(spark, output.path("sample.csv")).count() == 50
     cli.main(["query", "weekday_profile", data_dir, output.root])

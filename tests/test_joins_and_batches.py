@@ -42,7 +42,8 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, lookup):
 
 def test_selection_within_groups(spark):
     table = spark.range(5000).selectExpr("id % 2 AS parity", "id", "-id AS negative")
-    assert sorted(column(ranking.smallest_per_group(table, ["parity"], ["id"], 3), "id")) == [*range(6)]
+    smallest = ranking.smallest_per_group(table, ["parity"], ["id"], 3)
+    assert sorted(column(smallest, "id")) == [*range(6)]
     assert sorted(column(ranking.latest_per_key(table, ["parity"], ["id"]), "id")) == [4998, 4999]
 
 

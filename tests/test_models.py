@@ -67,7 +67,8 @@ def test_ridge_cross_validation_equals_separate_fits(spark, data_dir, holdout):
         mse = (errors**2).mean()
         expected = (len(held), mse**0.5, errors.abs().mean(), 1 - mse / held[LABEL].var(ddof=0))
         assert (row.fold_rows, row.rmse, row.mae, row.r2) == pytest.approx(expected)
-        assert (row.r2_mean, row.mae_std) == pytest.approx((report.r2.mean(), report.mae.std(ddof=0)))
+        assert row.r2_mean == pytest.approx(report.r2.mean())
+        assert row.mae_std == pytest.approx(report.mae.std(ddof=0))
 
 
 @given(st.lists(st.integers(1, 39), max_size=6, unique=True))
@@ -102,7 +103,8 @@ def test_fits_repeat_exactly_and_survive_storage(spark, holdout, output, name):
     assert_same_rows(predictions(loaded), predictions(model), tolerance=0)
     assert_same_rows(loaded.importances(spark), model.importances(spark))
 
-    again = DurationModel(name, SMALL_MODELS[name], seed=7).fit(holdout.train.examples.repartition(3))
+    shuffled = holdout.train.examples.repartition(3)
+    again = DurationModel(name, SMALL_MODELS[name], seed=7).fit(shuffled)
     assert_same_rows(predictions(again), predictions(model))
 
 
@@ -145,13 +147,14 @@ def test_comparison_ranks_by_cross_validated_error(spark, data_dir):
 def test_trials_are_repeatable_and_cover_their_ranges(name):
     arguments = DEFAULT_SETTINGS[name], SEARCH_RANGES[name], 50, 50
     trials = tuning.draw_trials(*arguments, seed=42)
-    assert trials == tuning.draw_trials(*arguments, seed=42) != tuning.draw_trials(*arguments, seed=1)
+    assert trials == tuning.draw_trials(*arguments, seed=42)
+    assert trials != tuning.draw_trials(*arguments, seed=1)
     for setting, (low, high) in SEARCH_RANGES[name].items():
         places = [(getattr(trial, setting) - low) / (high - low) for trial in trials]
         assert 0 <= min(places) < 0.05 and 0.95 < max(places) <= 1
 
 
-def test_boosting_trials_that_share_a_fit_score_like_separate_fits(spark, data_dir, holdout, output):
+def test_trials_that_share_a_fit_score_like_separate_fits(spark, data_dir, holdout, output):
     ranges = {"rounds": (2, 6), "max_depth": (2, 2)}
     table = training.tune_boosting(spark, data_dir, output.root, 4, ranges=ranges, shapes=1)
     trials = table.toPandas()

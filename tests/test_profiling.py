@@ -80,7 +80,7 @@ def test_histograms_of_equal_or_no_values(spark):
 
 def test_density_of_continuous_values_equals_the_plain_sum(spark):
     values = np.append(np.random.default_rng(4).lognormal(6, 0.5, 3000), 50_000)
-    curve = distributions.density(numbers(spark, values.tolist()), "x").orderBy("point_no").toPandas()
+    curve = distributions.density(numbers(spark, values.tolist()), "x").toPandas()
     width = values.std(ddof=1) * len(values) ** -0.2
     distances = (curve.value.to_numpy()[:, None] - values) / width
     expected = np.exp(-(distances**2) / 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))

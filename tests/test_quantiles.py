@@ -69,5 +69,6 @@ def test_grouped_summary_equals_pandas(spark, block_width):
     summary = grouped_summary(local_table(spark, rows, "k int, x bigint"), ["k"], "x", block_width)
 
     figures = ["row_count", "value_count", "mean", "std", "median"]
-    expected = pd.DataFrame(rows, columns=["k", "x"]).groupby("k").x.agg(["size", "count", *figures[2:]])
+    groups = pd.DataFrame(rows, columns=["k", "x"]).groupby("k").x
+    expected = groups.agg(["size", "count", *figures[2:]])
     np.testing.assert_allclose(summary.orderBy("k").toPandas()[figures], expected, atol=1e-9)

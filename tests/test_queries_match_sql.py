@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from curbtime.cli import named_queries
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, plan_of, run_sql
 
 
 def _stated_sql(name: str, query) -> str | None:
@@ -29,6 +29,6 @@ def test_query_matches_sql(spark, request, tables, query, sql):
     folder = request.getfixturevalue(tables)
     result = query(spark, folder)
     assert_same_rows(result, run_sql(sql, folder))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow not in plan

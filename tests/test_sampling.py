@@ -72,7 +72,8 @@ def test_uniform_sample_is_exact_fair_and_repeatable(population):
     sample = sampling.uniform_sample(population, 1000)
     assert _counts(sample, "kind") == pytest.approx(dict.fromkeys(range(4), 250), abs=55)
     assert sample.distinct().count() == 1000
-    assert_same_rows(sampling.uniform_sample(population.union(population).repartition(7), 1000), sample)
+    doubled = population.union(population).repartition(7)
+    assert_same_rows(sampling.uniform_sample(doubled, 1000), sample)
     assert sampling.uniform_sample(population, 1000, seed=1).intersect(sample).count() < 60
 
 

@@ -5,7 +5,6 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -82,13 +81,24 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name in ("a.csv", "b c+d%.csv"):
         _write(tmp_path / "landing" / name, *(f"{name}:{n}" for n in range(1, 2001)))
+    landing = deliveries.LandingFolder(spark, str(tmp_path / "landing"))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
     try:
-        lines = deliveries.read_files(spark, str(tmp_path / "landing")).collect()
+        lines = landing.lines().collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 4000
     assert all(line.line_text == f"{line.file_name}:{line.line_no}" for line in lines)
+    assert {(line.file_name, line.delivered_at) for line in lines} == set(landing.files().collect())
+
+
+def test_only_the_named_files_of_a_landing_folder_are_opened(spark, tmp_path):
+    _write(tmp_path / "landing" / "new one.csv", HEADER)
+    # Made up for the test: reading this file would fail, since it is not compressed.
+    _write(tmp_path / "landing" / "old.csv.gz", HEADER)
+    landing = deliveries.LandingFolder(spark, str(tmp_path / "landing"))
+    assert landing.files().count() == 2
+    assert column(landing.lines(["new one.csv"]), "line_text") == [HEADER]
 
 
 def _delivery(name: str, day: int, *lines: str) -> list[tuple]:
@@ -127,54 +137,53 @@ class Stop(Exception):
     """Stands in for a crash."""
 
 
-def _stop_after_publishing(monkeypatch) -> None:
-    """Make the next upsert stop once it has rewritten partitions, before it records that."""
-    write = DataFrameWriter.parquet
+def _stop_while_recording(monkeypatch) -> None:
+    """Make the next upsert stop after writing its rows, in the middle of its version file."""
 
-    def write_then_stop(self, path, **options):
-        write(self, path, **options)
-        if path.endswith("/rows"):
-            monkeypatch.undo()
-            raise Stop
+    def cut_short(spark, path, content):
+        monkeypatch.undo()
+        storage.revoke_json(spark, path)
+        raise Stop
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_stop)
+    monkeypatch.setattr(storage, "write_json", cut_short)
 
 
-def test_a_batch_counts_once_even_if_it_stopped_half_way(spark, output, monkeypatch):
+@pytest.mark.parametrize("pending_share", [0, 10], ids=["merged at once", "merged on read"])
+def test_a_batch_counts_once_even_if_it_stopped_half_way(spark, output, monkeypatch, pending_share):
     schema = StructType.fromDDL("key int, total bigint")
-    table = UpsertTable(
-        output,
-        schema,
-        F.col("key") % 2,
-        lambda stored, new: stored.union(new).groupBy("key").agg(F.sum("total").alias("total")),
-    )
+    total = F.sum("total").alias("total")
+    table = UpsertTable(output, schema, lambda rows: rows.groupBy("key").agg(total), pending_share)
     assert table.read().count() == 0
     table.upsert(local_table(spark, [(1, 10), (2, 20)], schema), 0)
-    untouched = set(table.read().inputFiles())
+    table.upsert(local_table(spark, [], schema), 1)
+    first_files = set(table.read().inputFiles())
 
-    second = local_table(spark, [(1, 1), (3, 3)], schema)
-    _stop_after_publishing(monkeypatch)
+    changes = local_table(spark, [(1, 1), (3, 3)], schema)
+    _stop_while_recording(monkeypatch)
     with pytest.raises(Stop):
-        table.upsert(second, 1)
+        table.upsert(changes, 2)
+    assert dict(table.read().collect()) == {1: 10, 2: 20}
     for _ in range(2):
-        table.upsert(second, 1)
-    table.upsert(second.limit(0), 2)
+        table.upsert(changes, 2)
     assert dict(table.read().collect()) == {1: 11, 2: 20, 3: 3}
-    assert len(untouched & set(table.read().inputFiles())) == 1
+    assert (first_files <= set(table.read().inputFiles())) == (pending_share > 0)
+    with pytest.raises(ValueError, match="expected batch 3"):
+        table.upsert(changes, 4)
 
 
 def test_current_trips_resume_and_let_the_latest_delivery_win(spark, output, monkeypatch):
-    def lines(*deliveries_):
-        return local_table(spark, [row for rows in deliveries_ for row in rows], TRIP_FILE_LINES)
+    def lines(*files):
+        rows = [row for file in files for row in file]
+        return deliveries.Archive(local_table(spark, rows, TRIP_FILE_LINES))
 
     early = _delivery("z.csv", 1, HEADER, trip_line("a", trip_duration=1), trip_line("b"))
     late = _delivery("m.csv", 9, HEADER, trip_line("a"), trip_line("a", trip_duration=""))
     resent = _delivery("z.csv", 20, HEADER, trip_line("b", trip_duration=2))
 
-    _stop_after_publishing(monkeypatch)
+    _stop_while_recording(monkeypatch)
     with pytest.raises(Stop):
         CurrentTrips(output).load(lines(late))
-    current = CurrentTrips(output, buckets=99)
+    current = CurrentTrips(output)
     with pytest.raises(ValueError, match="needs m.csv"):
         current.load(lines(early))
     assert current.load(lines(early, late)) == 2

@@ -46,7 +46,8 @@ def test_a_table_is_replayed_in_several_batches_and_only_once(trips, output):
     sizes = []
     for _ in range(2):
         stream = runner.replay(trips, output.path("replay"), batches=3)
-        runner.run(stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())), output)
+        writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+        runner.run(writer, output)
     assert (len(sizes), sum(sizes)) == (3, trips.count())
 
 

@@ -8,7 +8,7 @@ from curbtime.operators.zones import Center, Zones, fit_zones
 from curbtime.plans.prepare import FeatureTable
 from curbtime.queries import zones as queries
 from curbtime.queries.zones_sql import ROUTE_DURATIONS
-from curbtime.schema import TRIP_ENDS
+from curbtime.schema import OUTCOME_COLUMNS, TRIP_ENDS
 from curbtime.sources.tables import load
 from tests.comparing import run_sql
 from tests.rows import column, trip, trip_table
@@ -36,7 +36,8 @@ def test_fitted_zones_are_settled_and_stored(spark, awkward_dir, output):
         nearest, inertia = distances.argmin(axis=1), distances.min(axis=1)
         assert list(zones.trips) == list(np.bincount(nearest))
         np.testing.assert_allclose(zones.inertia, np.bincount(nearest, inertia), atol=1e-12)
-        recentered = sum(len(own := points[nearest == n]) * own.var(axis=0).sum() for n in range(20))
+        members = [points[nearest == number] for number in range(20)]
+        recentered = sum(len(own) * own.var(axis=0).sum() for own in members)
         assert recentered > 0.98 * inertia.sum()
         assert inertia.sum() < 0.1 * len(points) * points.var(axis=0).sum()
 
@@ -94,7 +95,7 @@ def test_a_fitted_feature_table_applies_to_new_trips(spark, data_dir, output):
         np.testing.assert_allclose(wide[name], expected, err_msg=name)
 
     new = FeatureTable.load(output).transform(load(spark, data_dir, "unlabelled_trips"))
-    only_labelled = {"dropoff_datetime", "trip_duration", "avg_speed_haversine", "avg_speed_manhattan"}
+    only_labelled = {*OUTCOME_COLUMNS, "avg_speed_haversine", "avg_speed_manhattan"}
     assert set(wide.columns) - set(new.columns) == only_labelled
     medians = set(column(new.where("pickup_hour IS NOT NULL"), "hour_median_duration"))
     assert medians <= set(wide.hour_median_duration)
