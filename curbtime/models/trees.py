@@ -1,5 +1,6 @@
 """Random forests and boosted trees, trained by Spark ML."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,14 +27,15 @@ from curbtime.models.ensemble import (
 )
 from curbtime.models.examples import TARGET, VECTOR, TrainingSet, as_vectors, feature_array
 from curbtime.models.settings import BoostingSettings, ForestSettings
-from curbtime.operators.frames import cached, learner_partitions, union_all
+from curbtime.operators.frames import MAX_LEARNER_ROWS, cached, union_all
 from curbtime.session import map_concurrently
 from curbtime.sources.outputs import OutputFolder
 
 _OUTPUT = "_output"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET, "predictionCol": _OUTPUT}
 
-# A forest on fewer partitions than this is grown in several parts at once, if it is large enough.
+# A forest is grown in several parts at once if that takes it up to this many tasks, and each part
+# can still have this many nodes. Trees of that size are also too large to send with every task.
 _MIN_FOREST_TASKS = 8
 _MIN_PART_NODES = 50_000
 
@@ -101,8 +103,11 @@ class ForestRegressor(TreeRegressor):
         """
         vectors, rows = training.vectors()
         most_nodes = 2 * min(2**settings.max_depth, rows // settings.smallest_leaf) * settings.trees
-        idle = _MIN_FOREST_TASKS // learner_partitions(vectors.sparkSession, rows)
-        parts = max(1, min(settings.trees, idle, most_nodes // _MIN_PART_NODES))
+        partitions = math.ceil(rows / MAX_LEARNER_ROWS)
+        parts = min(settings.trees, _MIN_FOREST_TASKS // partitions, most_nodes // _MIN_PART_NODES)
+        parts = max(parts, 1)
+        if parts > 1:
+            vectors = vectors.coalesce(_MIN_FOREST_TASKS // parts)
 
         def grow(number: int) -> RandomForestRegressionModel:
             return RandomForestRegressor(
@@ -111,6 +116,7 @@ class ForestRegressor(TreeRegressor):
                 minInstancesPerNode=settings.smallest_leaf,
                 maxBins=settings.max_bins,
                 featureSubsetStrategy="all",
+                cacheNodeIds=most_nodes > _MIN_PART_NODES,
                 # Partitions add their number to the seed, so neighbouring seeds would overlap.
                 seed=seed + number * _MIN_FOREST_TASKS,
                 **_COLUMNS,

@@ -19,7 +19,7 @@ MIN_SPLIT_BYTES = 4 * 2**20
 
 # Rows per partition for iterative learners.
 MIN_LEARNER_ROWS = 25_000
-MAX_LEARNER_ROWS = 2_000_000
+MAX_LEARNER_ROWS = 1_000_000
 
 MAX_SKETCHES = 16_384
 
