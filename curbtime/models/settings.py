@@ -62,12 +62,16 @@ type Ranges = Mapping[str, tuple[int, int] | tuple[float, float]]
 
 DEFAULT_MODEL = "boosting_light"
 
+# Spark ML puts no penalty on leaf values, so a least leaf size keeps these from fitting noise.
+_DEEP = BoostingSettings(rounds=200, max_depth=10, feature_share=0.8, min_leaf_rows=10)
+_LIGHT = replace(_DEEP, max_leaves=31, min_leaf_rows=20)
+
 DEFAULT_SETTINGS: dict[str, Settings] = {
     "ridge": RidgeSettings(),
     "random_forest": ForestSettings(),
     "gradient_boosting": BoostingSettings(rounds=100, max_depth=8),
-    "boosting_deep": BoostingSettings(rounds=200, max_depth=10, feature_share=0.8),
-    "boosting_light": BoostingSettings(rounds=200, max_depth=10, feature_share=0.8, max_leaves=31),
+    "boosting_deep": _DEEP,
+    "boosting_light": _LIGHT,
 }
 
 # More cautious settings, under which the model types are cross-validated against each other.
@@ -75,12 +79,8 @@ COMPARISON_SETTINGS: dict[str, Settings] = {
     "ridge": RidgeSettings(penalty=10.0),
     "random_forest": ForestSettings(min_split_rows=2, min_leaf_rows=4),
     "gradient_boosting": BoostingSettings(rounds=100, max_depth=6),
-    "boosting_deep": BoostingSettings(
-        rounds=500, max_depth=8, learning_rate=0.05, feature_share=0.8
-    ),
-    "boosting_light": BoostingSettings(
-        rounds=500, max_depth=10, learning_rate=0.05, feature_share=0.8, max_leaves=31
-    ),
+    "boosting_deep": replace(_DEEP, rounds=500, max_depth=8, learning_rate=0.05),
+    "boosting_light": replace(_LIGHT, rounds=500, learning_rate=0.05),
 }
 
 _BOOSTING_RANGES: Ranges = {

@@ -117,6 +117,8 @@ class ForestRegressor(TreeRegressor):
                 maxBins=settings.max_bins,
                 featureSubsetStrategy="all",
                 cacheNodeIds=most_nodes > _MIN_PART_NODES,
+                # More memory per pass saves passes, which only pays when there are many rows.
+                maxMemoryInMB=min(max(rows // 2000, 16), 256),
                 # Partitions add their number to the seed, so neighbouring seeds would overlap.
                 seed=seed + number * _MIN_FOREST_TASKS,
                 **_COLUMNS,

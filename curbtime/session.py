@@ -36,6 +36,11 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     return builder.config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def map_concurrently[Item, Result](
     spark: SparkSession,
     function: Callable[[Item], Result],

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from curbtime.session import is_local
 from curbtime.sources.outputs import OutputFolder
 from curbtime.sources.storage import is_complete
 
@@ -44,11 +45,15 @@ def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep their state in RocksDB, unless the session chose."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the queries started in the block, wherever the session has not chosen."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # State partitions are never coalesced, and 200 of them swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -63,7 +68,7 @@ def run(writer: DataStreamWriter, output: OutputFolder, interval: str | None = N
     ``"1 minute"``, it keeps running until it is stopped.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(output.spark):
+    with _state_defaults(output.spark):
         query = writer.trigger(**trigger).start(checkpointLocation=output.path("checkpoint"))
     try:
         query.awaitTermination()
