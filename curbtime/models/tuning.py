@@ -63,13 +63,15 @@ def draw_trials(
 ) -> list[Settings]:
     """A Latin hypercube: each range is cut into equal slices, and one value is drawn from each.
 
-    Sizes get a slice per trial. The other settings get one per shape, and the shapes take turns.
+    Sizes get a slice per trial, the other settings one per shape. The number of trees rises from
+    trial to trial while the shapes take turns, so every shape is tried from small to large.
     """
     chance = random.Random(seed)
     values = {}
     for name, (low, high) in ranges.items():
         count = trials if name in base.SIZES else shapes
-        places = [(at + chance.random()) / count for at in chance.sample(range(count), count)]
+        slices = range(count) if name == base.SIZES[0] else chance.sample(range(count), count)
+        places = [(at + chance.random()) / count for at in slices]
         if isinstance(low, int):
             values[name] = [low + int(place * (high - low + 1)) for place in places]
         else:

@@ -111,7 +111,7 @@ def spread(df: DataFrame) -> DataFrame:
     A table that is large enough to be parallel already is not shuffled.
     """
     spark = df.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, df.inputFiles()
+    cores, files = spark.sparkContext.defaultParallelism, [] if df.isStreaming else df.inputFiles()
     if not 0 < len(files) < cores:
         return df
     is_small = sum(file_size(spark, file) for file in files) < cores * MIN_SPLIT_BYTES

@@ -19,8 +19,8 @@ from curbtime.sources.tables import FORMATS, load, write_table
 def ingest_trip_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archived deliveries as files, and load those into one typed table."""
     folder = OutputFolder.at(spark, output, "ingest")
-    deliveries.restore_files(load(spark, data_dir, "trip_file_lines"), folder.path("files"))
-    return ingest.ingest(deliveries.read_restored_files(spark, folder.path("files")), folder)
+    deliveries.restore_files(load(spark, data_dir, "trip_file_lines"), folder)
+    return ingest.ingest(deliveries.read_restored_files(folder), folder)
 
 
 def trip_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,11 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_profile(load(spark, data_dir, "trips"))
 
 
+def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing cells of every trip column, from one scan without a shuffle of rows."""
+    return profiling.null_report(load(spark, data_dir, "trips"))
+
+
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip column with its type, counts, an example and its meaning."""
     return profiling.data_dictionary(load(spark, data_dir, "trips"), TRIP_COLUMN_DESCRIPTIONS)

@@ -70,6 +70,8 @@ SELECT * EXCLUDE (unique_count),
     row_number() OVER (ORDER BY null_count DESC, column_name)::INT AS null_rank, unique_count
 FROM ({_COUNTS})"""
 
+NULL_REPORT = f"SELECT * EXCLUDE (data_type, unique_count) FROM ({COLUMN_COUNTS})"
+
 OUTLIER_BOX_REPORT = f"""
 WITH raw AS {RAW}, cells AS {cells("raw", MEASURE_NAMES)},
 boxes AS (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.operators import cleaning, places, sampling
 from curbtime.operators.features import with_label
+from curbtime.operators.profiling import moments_by
 from curbtime.plans import sample
 from curbtime.schema import DURATION, LABEL
 from curbtime.sources.outputs import OutputFolder
@@ -39,3 +40,9 @@ def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip with its label and its place in a 70/15/15 split."""
     labelled = with_label(cleaning.clean(load(spark, data_dir, "trips"), [DURATION]))
     return sampling.with_split(labelled, sampling.THREE_WAY_SHARES).select("id", "split", LABEL)
+
+
+def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label's distribution on both sides of the 80/20 split, which should be alike."""
+    labelled = with_label(cleaning.clean(load(spark, data_dir, "trips"), [DURATION]))
+    return moments_by(sampling.with_split(labelled), "split", LABEL)

@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from curbtime.models.catalog import Catalog
 from curbtime.operators.frames import local_table
 from curbtime.sources.outputs import OutputFolder
-from curbtime.sources.tables import load
-from curbtime.streaming import jobs, runner
-
-
-def _replayed(data_dir: str, table: str, folder: OutputFolder) -> DataFrame:
-    return runner.replay(load(folder.spark, data_dir, table), folder.path(f"replay/{table}"))
+from curbtime.streaming import jobs
+from curbtime.streaming.runner import replay
 
 
 def stream_clean_features(
@@ -21,7 +17,7 @@ def stream_clean_features(
 ) -> DataFrame:
     """The features and label of every clean trip, appended as the trips arrive."""
     folder = OutputFolder.at(spark, output, "examples")
-    return jobs.append_examples(_replayed(data_dir, "trips", folder), folder)
+    return jobs.append_examples(replay(data_dir, "trips", folder), folder)
 
 
 def stream_answer_requests(
@@ -29,7 +25,7 @@ def stream_answer_requests(
 ) -> DataFrame:
     """One answer per request, appended as the requests arrive."""
     folder = OutputFolder.at(spark, output, "answers")
-    requests = _replayed(data_dir, "trip_requests", folder)
+    requests = replay(data_dir, "trip_requests", folder)
     answers = jobs.append_answers(requests, Catalog.load(spark, data_dir), folder)
     return answers.select("request_id", "model_name", "seconds", "is_unusual")
 
@@ -39,7 +35,7 @@ def stream_hourly_demand(
 ) -> DataFrame:
     """Trips, passengers and mean minutes per clock hour and vendor, late trips included."""
     folder = OutputFolder.at(spark, output, "demand")
-    return jobs.track_hourly_demand(_replayed(data_dir, "trips", folder), folder)
+    return jobs.track_hourly_demand(replay(data_dir, "trips", folder), folder)
 
 
 def stream_prediction_error(
@@ -47,8 +43,8 @@ def stream_prediction_error(
 ) -> DataFrame:
     """Daily bias and error per model, from predictions matched with trips as both arrive."""
     folder = OutputFolder.at(spark, output, "errors")
-    predictions = _replayed(data_dir, "prediction_log", folder)
-    return jobs.track_prediction_error(predictions, _replayed(data_dir, "trips", folder), folder)
+    predictions = replay(data_dir, "prediction_log", folder)
+    return jobs.track_prediction_error(predictions, replay(data_dir, "trips", folder), folder)
 
 
 def stream_ridge_refresh(
@@ -56,6 +52,6 @@ def stream_ridge_refresh(
 ) -> DataFrame:
     """The coefficients of the linear baseline after it was refreshed with every batch of trips."""
     folder = OutputFolder.at(spark, output, "ridge")
-    model, trips_seen = jobs.refresh_ridge(_replayed(data_dir, "trips", folder), folder)
+    model, trips_seen = jobs.refresh_ridge(replay(data_dir, "trips", folder), folder)
     rows = [(*term, trips_seen) for term in model.regressor.terms(model.features)]
     return local_table(spark, rows, "feature string, coefficient double, trips_seen bigint")

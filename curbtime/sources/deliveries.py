@@ -16,6 +16,7 @@ from curbtime.functions.logic import all_of, any_of, first_match, holds, is_fini
 from curbtime.operators.frames import local_table, named
 from curbtime.operators.joins import lookup_join
 from curbtime.schema import COORDINATES, PICKUP_TIME, TRIP_FILE_LINES, TRIPS
+from curbtime.sources.outputs import OutputFolder
 from curbtime.sources.storage import checkpointed, materialized
 
 REQUIRED_HEADER = ("id", PICKUP_TIME, *COORDINATES)
@@ -128,11 +129,13 @@ def audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(
+    lines: DataFrame, output: OutputFolder, lines_per_part: int = LINES_PER_PART
+) -> None:
     """Write archived lines back out as the files they came from, replacing an earlier copy.
 
-    A file becomes ``file_name=<name>/part=<n>/``, where the parts in order make up its text. That
-    way one huge file is written by many tasks. Null lines become empty ones, as does a missing
+    A file becomes ``files/file_name=<name>/part=<n>/``, where the parts in order make up its text.
+    That way one huge file is written by many tasks. Null lines become empty ones, as does a missing
     first line, so that no data line takes the header's place.
     """
     numbered = lines.where(F.col("line_no") >= 1).select("file_name", "line_no", "line_text")
@@ -147,12 +150,13 @@ def restore_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_P
         .write.partitionBy("file_name", "part")
         .options(lineSep="\n", partitionOverwriteMode="static")
         .mode("overwrite")
-        .text(path)
+        .text(output.path("files"))
     )
 
 
-def read_restored_files(spark: SparkSession, path: str) -> DataFrame:
+def read_restored_files(output: OutputFolder) -> DataFrame:
     """The numbered lines of the files that ``restore_files`` wrote."""
+    spark, path = output.spark, output.path("files")
     if not spark.read.text(path).inputFiles():
         return local_table(spark, [], TRIP_FILE_LINES)
     reader = spark.read.schema("value string, file_name string, part bigint")

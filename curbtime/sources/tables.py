@@ -19,7 +19,17 @@ _CSV_WRITE = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_CSV_READ = {**_CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
+_CSV_READ = {
+    **_CSV_DIALECT,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # As Python spells it; "NaN" is understood in any case.
+    "nanValue": "nan",
+    # The default is the NUL character, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
+# Left to guess the line ending, the parser would rewrite the line breaks inside quotes.
+_CSV_MULTILINE = {"multiLine": True, "lineSep": "\n"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -58,11 +68,11 @@ def read_csv(
         columns: The columns to keep. The others are not parsed.
         types: Types that replace those of the schema.
         limit: The most rows to return.
-        multiline: Allow line breaks inside quotes. Spark then cannot split a file among tasks,
-            so use it for folders of part files, not for one huge file.
+        multiline: Allow line breaks inside quotes. Records must then end in a bare line feed and
+            a file cannot be split among tasks, which suits the folders that ``write_table`` makes.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    options = {**_CSV_READ, "multiLine": multiline}
+    options = _CSV_READ | _CSV_MULTILINE if multiline else _CSV_READ
     types = dict(types or {})
     if schema is None:
         inferred = spark.read.options(**options).csv(paths, inferSchema=True)

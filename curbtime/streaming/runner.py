@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from curbtime.session import is_local
 from curbtime.sources.outputs import OutputFolder
 from curbtime.sources.storage import is_complete
+from curbtime.sources.tables import load, read_table, table_path
+
+FILES_PER_BATCH = 1000
 
 # A row may repeat or arrive any time later, so keys are remembered for good. That takes state on
 # disk, with only its changes uploaded after each batch.
@@ -23,7 +26,7 @@ _STATE_ON_DISK = {
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -31,17 +34,21 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, for backfills and rehearsals.
+def replay(data_dir: str, name: str, output: OutputFolder, batches: int = 3) -> DataFrame:
+    """An input table as a stream of several batches, for backfills and rehearsals.
 
-    The rows are copied to files under ``path`` once; a restart reads the same files again.
+    A table of enough files is streamed where it lies. One with fewer than ``batches`` is first
+    cut into that many under ``replay`` in the output folder, where a restart finds them again.
     """
-    spark = table.sparkSession
-    if not is_complete(spark, path):
-        rows_per_file = math.ceil(table.count() / batches)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return read_stream(spark, path, table.schema, max(1, math.ceil(files / batches)))
+    spark, path = output.spark, table_path(data_dir, name)
+    table = load(spark, data_dir, name)
+    if len(table.inputFiles()) < max(batches, 2):
+        path = output.path(f"replay/{name}")
+        if not is_complete(spark, path):
+            rows_per_file = math.ceil(table.count() / batches)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+    files = len(read_table(spark, path, table.schema).inputFiles())
+    return read_stream(spark, path, table.schema, min(math.ceil(files / batches), FILES_PER_BATCH))
 
 
 @contextmanager

@@ -41,7 +41,7 @@ def test_prepared_dataset_and_its_rerun(spark, awkward_dir, trips, output):
     }
     assert min(column(read_table(spark, output.path("cleaning_funnel.csv")), "rows_left")) == total
     by_split = read_table(spark, output.path("label_by_split.csv"))
-    assert dict(by_split.select("dataset", "value_count").collect()) == sizes
+    assert dict(by_split.select("split", "value_count").collect()) == sizes
 
 
 def test_preprocessing_accounts_for_every_row(spark, data_dir, output):

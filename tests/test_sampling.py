@@ -9,6 +9,7 @@ from curbtime.operators import cleaning, sampling
 from curbtime.operators.frames import local_table
 from curbtime.queries import sampling as queries
 from curbtime.queries.common_sql import IN_CITY, ONCE
+from curbtime.schema import LABEL
 from curbtime.sources.tables import load
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import column, numbers
@@ -52,6 +53,14 @@ def test_fold_and_split_queries_cover_each_clean_trip_once(spark, awkward_dir):
     assert_same_rows(queries.three_way_split(spark, awkward_dir).select("id"), ids)
 
 
+def test_split_balance_describes_the_split_that_models_use(spark, data_dir, holdout):
+    labels = holdout.examples.toPandas().groupby("split")[LABEL]
+    expected = labels.agg(["count", "mean", "std", "skew"])
+    train, val = queries.split_balance(spark, data_dir).orderBy("split").collect()
+    assert train[1:] == pytest.approx(tuple(expected.loc["train"]))
+    assert val[1:] == pytest.approx(tuple(expected.loc["val"]))
+
+
 @pytest.mark.parametrize(
     ("values", "edges", "bins"),
     [

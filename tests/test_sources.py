@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -39,6 +40,12 @@ def test_inferred_csv_keeps_wall_clock_times(spark, tmp_path):
     assert read_table(spark, path).first().asDict() == trip("a", pickup_datetime=skipped)
 
 
+def test_nan_in_a_csv_file_is_missing(spark, tmp_path):
+    lines = (trip_line("a", pickup_latitude=spelling) for spelling in ("", "nan", "NaN"))
+    path = _write(tmp_path / "a.csv", HEADER, *lines)
+    assert column(read_csv(spark, path, TRIPS), "pickup_latitude") == [None] * 3
+
+
 def test_wrong_headers_and_values_fail(spark, tmp_path):
     good = _write(tmp_path / "good.csv", HEADER, *[trip_line("a")] * 5)
     with pytest.raises(ValueError, match="header"):
@@ -51,6 +58,14 @@ def test_wrong_headers_and_values_fail(spark, tmp_path):
         read_csv(spark, garbled, TRIPS).collect()
 
 
+def test_any_text_survives_csv(spark, output):
+    # Made up for the test: all short strings of characters that CSV treats specially.
+    characters = 'a ,"\\#\t\r\n\0\ufeff\u2028'
+    texts = ["".join(parts) for size in (1, 2, 3) for parts in product(characters, repeat=size)]
+    table = local_table(spark, [(text, text) for text in texts], "first string, last string")
+    assert_same_rows(output.table("texts.csv", table), table)
+
+
 def test_a_table_is_only_replaced_on_request(spark, tmp_path):
     path = str(tmp_path / "numbers")
     write_table(spark.range(3), path)
@@ -105,11 +120,11 @@ def _delivery(name: str, day: int, *lines: str) -> list[tuple]:
     return [(name, no, datetime(2016, 4, day), text) for no, text in enumerate(lines, start=1)]
 
 
-def test_a_large_file_is_restored_in_parts(spark, tmp_path):
+def test_a_large_file_is_restored_in_parts(spark, output):
     lines = local_table(spark, _delivery("big.csv", 1, *map(str, range(120))), TRIP_FILE_LINES)
-    deliveries.restore_files(lines, str(tmp_path / "files"), lines_per_part=10)
-    assert len(os.listdir(tmp_path / "files" / "file_name=big.csv")) == 12
-    restored = deliveries.read_restored_files(spark, str(tmp_path / "files"))
+    deliveries.restore_files(lines, output, lines_per_part=10)
+    assert len(os.listdir(output.path("files/file_name=big.csv"))) == 12
+    restored = deliveries.read_restored_files(output)
     assert_same_rows(restored.drop("delivered_at"), lines.drop("delivered_at"))
 
 

@@ -42,13 +42,16 @@ def _forget_last_commit(output) -> None:
         os.remove(os.path.join(commits, name))
 
 
-def test_a_table_is_replayed_in_several_batches_and_only_once(trips, output):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_replayed_in_several_batches_and_only_once(trips, tmp_path, output, files):
+    trips.repartition(files).write.parquet(str(tmp_path / "trips.parquet"))
     sizes = []
     for _ in range(2):
-        stream = runner.replay(trips, output.path("replay"), batches=3)
+        stream = runner.replay(str(tmp_path), "trips", output, batches=3)
         writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
         runner.run(writer, output)
     assert (len(sizes), sum(sizes)) == (3, trips.count())
+    assert os.path.exists(output.path("replay")) == (files == 1)
 
 
 def test_examples_are_appended_once(spark, inbox, output):
