@@ -71,7 +71,7 @@ class CurrentTrips:
         first_batch = batch_no = self._table.next_batch_no
         while True:
             if not storage.is_complete(spark, self._ledger_path(batch_no)):
-                new = offered.join(self._ledger(range(batch_no)), _LEDGER.names, "left_anti")
+                new = offered.subtract(self._ledger(range(batch_no)))
                 chosen = new.orderBy("delivered_at", "file_name").take(files_per_batch)
                 if not chosen:
                     return batch_no - first_batch

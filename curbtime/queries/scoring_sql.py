@@ -31,22 +31,27 @@ def _outputs(rows: str, key: str, formulas=TRAINING_FORMULAS, models: str = _USA
     """``(key, model_name, output)`` for every row and model, by walking down each tree."""
     values = ", ".join(f"coalesce(({formula})::DOUBLE, 0)" for formula in formulas.values())
     return f"""(
-    WITH RECURSIVE inputs AS MATERIALIZED (
-        SELECT {key}, unnest({list(formulas)}) AS feature, unnest([{values}]) AS x FROM {rows}
-    ), tree_nodes AS MATERIALIZED (
-        SELECT tree_id, model_name, generate_subscripts(nodes, 1) - 1 AS node_no,
-            unnest(nodes, recursive := true)
-        FROM model_trees SEMI JOIN {models} USING (model_name)
-    ), walk AS (
-        SELECT {key}, tree_id, node_no
-        FROM (SELECT DISTINCT {key} FROM inputs), tree_nodes WHERE node_no = 0
+    WITH RECURSIVE levels AS (
+        SELECT tree_id, 0 AS node_no, 0 AS depth FROM model_trees
         UNION ALL
-        SELECT {key}, tree_id, if(x <= threshold, left_child, right_child)
-        FROM walk JOIN tree_nodes USING (tree_id, node_no) JOIN inputs USING ({key}, feature)
-    )
-    SELECT {key}, model_name, base_value + tree_weight * sum(leaf_value) AS output
-    FROM walk JOIN tree_nodes USING (tree_id, node_no) JOIN saved_models USING (model_name)
-    GROUP BY {key}, model_name, base_value, tree_weight)"""
+        SELECT tree_id, unnest([nodes[node_no + 1].left_child, nodes[node_no + 1].right_child]),
+            depth + 1
+        FROM levels JOIN model_trees USING (tree_id) WHERE nodes[node_no + 1].feature IS NOT NULL
+    ), trees AS MATERIALIZED (
+        SELECT model_name, base_value, tree_weight, range(depth) AS steps,
+            [list_position({list(formulas)}, node.feature) FOR node IN nodes] AS features,
+            [node.threshold FOR node IN nodes] AS thresholds,
+            [node.left_child + 1 FOR node IN nodes] AS lefts,
+            [node.right_child + 1 FOR node IN nodes] AS rights,
+            [node.leaf_value FOR node IN nodes] AS leaves
+        FROM model_trees JOIN saved_models USING (model_name)
+        JOIN (SELECT tree_id, max(depth) AS depth FROM levels GROUP BY tree_id) USING (tree_id)
+        SEMI JOIN {models} USING (model_name)
+    ), inputs AS MATERIALIZED (SELECT {key}, [{values}] AS x FROM {rows})
+    SELECT {key}, model_name, base_value + tree_weight * sum(leaves[list_reduce(steps,
+        lambda n, step: coalesce(if(x[features[n]] <= thresholds[n], lefts[n], rights[n]), n),
+        1::BIGINT)]) AS output
+    FROM inputs, trees GROUP BY {key}, model_name, base_value, tree_weight)"""
 
 
 def _clamped(seconds: str) -> str:

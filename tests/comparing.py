@@ -14,7 +14,7 @@ from curbtime.sources.tables import table_path
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL, with the folder's tables as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for name in TABLES:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
