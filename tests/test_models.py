@@ -1,6 +1,7 @@
 """Training, storing, cross-validating and tuning models."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curbtime.city import SERVING
-from curbtime.models import evaluation, tuning
+from curbtime.models import evaluation, trees, tuning
 from curbtime.models.duration_model import DurationModel
 from curbtime.models.examples import TrainingSet
 from curbtime.models.linear import Moments
@@ -179,6 +180,20 @@ def test_a_pruned_forest_scores_like_one_grown_shallower(holdout):
     assert errors[0] < one_tree < 0.5
 
 
+def test_a_forest_in_parts_and_blocks_acts_as_one(holdout, output, monkeypatch):
+    monkeypatch.setattr(trees, "_MIN_PART_NODES", 300)
+    whole = SMALL_MODELS["random_forest"]
+    DurationModel("random_forest", whole).fit(holdout.train).save(output)
+    model = DurationModel.load(output)
+    assert [part.getNumTrees for part in model.regressor.parts] == [3, 3, 2]
+
+    sizes = [whole, replace(whole, trees=5, max_depth=3), replace(whole, trees=1)]
+    at_once = model.regressor.rmse_of_smaller(holdout.val, sizes)
+    assert at_once[0] == pytest.approx(evaluation.evaluate(model, holdout.val).rmse)
+    monkeypatch.setattr(trees, "stored_ensembles", partial(trees.stored_ensembles, max_nodes=300))
+    assert model.regressor.rmse_of_smaller(holdout.val, sizes) == pytest.approx(at_once)
+
+
 def test_forest_search_hands_back_its_best_trial(spark, data_dir, output):
     ranges = {"trees": (3, 6), "max_depth": (1, 4)}
     table = training.tune_random_forest(spark, data_dir, output.root, 4, ranges=ranges, shapes=1)

@@ -86,11 +86,22 @@ def test_a_side_file_that_was_cut_short_counts_as_absent(spark, tmp_path):
     assert storage.read_json(spark, _write(tmp_path / "cut.json", '{"a": ')) is None
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    unconfigured = SimpleNamespace(sparkContext=context, conf={})
+def _fresh_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    """A stand-in for a session that has not checkpointed anything yet."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    cluster = _fresh_session("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert storage.new_folder(cluster, "test").startswith("hdfs:///scratch/")
+    assert cluster.sparkContext.getCheckpointDir() == "hdfs:///scratch"
+    assert os.path.isdir(storage.shared_folder(_fresh_session("local[2]", {})))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(unconfigured)
+        storage.shared_folder(_fresh_session("yarn", {}))
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):

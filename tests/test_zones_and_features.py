@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from curbtime.operators import cleaning, features
+from curbtime.operators.frames import local_table
 from curbtime.operators.zones import Center, Zones, fit_zones
 from curbtime.plans.prepare import FeatureTable
 from curbtime.queries import zones as queries
@@ -42,6 +43,18 @@ def test_fitted_zones_are_settled_and_stored(spark, awkward_dir, output):
         assert inertia.sum() < 0.1 * len(points) * points.var(axis=0).sum()
 
 
+def test_many_points_are_clustered_by_map_cell_with_their_full_weight(spark):
+    random = np.random.default_rng(7)
+    downtown, taxi_rank = random.normal([40.7, -74.0], 0.01, (6000, 2)), [[40.71, -74.01]] * 6000
+    groups = [random.normal([40.6, -73.8], 0.01, (6000, 2)), np.vstack([downtown, taxi_rank])]
+    schema = ", ".join(f"{end}_latitude double, {end}_longitude double" for end in TRIP_ENDS)
+    table = local_table(spark, np.tile(np.vstack(groups), 2).tolist(), schema)
+    zones = fit_zones(table, zones=2)
+    centers = [center[1:] for center in zones.centers["pickup"]]
+    np.testing.assert_allclose(centers, [points.mean(axis=0) for points in groups], atol=1e-9)
+    assert fit_zones(table.repartition(5), zones=2) == zones
+
+
 @pytest.mark.parametrize(("distinct", "expected"), [(0, 0), (3, 3), (22, 20)])
 def test_there_are_as_many_zones_as_the_points_allow(spark, distinct, expected):
     rows = [trip(f"{n}-{k}", pickup_latitude=40.6 + 1.4**-n) for n in range(distinct) for k in "ab"]
