@@ -17,13 +17,7 @@ from curbtime.models import evaluation, tuning
 from curbtime.models.catalog import Catalog
 from curbtime.models.duration_model import DurationModel
 from curbtime.models.examples import labelled_examples
-from curbtime.models.settings import (
-    COMPARISON_SETTINGS,
-    DEFAULT_MODEL,
-    DEFAULT_SETTINGS,
-    SEARCH_RANGES,
-    shortened,
-)
+from curbtime.models.settings import COMPARISON_SETTINGS, DEFAULT_MODEL, DEFAULT_SETTINGS, shortened
 from curbtime.plans import answer, explain, explore, ingest, predict, prepare, sample, train
 from curbtime.session import cluster_session, local_session
 from curbtime.sources.datasets import Dataset
@@ -207,7 +201,7 @@ def _options() -> dict[str, dict]:
         "--shorten": {"type": int, "default": 1, "help": "fit this many times fewer trees"},
         "--settings": {"type": json.loads, "default": {}, "help": "JSON, as 'tune' writes it"},
         "--trials": {"type": int, "default": tuning.DEFAULT_TRIALS},
-        "--shapes": {"type": int, "help": f"most fits per fold; for {', '.join(SEARCH_RANGES)}"},
+        "--shapes": {"type": int, "help": "let the trials share this many fits per fold"},
         "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     }
 
