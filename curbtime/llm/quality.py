@@ -7,6 +7,7 @@ A document is described by pooling its word vectors, and a small network judges
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -31,7 +32,8 @@ CONTEXT_WORDS = 2
 # An index vector is +1 and -1 in this many random dimensions each.
 _INDEX_PAIRS = 2
 _STRIPES = 256
-_POOLED_SIZE = 2 * DIMENSIONS + 2
+_WORDS_AT_ONCE = 4096
+_POOLED_SIZE = 2 * DIMENSIONS + 3
 _CALIBRATION_EVERY = 5
 
 
@@ -106,17 +108,26 @@ class WordVectors:
         return cls(vectors)
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the mean and the spread of its word vectors, the mean's length, and its own."""
+        """Per text, the mean and the spread of its word vectors, and three single numbers.
+
+        Those are the length of the mean, the mean cosine of neighbouring words, and the log of the
+        number of words. The first two rise when a text repeats itself, whichever words it uses.
+        """
         slots, bounds = word_slots(texts)
+        sums = np.zeros((3, len(texts), DIMENSIONS), np.float32)
+        for text, (start, end) in enumerate(pairwise(bounds.tolist())):
+            for first in range(start, end, _WORDS_AT_ONCE):
+                # One word more than is summed, for the cosine across the cut.
+                vectors = self.vectors.take(slots[first : min(first + _WORDS_AT_ONCE + 1, end)], 0)
+                own = vectors[:_WORDS_AT_ONCE]
+                sums[0, text] += np.einsum("ij->j", own)
+                sums[1, text] += np.einsum("ij,ij->j", own, own)
+                sums[2, text] += np.einsum("ij,ij->j", vectors[1:], vectors[:-1])
         lengths = np.diff(bounds)
-        means, squares = np.zeros((2, len(texts), DIMENSIONS), np.float32)
-        for text in np.flatnonzero(lengths):
-            used, counts = np.unique(slots[bounds[text] : bounds[text + 1]], return_counts=True)
-            shares, vectors = (counts / lengths[text]).astype(np.float32), self.vectors[used]
-            means[text], squares[text] = shares @ vectors, shares @ np.square(vectors)
+        means, squares, products = sums / np.maximum(lengths, 1)[:, None]
         spreads = np.sqrt(np.maximum(squares - np.square(means), 0))
-        pooled = [means, spreads, np.linalg.norm(means, axis=1), np.log1p(lengths)]
-        return np.column_stack(pooled).astype(np.float32)
+        singles = [np.linalg.norm(means, axis=1), products.sum(axis=1), np.log1p(lengths)]
+        return np.column_stack([means, spreads, *singles]).astype(np.float32)
 
 
 @dataclass(frozen=True)
