@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,7 @@ from curbtime.operators.ranking import latest_per_key
 from curbtime.schema import TRIP_FILE_LINES, TRIPS
 from curbtime.sources import deliveries, storage
 from curbtime.sources.outputs import OutputFolder
+from curbtime.sources.tables import read_table
 from curbtime.sources.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 # Of several versions of a trip, the one that sorts last by these columns is the current one.
 VERSION_ORDER = ("delivered_at", "file_name", "line_no")
 FILES_PER_BATCH = 1000
+BYTES_PER_BATCH = 256 * 2**30
 _LEDGER = StructType([TRIP_FILE_LINES["file_name"], TRIP_FILE_LINES["delivered_at"]])
 
 
@@ -65,31 +67,54 @@ class CurrentTrips:
         self,
         source: deliveries.Archive | deliveries.LandingFolder,
         files_per_batch: int = FILES_PER_BATCH,
+        bytes_per_batch: int = BYTES_PER_BATCH,
     ) -> int:
-        """Load the files that are new, oldest first, and return the number of batches it took."""
-        spark, offered = self._folder.spark, storage.checkpointed(source.files())
-        first_batch = batch_no = self._table.next_batch_no
-        while True:
-            if not storage.is_complete(spark, self._ledger_path(batch_no)):
-                new = offered.subtract(self._ledger(range(batch_no)))
-                chosen = new.orderBy("delivered_at", "file_name").take(files_per_batch)
-                if not chosen:
-                    return batch_no - first_batch
-                listing = local_table(spark, chosen, _LEDGER).coalesce(1)
-                self._folder.table(f"ledger/{batch_no}", listing)
-            lines = source.lines(self._listed_names(batch_no, offered))
+        """Load the files that are new, oldest first, and return the number of batches it took.
+
+        The source is listed once and read once, however many batches there are: the new lines are
+        set aside in a folder per batch. A batch ends at either limit.
+        """
+        spark, first = self._folder.spark, self._table.next_batch_no
+        offered = storage.checkpointed(source.files())
+        plan = storage.checkpointed(self._plan(offered, first, files_per_batch, bytes_per_batch))
+        (last,) = plan.agg(F.max("batch_no")).first()
+        if last is None:
+            return 0
+        staging = storage.new_folder(spark, "deliveries")
+        plan.write.partitionBy("batch_no").parquet(f"{staging}/files")
+        source.lines_of(plan).write.partitionBy("batch_no").parquet(f"{staging}/lines")
+
+        def staged(table: str, batch_no: int, schema: StructType) -> DataFrame:
+            path = f"{staging}/{table}/batch_no={batch_no}"
+            is_there = storage.exists(spark, path)
+            return read_table(spark, path, schema) if is_there else local_table(spark, [], schema)
+
+        for batch_no in range(first, last + 1):
+            self._folder.table(f"ledger/{batch_no}", staged("files", batch_no, _LEDGER))
+            lines = staged("lines", batch_no, TRIP_FILE_LINES)
             accepted = _accepted_lines(lines, self._folder, f"quarantine/{batch_no}")
             self._table.upsert(accepted, batch_no)
             log.info("loaded batch %d into %s", batch_no, self._folder.root)
-            batch_no += 1
-
-    def _listed_names(self, batch_no: int, offered: DataFrame) -> list[str]:
-        """The files that the ledger lists for a batch, all of which must still be on offer."""
-        names = [row.file_name for row in self._ledger([batch_no]).collect()]
-        present = {row.file_name for row in offered.where(F.col("file_name").isin(names)).collect()}
-        if gone := sorted(set(names) - present):
-            raise ValueError(f"batch {batch_no} is unfinished and needs {', '.join(gone)}")
-        return names
+        return last + 1 - first
+
+    def _plan(self, offered: DataFrame, first: int, max_files: int, max_bytes: int) -> DataFrame:
+        """The ledger rows still to be loaded, each with its ``batch_no``."""
+        is_open = storage.is_complete(self._folder.spark, self._ledger_path(first))
+        unfinished = self._ledger([first] if is_open else [])
+        if gone := unfinished.join(offered, "file_name", "left_anti").collect():
+            names = ", ".join(sorted(row.file_name for row in gone))
+            raise ValueError(f"batch {first} is unfinished and needs {names}")
+
+        # A batch has a place per file, and a large file takes several.
+        by_size = F.ceil(F.col("bytes") / max_bytes * max_files)
+        places = F.least(F.greatest(by_size, F.lit(1)), F.lit(max_files))
+        before = F.sum(places).over(Window.orderBy("delivered_at", "file_name")) - places
+        listed = self._ledger(range(first + is_open))
+        is_listed = [offered[name].eqNullSafe(listed[name]) for name in _LEDGER.names]
+        new = offered.join(listed, is_listed, "left_anti").select(
+            *_LEDGER.names, (first + is_open + F.floor(before / max_files)).alias("batch_no")
+        )
+        return new.union(unfinished.withColumn("batch_no", F.lit(first)))
 
     def _ledger_path(self, batch_no: int) -> str:
         return self._folder.path(f"ledger/{batch_no}")

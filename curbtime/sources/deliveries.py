@@ -170,12 +170,15 @@ class Archive:
     table: DataFrame
 
     def files(self) -> DataFrame:
-        """Every ``file_name`` with the time it was ``delivered_at``."""
-        return self.table.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
+        """Every ``file_name`` with the time it was ``delivered_at`` and its ``bytes``."""
+        return self.table.groupBy("file_name").agg(
+            F.max("delivered_at").alias("delivered_at"),
+            F.zeroifnull(F.sum(F.octet_length("line_text"))).alias("bytes"),
+        )
 
-    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The numbered lines of the named files, or of all."""
-        return self.table.where(_is_named(F.col("file_name"), names))
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The numbered lines of a stored list of ``files``, with the list's other columns."""
+        return lookup_join(self.table, files.drop("delivered_at"), ["file_name"], "inner")
 
 
 @dataclass(frozen=True)
@@ -186,18 +189,29 @@ class LandingFolder:
     path: str
 
     def files(self) -> DataFrame:
-        """Every ``file_name`` with the time it was ``delivered_at``. No file is opened."""
-        listing = self.spark.read.format("binaryFile").load(self.path)
-        return listing.select(_own_name().alias("file_name"), _modified().alias("delivered_at"))
+        """Every ``file_name`` with its time ``delivered_at`` and its ``bytes``. None is opened."""
+        return self.spark.read.load(self.path, "binaryFile").select(
+            _own_name().alias("file_name"),
+            _modified().alias("delivered_at"),
+            F.col("length").alias("bytes"),
+        )
 
     def lines(self, names: Sequence[str] | None = None) -> DataFrame:
         """The numbered lines of the named files, or of all. Other files are not opened."""
-        text = self.spark.read.text(self.path, lineSep="\n").where(_is_named(_own_name(), names))
-        return _numbered(text, _own_name(), F.lit(0))
+        return self._lines_where(F.lit(True) if names is None else _own_name().isin(list(names)))
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The numbered lines of a stored list of ``files``, with the list's other columns.
 
+        Files older than all of those are not opened.
+        """
+        (oldest,) = files.agg(F.min("delivered_at").cast("string")).first()
+        recent = self._lines_where(_modified() >= F.lit(oldest).cast("timestamp_ntz"))
+        return Archive(recent).lines_of(files)
 
-def _is_named(file_name: Column, names: Sequence[str] | None) -> Column:
-    return F.lit(True) if names is None else file_name.isin(list(names))
+    def _lines_where(self, is_wanted: Column) -> DataFrame:
+        text = self.spark.read.text(self.path, lineSep="\n").where(is_wanted)
+        return _numbered(text, _own_name(), F.lit(0))
 
 
 def _own_name() -> Column:

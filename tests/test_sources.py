@@ -115,7 +115,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 4000
     assert all(line.line_text == f"{line.file_name}:{line.line_no}" for line in lines)
-    assert {(line.file_name, line.delivered_at) for line in lines} == set(landing.files().collect())
+    listed = landing.files().drop("bytes").collect()
+    assert {(line.file_name, line.delivered_at) for line in lines} == set(listed)
 
 
 def test_only_the_named_files_of_a_landing_folder_are_opened(spark, tmp_path):
@@ -125,6 +126,9 @@ def test_only_the_named_files_of_a_landing_folder_are_opened(spark, tmp_path):
     landing = deliveries.LandingFolder(spark, str(tmp_path / "landing"))
     assert landing.files().count() == 2
     assert column(landing.lines(["new one.csv"]), "line_text") == [HEADER]
+    os.utime(tmp_path / "landing" / "old.csv.gz", (0, 0))
+    new = landing.files().where("file_name = 'new one.csv'")
+    assert column(landing.lines_of(new), "line_text") == [HEADER]
 
 
 def _delivery(name: str, day: int, *lines: str) -> list[tuple]:
@@ -217,3 +221,20 @@ def test_current_trips_resume_and_let_the_latest_delivery_win(spark, output, mon
     assert dict(current.read().select("id", "trip_duration").collect()) == {"a": None, "b": 600}
     assert current.load(lines(resent)) == 1
     assert sorted(current.read().select("id", "trip_duration").collect()) == [("a", None), ("b", 2)]
+
+
+def test_the_archive_is_read_as_often_for_many_batches_as_for_one(spark, output):
+    files = [_delivery(f"{day}.csv", day, HEADER, trip_line(str(day))) for day in range(1, 6)]
+    table = local_table(spark, [row for file in files for row in file], TRIP_FILE_LINES)
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    archive = deliveries.Archive(table.mapInArrow(counted, TRIP_FILE_LINES))
+    for bytes_per_batch, batches in ((10**6, 1), (100, 5)):
+        current, lines_read.value = CurrentTrips(output.child(str(batches))), 0
+        assert current.load(archive, bytes_per_batch=bytes_per_batch) == batches
+        assert (lines_read.value, current.read().count()) == (2 * table.count(), 5)
