@@ -27,15 +27,15 @@ def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFram
     return checkpointed(values.where(is_finite(F.col("value"))).groupBy(*by, "value").count())
 
 
-def histogram(counts: DataFrame, by: Sequence[str], bins: int = 50) -> DataFrame:
+def histogram(counts: DataFrame, by: Sequence[str] = (), bins: int = 50) -> DataFrame:
     """Cut each group of a ``value_counts`` table into equal bins from its minimum to its maximum.
 
     Returns ``bin_no``, ``lower_edge``, ``upper_edge`` and ``count``, empty bins included. A value
     on an edge goes to the higher bin and the maximum to the last. A group of equal values spans
-    half a unit to each side.
+    half a unit to each side. Without ``by``, the whole table is one group.
     """
     if not by:
-        raise ValueError("name at least one column that tells the histograms apart")
+        return histogram(counts.withColumn("_all", F.lit(0)), ["_all"], bins).drop("_all")
     value, low, width, bin_no = map(F.col, ("value", "_low", "_width", "bin_no"))
     counts = counts.where(value.isNotNull())
     padding = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)

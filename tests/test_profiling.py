@@ -111,3 +111,15 @@ def test_scorecard_notices_types_and_emptiness(spark, trips):
     assert profiling.quality_scorecard(as_text).first().consistency == pytest.approx(200 / 3)
     empty = profiling.quality_scorecard(trip_table(spark)).first()
     assert (empty.completeness, empty.validity, empty.overall) == (None, None, None)
+
+
+def test_a_histogram_of_one_column_needs_no_group(spark):
+    counts = distributions.value_counts(numbers(spark, [0.0, 1.0, 1.0, 3.0, None]), "x")
+    bins = sorted(distributions.histogram(counts, bins=3).collect())
+    assert bins == [(0, 0, 1, 1), (1, 1, 2, 2), (2, 2, 3, 1)]
+
+
+def test_both_zeros_are_one_distinct_value(spark):
+    table = numbers(spark, [0.0, -0.0, float("nan"), 2.0])
+    (row,) = profiling.data_dictionary(table, {}, key="x").collect()
+    assert (row.unique_count, row.non_null_count, row.null_count) == (2, 3, 1)
