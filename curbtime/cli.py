@@ -6,18 +6,25 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbtime import queries, schema
+from curbtime.city import PROFILES, TRAINING
 from curbtime.functions.draws import DEFAULT_SEED
 from curbtime.models import evaluation, tuning
 from curbtime.models.catalog import Catalog
 from curbtime.models.duration_model import DurationModel
 from curbtime.models.examples import labelled_examples
-from curbtime.models.settings import COMPARISON_SETTINGS, DEFAULT_MODEL, DEFAULT_SETTINGS, shortened
+from curbtime.models.settings import (
+    COMPARISON_SETTINGS,
+    DEFAULT_MODEL,
+    DEFAULT_SETTINGS,
+    Settings,
+    shortened,
+)
 from curbtime.plans import answer, explain, explore, ingest, predict, prepare, sample, train
 from curbtime.session import cluster_session, local_session
 from curbtime.sources.datasets import Dataset
@@ -70,6 +77,21 @@ class Commands:
     def _dataset(self) -> Dataset:
         return Dataset.read(OutputFolder(self.spark, self.args.dataset))
 
+    def _catalog(self, names: Sequence[str] | None = None) -> Catalog:
+        return Catalog.load(self.spark, self.args.catalog, names, PROFILES[self.args.profile])
+
+    def _chosen_settings(self, defaults: Mapping[str, Settings]) -> dict[str, Settings]:
+        """The defaults of ``--models``, changed by ``--settings`` and then by ``--shorten``."""
+        names, given = self.args.models, self.args.settings
+        if not given.keys() <= set(names):
+            if len(names) > 1:
+                raise ValueError("with several models, --settings must be keyed by their names")
+            given = {names[0]: given}
+        return {
+            name: shortened(replace(defaults[name], **given.get(name, {})), self.args.shorten)
+            for name in names
+        }
+
     def _arriving(self, argument: str, table: str) -> DataFrame:
         path, columns = getattr(self.args, argument), schema.TABLES[table]
         return runner.read_stream(self.spark, path, columns, self.args.files_per_batch)
@@ -105,20 +127,20 @@ class Commands:
 
     def prepare(self) -> DataFrame:
         """Turn raw trips into a training and a validation table."""
-        return prepare.prepare_training_set(self._trips(), self.output, self.args.seed).rows()
+        seed, profile = self.args.seed, PROFILES[self.args.profile]
+        return prepare.prepare_training_set(self._trips(), self.output, seed, profile).rows()
 
     def train(self) -> DataFrame:
         """Train, store and rank models; the tree models also form a catalog in OUTPUT/catalog."""
-        args = self.args
-        settings = {name: shortened(DEFAULT_SETTINGS[name], args.shorten) for name in args.models}
-        leaderboard = train.train_and_rank(self._dataset(), self.output, settings, args.seed)
+        settings = self._chosen_settings(DEFAULT_SETTINGS)
+        leaderboard = train.train_and_rank(self._dataset(), self.output, settings, self.args.seed)
         train.publish_ranked(self.output, self.output.child("catalog"))
         return leaderboard
 
     def compare(self) -> DataFrame:
         """Rank model types by cross-validation."""
         args, dataset = self.args, self._dataset()
-        chosen = {name: shortened(COMPARISON_SETTINGS[name], args.shorten) for name in args.models}
+        chosen = self._chosen_settings(COMPARISON_SETTINGS)
         training = train.training_set_of(dataset)
         test = training.over(dataset.val)
         comparison = evaluation.compare_models(training, test, chosen, seed=args.seed)
@@ -135,21 +157,21 @@ class Commands:
 
     def predict(self) -> DataFrame:
         """Prepare, train and predict in one run that resumes after a stop."""
-        settings = replace(DEFAULT_SETTINGS[self.args.model], **self.args.settings)
-        model = DurationModel(self.args.model, settings, self.args.seed)
+        args = self.args
+        settings = replace(DEFAULT_SETTINGS[args.model], **args.settings)
+        model = DurationModel(args.model, settings, args.seed, PROFILES[args.profile])
         return predict.predict_end_to_end(self._trips(), self._unlabelled(), self.output, model)
 
     def explain(self) -> DataFrame:
         """Attribute a stored model's predictions on all clean trips to its features."""
         name = self.args.model_name
-        model = Catalog.load(self.spark, self.args.catalog, [name]).model(name)
+        model = self._catalog([name]).model(name)
         return explain.explain(model, labelled_examples(self._trips()), self.output)
 
     def answer(self) -> DataFrame:
         """Answer a table of requests with stored models."""
         requests = read_table(self.spark, self.args.requests, schema.TRIP_REQUESTS)
-        catalog = Catalog.load(self.spark, self.args.catalog)
-        return answer.answer_requests(requests, catalog, self.output)
+        return answer.answer_requests(requests, self._catalog(), self.output)
 
     def stream_examples(self) -> DataFrame:
         """Append the features and label of arriving trips to a table."""
@@ -170,8 +192,7 @@ class Commands:
     def stream_answers(self) -> DataFrame:
         """Answer requests as they arrive."""
         requests = self._arriving("requests", "trip_requests")
-        catalog = Catalog.load(self.spark, self.args.catalog)
-        return jobs.append_answers(requests, catalog, self.output, self.args.interval)
+        return jobs.append_answers(requests, self._catalog(), self.output, self.args.interval)
 
     def stream_errors(self) -> DataFrame:
         """Keep each model's daily error current as predictions and trips arrive."""
@@ -191,7 +212,7 @@ def _options() -> dict[str, dict]:
     return {
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
         "--seed": {"type": int, "default": DEFAULT_SEED},
-        "--size": {"type": int, "default": 10_000, "help": "rows in the sample"},
+        "--size": {"type": int, "default": sample.SAMPLE_SIZE, "help": "rows in the sample"},
         "--bins": {"type": int, "default": 10, "help": "duration strata"},
         "--force": {"action": "store_true", "help": "draw again even if a sample is stored"},
         "--files-per-batch": {"type": int, "default": 1000},
@@ -200,6 +221,7 @@ def _options() -> dict[str, dict]:
         "--model-name": {"default": "random_forest", "help": "a model of the catalog"},
         "--shorten": {"type": int, "default": 1, "help": "fit this many times fewer trees"},
         "--settings": {"type": json.loads, "default": {}, "help": "JSON, as 'tune' writes it"},
+        "--profile": {"choices": list(PROFILES), "default": TRAINING.name, "help": "of features"},
         "--trials": {"type": int, "default": tuning.DEFAULT_TRIALS},
         "--shapes": {"type": int, "help": "let the trials share this many fits per fold"},
         "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
@@ -207,6 +229,7 @@ def _options() -> dict[str, dict]:
 
 
 _STREAMING = ("--files-per-batch", "--interval")
+_ONE_MODEL = ("--model", "--settings", "--seed", "--profile")
 _SIGNATURES = {
     Commands.ingest: ("landing", "output"),
     Commands.merge: ("landing", "output", "--files-per-batch"),
@@ -214,17 +237,17 @@ _SIGNATURES = {
     Commands.explore: ("trips", "unlabelled", "output"),
     Commands.preprocess: ("trips", "output"),
     Commands.preprocess_unlabelled: ("unlabelled", "output"),
-    Commands.prepare: ("trips", "output", "--seed"),
-    Commands.train: ("dataset", "output", "--models", "--shorten", "--seed"),
-    Commands.compare: ("dataset", "output", "--models", "--shorten", "--seed"),
+    Commands.prepare: ("trips", "output", "--seed", "--profile"),
+    Commands.train: ("dataset", "output", "--models", "--settings", "--shorten", "--seed"),
+    Commands.compare: ("dataset", "output", "--models", "--settings", "--shorten", "--seed"),
     Commands.tune: ("dataset", "output", "--model", "--trials", "--shapes", "--seed"),
-    Commands.predict: ("trips", "unlabelled", "output", "--model", "--settings", "--seed"),
-    Commands.explain: ("trips", "catalog", "output", "--model-name"),
-    Commands.answer: ("requests", "catalog", "output"),
+    Commands.predict: ("trips", "unlabelled", "output", *_ONE_MODEL),
+    Commands.explain: ("trips", "catalog", "output", "--model-name", "--profile"),
+    Commands.answer: ("requests", "catalog", "output", "--profile"),
     Commands.stream_examples: ("trips", "output", *_STREAMING),
     Commands.stream_demand: ("trips", "output", *_STREAMING),
     Commands.stream_ridge: ("trips", "output", *_STREAMING),
-    Commands.stream_answers: ("requests", "catalog", "output", *_STREAMING),
+    Commands.stream_answers: ("requests", "catalog", "output", "--profile", *_STREAMING),
     Commands.stream_errors: ("predictions", "trips", "output", *_STREAMING),
     Commands.query: ("name", "data", "output"),
 }

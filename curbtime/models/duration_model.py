@@ -3,6 +3,7 @@
 import time
 from dataclasses import asdict
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +63,30 @@ class DurationModel:
             raise ValueError(f"the {self.model_type} model has been neither fitted nor loaded")
         return self._regressor
 
-    def fit(self, training: TrainingSet | DataFrame) -> Self:
-        """Fit on all the examples. A plain table is read with the standard features and label."""
+    def check_profile(self, examples: TrainingSet) -> None:
+        """Refuse examples whose features mean something else than the model's."""
+        if examples.profile != self.profile:
+            raise ValueError(
+                f"the model reads {self.profile.name} features, "
+                f"but the examples have {examples.profile.name} features"
+            )
+
+    def fit(self, training: TrainingSet | DataFrame, stop_on: TrainingSet | None = None) -> Self:
+        """Fit on all the examples. A plain table is read with the defaults of ``TrainingSet``.
+
+        Boosting stops early once a round does not lower the error on ``stop_on``, if that is given.
+        """
         if isinstance(training, DataFrame):
             training = TrainingSet(training)
+        self.check_profile(training)
+        fit = REGRESSORS[type(self.settings)].fit
+        if stop_on is not None:
+            if not isinstance(self.settings, BoostingSettings):
+                raise ValueError(f"{self.model_type} is not fitted round by round")
+            self.check_profile(stop_on)
+            fit = partial(fit, stop_on=stop_on)
         started = time.perf_counter()
-        regressor = REGRESSORS[type(self.settings)].fit(training, self.settings, self.seed)
+        regressor = fit(training, self.settings, self.seed)
         self.fit_seconds = time.perf_counter() - started
         return self.adopt(regressor, training.features)
 

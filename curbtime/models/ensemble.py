@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from curbtime.models.kernels import Nodes, as_lists, as_matrix, leaf_sums, shapley_sums
+from curbtime.models.kernels import Nodes, as_lists, as_matrix, leaf_sums, shapley_sums, with_paths
 from curbtime.operators.features import MODEL_FEATURES
 from curbtime.operators.frames import columns_of_type
-from curbtime.sources.storage import materialized
+from curbtime.sources.storage import checkpointed
 
 # About 480 MB of arrays. A full forest of 100 trees of depth 15 has 6.6 million nodes.
 MAX_BROADCAST_NODES = 10_000_000
@@ -25,12 +25,14 @@ class MalformedModel(ValueError):
 
 
 def tree_blocks(trees: DataFrame, max_nodes: int = MAX_BROADCAST_NODES) -> list[DataFrame]:
-    """Cut a table of trees into runs, by ``tree_id``, that are each small enough to broadcast."""
+    """Cut a table of trees into runs, by ``tree_id``, that are each small enough to broadcast.
+
+    A tree is a single row, so one that exceeds ``max_nodes`` by itself makes a run of its own.
+    """
     runs: list[list[int]] = []
     room = 0
-    for tree_id, size in sorted(trees.select("tree_id", F.array_size("nodes")).collect()):
-        if size > max_nodes:
-            raise ValueError(f"tree {tree_id} has {size} nodes, more than the {max_nodes} allowed")
+    sizes = trees.select("tree_id", F.zeroifnull(F.array_size("nodes")))
+    for tree_id, size in sorted(sizes.collect()):
         if not runs or size > room:
             runs.append([])
             room = max_nodes
@@ -58,7 +60,7 @@ def _flattened(trees: pa.ListArray, features: Sequence[str]) -> Nodes:
         raise MalformedModel("it splits on a feature that is not among its inputs")
     if ((places < 1) | (places >= np.repeat(sizes, sizes)))[:, splits].any():
         raise MalformedModel("a split points outside its tree")
-    if len(np.unique(children[:, splits])) < 2 * splits.sum():
+    if (np.bincount(children[:, splits].ravel()) > 1).any():
         raise MalformedModel("a node has several parents")
     if not np.isfinite(value).all():
         raise MalformedModel("a leaf has no finite value")
@@ -110,6 +112,11 @@ class TreeEnsemble:
         """How many trees the model has."""
         return len(self.nodes["roots"])
 
+    @property
+    def node_count(self) -> int:
+        """How many nodes its trees have."""
+        return len(self.nodes["value"])
+
     @property
     def expected_output(self) -> float:
         """The mean output over the training rows: what is predicted knowing no feature."""
@@ -124,7 +131,7 @@ class TreeEnsemble:
 
     def attributions(self, spark: SparkSession, feature_values: Column) -> Column:
         """An array of Shapley values, which lead from ``expected_output`` to the row's output."""
-        shared = spark.sparkContext.broadcast(self.nodes)
+        shared = spark.sparkContext.broadcast(with_paths(self.nodes))
         width, tree_weight = len(self.features), self.tree_weight
 
         @F.arrow_udf("array<double>")
@@ -169,7 +176,8 @@ def model_outputs(
 def summed_by_block(rows: DataFrame, blocks: Iterable[Mapping[str, Column]]) -> DataFrame:
     """Add columns, of numbers or of arrays, that are sums over the blocks of a model.
 
-    The totals are stored between blocks, so that only one block is broadcast at a time.
+    The totals are checkpointed between blocks, so that only one block is broadcast at a time and
+    the rows keep their partitions.
     """
 
     def add(total: Column, new: Column) -> Column:
@@ -177,7 +185,7 @@ def summed_by_block(rows: DataFrame, blocks: Iterable[Mapping[str, Column]]) ->
 
     for block_no, columns in enumerate(blocks):
         if block_no > 0:
-            rows, arrays = materialized(rows), columns_of_type(rows, ArrayType)
+            rows, arrays = checkpointed(rows), columns_of_type(rows, ArrayType)
             columns = {
                 name: F.zip_with(name, new, add) if name in arrays else add(F.col(name), new)
                 for name, new in columns.items()

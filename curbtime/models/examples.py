@@ -1,12 +1,13 @@
 """Training examples: clean trips as features and a label, in the forms that learners read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbtime.city import TRAINING, Profile
 from curbtime.operators import cleaning
 from curbtime.operators.features import (
     MODEL_FEATURES,
@@ -14,7 +15,7 @@ from curbtime.operators.features import (
     with_label,
     with_model_features,
 )
-from curbtime.operators.frames import in_stable_order, require_columns
+from curbtime.operators.frames import in_stable_order, learner_partitions, require_columns
 from curbtime.schema import DURATION, LABEL
 from curbtime.sources.storage import checkpointed
 
@@ -22,10 +23,10 @@ VECTOR = "_features"
 TARGET = "_label"
 
 
-def labelled_examples(trips: DataFrame) -> DataFrame:
+def labelled_examples(trips: DataFrame, profile: Profile = TRAINING) -> DataFrame:
     """The ``id``, model features and label of every clean trip, of a table or a stream."""
     clean = cleaning.clean(trips, [*MODEL_INPUTS, DURATION])
-    return with_label(with_model_features(clean)).select("id", *MODEL_FEATURES, LABEL)
+    return with_label(with_model_features(clean, profile)).select("id", *MODEL_FEATURES, LABEL)
 
 
 def feature_array(features: Sequence[str] = MODEL_FEATURES) -> Column:
@@ -46,7 +47,7 @@ class TrainingSet:
     """Examples that several fits can share, also from several threads.
 
     They are read more than once, so they should be stored or cached. Rows without a label teach
-    nothing and are left out.
+    nothing and are left out. ``profile`` says how the features were derived.
     """
 
     def __init__(
@@ -55,26 +56,33 @@ class TrainingSet:
         features: Sequence[str] = MODEL_FEATURES,
         label: str = LABEL,
         key: str = "id",
+        profile: Profile = TRAINING,
     ) -> None:
         require_columns(examples, [key, *features, label])
         self.examples = examples.dropna(subset=[label])
         self.features = tuple(features)
         self.label = label
         self.key = key
-        self._vectors: tuple[DataFrame, int] | None = None
+        self.profile = profile
+        self._rows: int | None = None
+        self._layouts: dict[int, DataFrame] = {}
         self._lock = Lock()
 
     def over(self, examples: DataFrame) -> "TrainingSet":
-        """Other rows with the same features, label and key."""
-        return TrainingSet(examples, self.features, self.label, self.key)
+        """Other rows with the same features, label, key and profile."""
+        return TrainingSet(examples, self.features, self.label, self.key, self.profile)
 
-    def vectors(self) -> tuple[DataFrame, int]:
+    def vectors(
+        self, partitions_for: Callable[[int], int] = learner_partitions
+    ) -> tuple[DataFrame, int]:
         """The examples laid out for Spark ML and their number, checkpointed on first use."""
         with self._lock:
-            if self._vectors is None:
-                rows = self.examples.count()
-                if rows == 0:
-                    raise ValueError("there are no examples to fit a model on")
-                ordered = in_stable_order(self.examples, [self.key], rows)
-                self._vectors = checkpointed(as_vectors(ordered, self.features, self.label)), rows
-            return self._vectors
+            self._rows = self._rows or self.examples.count()
+            if self._rows == 0:
+                raise ValueError("there are no examples to fit a model on")
+            partitions = partitions_for(self._rows)
+            if partitions not in self._layouts:
+                ordered = in_stable_order(self.examples, [self.key], partitions)
+                vectors = as_vectors(ordered, self.features, self.label)
+                self._layouts[partitions] = checkpointed(vectors)
+            return self._layouts[partitions], self._rows

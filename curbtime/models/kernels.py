@@ -6,7 +6,9 @@ training rows that reached the node) and ``value`` (at a split, the mean of the
 ``roots`` lists where each tree starts, and ``depth`` says how far down to go.
 """
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +17,7 @@ Nodes = Mapping[str, np.ndarray]
 
 # Work is cut into pieces whose temporary arrays stay in the processor's cache.
 _PATHS_AT_ONCE = 32_768
-_NODES_AT_ONCE = 16_384
-_TESTS_AT_ONCE = 128
-_ROWS_AT_ONCE = 512
-
-# Stands in for the share of a branch that no training row took, whose logarithm is needed.
-_LEAST_SHARE = 1e-20
+_ROWS_AT_ONCE = 4096
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -50,39 +47,84 @@ def leaf_sums(nodes: Nodes, rows: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _leaf_boxes(nodes: Nodes, roots: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Each leaf's value, and per feature the range (low, high] that leads there and its share."""
-    at = roots
-    box = np.tile(np.array([-np.inf, np.inf, 1.0])[:, None, None], (1, len(roots), width))
-    leaves, boxes = [], []
-    while len(at):
-        is_leaf = nodes["children"][0, at] == at
-        leaves.append(at[is_leaf])
-        boxes.append(box[:, is_leaf])
-        at, left, right = at[~is_leaf], box[:, ~is_leaf], box[:, ~is_leaf]
-        (_, left_high, left_share), (right_low, _, right_share) = left, right
-        tested, below = (np.arange(len(at)), nodes["feature"][at]), nodes["children"][:, at]
-        left_high[tested] = np.minimum(left_high[tested], nodes["threshold"][at])
-        right_low[tested] = np.maximum(right_low[tested], nodes["threshold"][at])
-        left_share[tested] *= nodes["share"][below[0]]
-        right_share[tested] *= nodes["share"][below[1]]
-        at, box = below.ravel(), np.concatenate([left, right], axis=1)
-    return nodes["value"][np.concatenate(leaves)], *np.concatenate(boxes, axis=1)
-
-
-def _leaf_groups(nodes: Nodes, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Small groups of leaves that test equally many features, with only those features' boxes."""
-    pieces = min(1 + len(nodes["value"]) // _NODES_AT_ONCE, len(nodes["roots"]))
-    for roots in np.array_split(nodes["roots"], pieces):
-        value, low, high, share = _leaf_boxes(nodes, roots, width)
-        tested = (low > -np.inf) | (high < np.inf) | (share < 1)
-        sizes = tested.sum(axis=1)
-        for size in np.unique(sizes[sizes > 0]):
-            alike, step = np.flatnonzero(sizes == size), 1 + _TESTS_AT_ONCE // size
-            for leaves in np.split(alike, range(step, len(alike), step)):
-                features = np.nonzero(tested[leaves])[1].reshape(-1, size)
-                cells = leaves[:, None], features
-                yield value[leaves], features, low[cells], high[cells], share[cells]
+def with_paths(nodes: Nodes) -> Nodes:
+    """Add what ``shapley_sums`` needs to know about the way to each split.
+
+    ``earlier_share`` is the product of the shares taken at splits on the same feature above it,
+    and ``path_features`` counts the different features tested down to it.
+    """
+    size, width, children = len(nodes["value"]), nodes["feature"].max() + 1, nodes["children"]
+    earlier_share, path_features = np.ones(size), np.zeros(size, np.int16)
+    for root in nodes["roots"]:
+        # Per open node and feature, the product of its shares so far; NaN if it was never tested.
+        at, shares = np.array([root]), np.full((1, width), np.nan)
+        while (splits := children[0, at] != at).any():
+            at, shares = at[splits], shares[splits]
+            tested = np.arange(len(at)), nodes["feature"][at]
+            earlier_share[at] = np.nan_to_num(shares[tested], nan=1.0)
+            sides = np.stack([shares, shares])
+            sides[:, *tested] = earlier_share[at] * nodes["share"][children[:, at]]
+            path_features[at] = np.isfinite(sides[0]).sum(axis=1)
+            at, shares = children[:, at].ravel(), np.concatenate(sides)
+    return {**nodes, "earlier_share": earlier_share, "path_features": path_features}
+
+
+def _split_tables(nodes: Nodes, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per split, two matrices over its sides and quadrature points.
+
+    Rows are described by three numbers: whether they go left, whether they go right, both only
+    while all earlier tests of the feature let them pass, and 1. The first matrix turns these into
+    the factors by which the weights change. The second turns the weighted leaves below into the
+    feature's gain, for a row that goes left and for one that goes right.
+    """
+    most_features = int(nodes["path_features"][splits].max())
+    points, weights = np.polynomial.legendre.leggauss((most_features + 1) // 2)
+    t, below = (points + 1) / 2, nodes["children"][:, splits].T
+    # These are indexed by split, side and point.
+    earlier, share = nodes["earlier_share"][splits, None, None], nodes["share"][below][..., None]
+    before, if_barred = earlier * (1 - t) + t, earlier * share * (1 - t)
+    leaf = np.where(nodes["children"][0, below] == below, nodes["value"][below], 1.0)[..., None]
+
+    own_side = np.eye(2)[:, None, :, None]
+    factors = [*((if_barred + own_side * t) / before - share), share + np.zeros_like(t)]
+    slopes = np.where(own_side, (1 - earlier * share) / (if_barred + t), -1 / (1 - t))
+    gains = (slopes - (1 - earlier) / before) * weights / 2
+    return (
+        (np.stack(factors, axis=-1) * leaf[..., None]).reshape(len(splits), -1, 3),
+        gains.swapaxes(0, 1).reshape(len(splits), 2, -1),
+    )
+
+
+def _add_tree(nodes: Nodes, splits: np.ndarray, columns: np.ndarray, sums: np.ndarray) -> None:
+    """Add one tree's attributions. ``splits`` are its inner nodes in ascending order."""
+    factors, gains = _split_tables(nodes, splits)
+    below = nodes["children"][:, splits].T
+    inner = np.where(nodes["children"][0, below] == below, 0, splits.searchsorted(below)).tolist()
+    features, thresholds = nodes["feature"][splits].tolist(), nodes["threshold"][splits].tolist()
+
+    def descend(split: int, weights: np.ndarray) -> None:
+        """Replace the weights with which rows reach a split by their weighted leaves below it."""
+        feature, ways = features[split], np.empty((3, weights.shape[1]))
+        passed = passing[feature]
+        np.multiply(values[feature] <= thresholds[split], passed, out=ways[0])
+        np.subtract(passed, ways[0], out=ways[1])
+        ways[2] = 1.0
+        flat = factors[split].dot(ways)
+        sides = flat.reshape(2, *weights.shape)
+        sides *= weights
+        for side, child in enumerate(inner[split]):
+            if child:
+                passing[feature] = ways[side]
+                descend(child, sides[side])
+        passing[feature] = passed
+        totals[feature] += np.einsum("wr,wr->r", gains[split].dot(flat), ways[:2])
+        np.add(sides[0], sides[1], out=weights)
+
+    pieces = math.ceil(columns.shape[1] / _ROWS_AT_ONCE)
+    parts = (np.array_split(matrix, pieces, axis=1) for matrix in (columns, sums))
+    for values, totals in zip(*parts, strict=True):
+        passing = [np.ones(values.shape[1])] * len(values)
+        descend(0, np.ones((factors.shape[1] // 2, values.shape[1])))
 
 
 def shapley_sums(nodes: Nodes, rows: np.ndarray) -> np.ndarray:
@@ -93,27 +135,14 @@ def shapley_sums(nodes: Nodes, rows: np.ndarray) -> np.ndarray:
     reaches a leaf with a weight that is a product over the leaf's features: (1 - t) × the share,
     plus t if the row is in range. A Shapley value is the integral of that polynomial's partial
     derivative from 0 to 1 (Owen, 1972), which a few Gauss-Legendre points give exactly.
+
+    The weights are carried down each tree once and the weighted leaves are summed up once, as in
+    Linear TreeShap (Yu and others, 2022). The nodes must come from ``with_paths``.
     """
-    columns, width = np.ascontiguousarray(rows.T), rows.shape[1]
+    columns = np.ascontiguousarray(rows.T)
     sums = np.zeros_like(columns)
-    quadratures = [np.polynomial.legendre.leggauss(1 + half) for half in range(width // 2 + 1)]
-    for value, features, low, high, share in _leaf_groups(nodes, width):
-        points, weights = quadratures[(features.shape[1] - 1) // 2]
-        t = (points[:, None] + 1) / 2
-        # These are indexed by leaf, point and feature.
-        if_outside = np.maximum(share[:, None, :], _LEAST_SHARE) * (1 - t)
-        if_inside = if_outside + t
-        log_gain, log_floor = np.log(if_inside / if_outside), np.log(if_outside).sum(axis=2)
-        scale = value[:, None, None] * weights[:, None] / (2 * (1 - t))
-        own_slope = (scale / if_inside).mT
-        owners = (features.ravel() == np.arange(width)[:, None]).astype(float)
-        for start in range(0, len(rows), _ROWS_AT_ONCE):
-            part = slice(start, start + _ROWS_AT_ONCE)
-            x = columns[features, part]
-            inside = ((x > low[..., None]) & (x <= high[..., None])).astype(float)
-            reach = np.exp(log_gain @ inside + log_floor[..., None])
-            attributions = own_slope @ reach
-            attributions *= inside
-            attributions -= scale.mT @ reach
-            sums[:, part] += owners @ attributions.reshape(features.size, -1)
+    for start, end in pairwise([*nodes["roots"], len(nodes["value"])]):
+        own = np.arange(start, end)
+        if len(rows) and len(splits := own[nodes["children"][0, own] != own]):
+            _add_tree(nodes, splits, columns, sums)
     return sums.T

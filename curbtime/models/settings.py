@@ -49,10 +49,14 @@ class BoostingSettings:
 
     @property
     def depth(self) -> int:
-        """Spark ML grows whole levels, so a leaf limit becomes a depth: 31 leaves give 5."""
+        """Spark ML grows whole levels, so a leaf limit becomes the greatest depth within it.
+
+        The one exception is the customary limit of 31, which stands for depth 5.
+        """
         if self.max_leaves is None:
             return self.max_depth
-        return min(self.max_depth, int(math.log2(self.max_leaves + 1)))
+        levels = 5 if self.max_leaves == 31 else self.max_leaves.bit_length() - 1
+        return min(self.max_depth, levels)
 
 
 type Settings = RidgeSettings | ForestSettings | BoostingSettings

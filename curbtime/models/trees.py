@@ -33,11 +33,16 @@ from curbtime.sources.outputs import OutputFolder
 
 _OUTPUT = "_output"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET, "predictionCol": _OUTPUT}
+_IS_VALIDATION = "_is_validation"
 
-# A forest is grown in several parts at once if that takes it up to this many tasks, and each part
-# can still have this many nodes. Trees of that size are also too large to send with every task.
-_MIN_FOREST_TASKS = 8
-_MIN_PART_NODES = 50_000
+# A forest is grown as parts of at most this many trees, side by side.
+_TREES_PER_PART = 13
+
+# Partitions add their number to the seed, so the seeds of two parts must lie far apart.
+_SEED_STRIDE = 1_000_003
+
+# Trees deeper than this are too large to send with every task, so rows remember their nodes.
+_MAX_SHIPPED_DEPTH = 8
 
 # Until the residuals are checkpointed, every task carries all trees fitted since the last time.
 _UNCHECKPOINTED_NODES = 1024
@@ -97,17 +102,11 @@ class ForestRegressor(TreeRegressor):
     def fit(cls, training: TrainingSet, settings: ForestSettings, seed: int) -> Self:
         """Grow every tree on a bootstrap sample of all examples.
 
-        Every partition sends statistics for every open node, so cutting few rows into many
-        partitions only multiplies the work. Trees are independent, though, and a small table
-        fills the cores with several forests instead. A large one is fitted in one piece.
+        Every partition sends statistics for every open node, so partitions are kept full. Trees
+        are independent, though, so the parts of the forest add their own parallelism.
         """
-        vectors, rows = training.vectors()
-        most_nodes = 2 * min(2**settings.max_depth, rows // settings.smallest_leaf) * settings.trees
-        partitions = math.ceil(rows / MAX_LEARNER_ROWS)
-        parts = min(settings.trees, _MIN_FOREST_TASKS // partitions, most_nodes // _MIN_PART_NODES)
-        parts = max(parts, 1)
-        if parts > 1:
-            vectors = vectors.coalesce(_MIN_FOREST_TASKS // parts)
+        vectors, rows = training.vectors(lambda rows: math.ceil(rows / MAX_LEARNER_ROWS))
+        parts = math.ceil(settings.trees / _TREES_PER_PART)
 
         def grow(number: int) -> RandomForestRegressionModel:
             return RandomForestRegressor(
@@ -116,11 +115,10 @@ class ForestRegressor(TreeRegressor):
                 minInstancesPerNode=settings.smallest_leaf,
                 maxBins=settings.max_bins,
                 featureSubsetStrategy="all",
-                cacheNodeIds=most_nodes > _MIN_PART_NODES,
+                cacheNodeIds=settings.max_depth > _MAX_SHIPPED_DEPTH,
                 # More memory per pass saves passes, which only pays when there are many rows.
                 maxMemoryInMB=min(max(rows // 2000, 16), 256),
-                # Partitions add their number to the seed, so neighbouring seeds would overlap.
-                seed=seed + number * _MIN_FOREST_TASKS,
+                seed=seed + number * _SEED_STRIDE,
                 **_COLUMNS,
             ).fit(vectors)
 
@@ -160,8 +158,17 @@ class BoostedRegressor(TreeRegressor):
     part_class = GBTRegressionModel
 
     @classmethod
-    def fit(cls, training: TrainingSet, settings: BoostingSettings, seed: int) -> Self:
-        """Boost for all rounds. The residuals are checkpointed as the rounds go by."""
+    def fit(
+        cls,
+        training: TrainingSet,
+        settings: BoostingSettings,
+        seed: int,
+        stop_on: TrainingSet | None = None,
+    ) -> Self:
+        """Boost for all rounds, or until one no longer lowers the error on ``stop_on``.
+
+        The residuals are checkpointed as the rounds go by.
+        """
         booster = GBTRegressor(
             lossType="squared",
             maxIter=settings.rounds,
@@ -177,6 +184,10 @@ class BoostedRegressor(TreeRegressor):
             **_COLUMNS,
         )
         vectors, _ = training.vectors()
+        if stop_on is not None:
+            booster.setParams(validationIndicatorCol=_IS_VALIDATION, validationTol=0.0)
+            watched = stop_on.vectors()[0].withColumn(_IS_VALIDATION, F.lit(True))
+            vectors = vectors.withColumn(_IS_VALIDATION, F.lit(False)).union(watched)
         return cls([booster.fit(vectors)])
 
     def rmse_by_round(self, examples: TrainingSet) -> list[float]:

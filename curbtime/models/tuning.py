@@ -58,6 +58,17 @@ class Search:
         return local_table(spark, rows, schema)
 
 
+def _honoured(splits: Sequence[int], leaves: Sequence[int]) -> list[int]:
+    """Pair split limits with leaf limits of the same rank, and keep them within two leaves.
+
+    Spark ML limits only leaves. It honours such a pair exactly, and would fit any other with larger
+    leaves than the trial reports.
+    """
+    by_size = sorted(range(len(leaves)), key=leaves.__getitem__)
+    paired = dict(zip(by_size, sorted(splits), strict=True))
+    return [min(paired[at], 2 * leaf) for at, leaf in enumerate(leaves)]
+
+
 def draw_trials(
     base: Settings, ranges: Ranges, trials: int, shapes: int, seed: int
 ) -> list[Settings]:
@@ -76,6 +87,8 @@ def draw_trials(
             values[name] = [low + int(place * (high - low + 1)) for place in places]
         else:
             values[name] = [low + place * (high - low) for place in places]
+    if "min_split_rows" in values and "min_leaf_rows" in values:
+        values["min_split_rows"] = _honoured(values["min_split_rows"], values["min_leaf_rows"])
     return [
         replace(base, **{name: drawn[no % len(drawn)] for name, drawn in values.items()})
         for no in range(trials)
@@ -128,8 +141,8 @@ def tune(
 
     def score(task: tuple[Settings, int]) -> dict[Settings, float]:
         largest, fold = task
-        regressor = DurationModel(model_type, largest, seed).fit(split.kept[fold]).regressor
-        errors = regressor.rmse_of_smaller(split.held_out[fold], fits[largest])
+        model = DurationModel(model_type, largest, seed, training.profile).fit(split.kept[fold])
+        errors = model.regressor.rmse_of_smaller(split.held_out[fold], fits[largest])
         return dict(zip(fits[largest], errors, strict=True))
 
     tasks = [(largest, fold) for largest in fits for fold in range(folds)]

@@ -20,6 +20,7 @@ from curbtime.functions.logic import all_of, first_match, holds
 from curbtime.operators.batches import map_arrow_batches
 from curbtime.operators.frames import columns_of_type, nan_to_null, require_columns
 from curbtime.schema import COORDINATES, DURATION, PICKUP_TIME
+from curbtime.sources.storage import materialized
 
 ESSENTIAL_COLUMNS = (PICKUP_TIME, *COORDINATES)
 
@@ -97,16 +98,23 @@ def plausible(trips: DataFrame) -> DataFrame:
     )
 
 
+def _judged(df: DataFrame, rules: Rules, identity: Sequence[str]) -> DataFrame:
+    """Each distinct ``identity``, with its ``_copies`` and the first rule that it ``_failed``."""
+    failed = first_match((name, ~holds(passes)) for name, passes in rules.items())
+    copies = nan_to_null(df).groupBy(*identity, failed.alias("_failed"))
+    return copies.agg(F.count("*").alias("_copies"))
+
+
 def charge_rules(df: DataFrame, rules: Rules, key: str | None = None) -> DataFrame:
     """Count every row once: as a duplicate, under the first rule it fails, or as kept.
 
     Returns one row with ``initial_rows``, ``duplicates``, a count per rule and ``final_rows``.
     Duplicates are found by ``key`` if one is given, else by comparing whole rows.
     """
-    failed = first_match((name, ~holds(passes)) for name, passes in rules.items())
-    identity = df.columns if key is None else [key]
-    copies = nan_to_null(df).groupBy(*identity, failed.alias("_failed"))
-    distinct = copies.agg(F.count("*").alias("_copies"))
+    return _tally(_judged(df, rules, df.columns if key is None else [key]), rules)
+
+
+def _tally(distinct: DataFrame, rules: Rules) -> DataFrame:
     initial_rows = F.coalesce(F.sum("_copies"), F.lit(0))
     return distinct.agg(
         initial_rows.alias("initial_rows"),
@@ -135,10 +143,19 @@ def cleaning_funnel(trips: DataFrame, key: str | None = None) -> DataFrame:
     return charge_rules(trips, rules, key).select(F.inline(F.array(*steps)))
 
 
+def _with_retention(tally: DataFrame) -> DataFrame:
+    rate = F.try_divide("final_rows", "initial_rows")
+    return tally.withColumns({"retention_rate": rate, "data_quality_score": rate * 100})
+
+
 def validate(trips: DataFrame, key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The valid trips, and a one-row report of what validation removed and how much is left."""
-    retention_rate = F.try_divide("final_rows", "initial_rows")
-    report = charge_rules(trips, validation_rules(trips), key).withColumns(
-        {"retention_rate": retention_rate, "data_quality_score": retention_rate * 100}
-    )
-    return valid(trips), report
+    return valid(trips), _with_retention(charge_rules(trips, validation_rules(trips), key))
+
+
+def validate_and_store(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``validate`` for callers that need both results: one scan and one shuffle serve the two."""
+    rules = validation_rules(trips)
+    judged = materialized(_judged(trips, rules, trips.columns))
+    kept = judged.where(F.col("_failed").isNull()).select(*trips.columns)
+    return kept, _with_retention(_tally(judged, rules))

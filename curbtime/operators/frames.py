@@ -17,9 +17,10 @@ from curbtime.sources.storage import file_size
 # By default Spark does not cut a file into smaller pieces than this.
 MIN_SPLIT_BYTES = 4 * 2**20
 
-# Rows per partition for iterative learners.
+# Iterative learners get partitions of the smaller size until there are so many, then fuller ones.
 MIN_LEARNER_ROWS = 25_000
 MAX_LEARNER_ROWS = 1_000_000
+SMALL_LEARNER_PARTITIONS = 8
 
 MAX_SKETCHES = 16_384
 
@@ -118,25 +119,30 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if is_small else df
 
 
-def learner_partitions(spark: SparkSession, rows: int) -> int:
+def learner_partitions(rows: int) -> int:
     """How many partitions suit a learner that passes over the same rows hundreds of times.
 
-    Each pass pays for every task, so small tables use few cores; large ones are cut by size.
+    This depends on the rows alone, so that a fit is the same on any number of cores.
     """
-    busy_cores = min(math.ceil(rows / MIN_LEARNER_ROWS), spark.sparkContext.defaultParallelism)
-    return max(1, busy_cores, math.ceil(rows / MAX_LEARNER_ROWS))
+    small = min(math.ceil(rows / MIN_LEARNER_ROWS), SMALL_LEARNER_PARTITIONS)
+    return max(1, small, math.ceil(rows / MAX_LEARNER_ROWS))
 
 
-def in_stable_order(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
-    """Lay out a table of ``rows`` rows by its unique keys, for a seeded learner.
+def in_stable_order(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Lay out a table by its unique keys, for a seeded learner.
 
     Spark ML draws its samples by position. With a fixed layout a fit repeats exactly, and a
     partition computed again after the loss of an executor yields the same sample as before.
     """
-    partitions = learner_partitions(df.sparkSession, rows)
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
+def content_digest(df: DataFrame) -> str:
+    """A text that changes with a table's columns or rows, but not with their order or layout."""
+    hashes = F.xxhash64(F.to_json(F.struct(*sorted(df.columns)))).cast("decimal(28, 0)")
+    return "{}:{}".format(*df.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """Limit the partitions, without a shuffle, since each yields a sketch that must be merged."""
     return df.coalesce(MAX_SKETCHES)

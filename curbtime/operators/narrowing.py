@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField
@@ -14,9 +15,9 @@ FLOAT_TOLERANCE = 0.0005
 MAX_CATEGORY_SHARE = 0.5
 
 
-def _narrowest(field: StructField, is_count: bool) -> Column:
-    """An aggregate that names the narrowest type for one column."""
-    value = F.col(field.name)
+def narrowest(field: StructField, is_count: bool, value: Column | None = None) -> Column:
+    """An aggregate that names the narrowest type for a column, or for some ``value`` of it."""
+    value = F.col(field.name) if value is None else value
     too_wide = {}
     if is_count or isinstance(field.dataType, IntegralType):
         has_fraction = F.bool_or(value % 1 != 0)
@@ -35,10 +36,22 @@ def narrow_types(df: DataFrame, counts: Collection[str] = ()) -> dict[str, str]:
 
     ``counts`` names floating-point columns that may become integers if all values are whole.
     """
-    types = (_narrowest(field, field.name in counts) for field in df.schema)
+    types = (narrowest(field, field.name in counts) for field in df.schema)
     return dict(zip(df.columns, df.agg(*types).first(), strict=True))
 
 
+def widened(types: Mapping[str, str], added: Mapping[str, float | str | None]) -> dict[str, str]:
+    """The types once each column also holds an ``added`` value from within its range."""
+
+    def holding(name: str, value: float | str | None) -> str:
+        if not isinstance(value, float) or (name in INTEGER_BITS and value.is_integer()):
+            return name
+        is_close = abs(float(np.float32(value)) - value) <= FLOAT_TOLERANCE
+        return "float" if is_close and name in ("tinyint", "smallint", "float") else "double"
+
+    return {column: holding(name, added.get(column)) for column, name in types.items()}
+
+
 def narrowed(df: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
     """The table cast to the given types, by default to its own ``narrow_types``."""
     types = narrow_types(df) if types is None else types

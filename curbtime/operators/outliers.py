@@ -41,13 +41,18 @@ class Fences:
         """The rows that are inside all fences."""
         return df.where(~self.is_outlier())
 
+    def tally(self) -> Column:
+        """The aggregate behind ``report``, for callers that have more to measure in that scan."""
+        counts = (F.count_if(self.is_outside(column)) for column in self.bounds)
+        return F.array(F.count("*"), F.count_if(self.is_outlier()), *counts)
+
     def report(self, df: DataFrame) -> dict[str, Any]:
         """What ``remove_outliers`` takes away. A row can count under several columns."""
-        rows, removed, *by_column = df.agg(
-            F.count("*"),
-            F.count_if(self.is_outlier()),
-            *(F.count_if(self.is_outside(column)) for column in self.bounds),
-        ).first()
+        return self.report_of(df.agg(self.tally()).first()[0])
+
+    def report_of(self, tally: Sequence[int]) -> dict[str, Any]:
+        """The ``report`` for a measured ``tally``."""
+        rows, removed, *by_column = tally
         return {
             "method": self.method,
             "initial_rows": rows,

@@ -1,6 +1,7 @@
 """From raw trips to a file of predicted durations, in stages that survive a stop."""
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from curbtime.models.duration_model import DurationModel
 from curbtime.models.evaluation import evaluate
 from curbtime.operators.cleaning import drop_repeats
 from curbtime.operators.features import MODEL_INPUTS
+from curbtime.operators.frames import content_digest
 from curbtime.plans.prepare import prepare_training_set
 from curbtime.plans.train import training_set_of
 from curbtime.schema import DURATION, PREDICTION
@@ -41,31 +43,38 @@ def predict_end_to_end(
 ) -> DataFrame:
     """Prepare a ``dataset``, train a ``model`` on it and write ``predictions.csv``.
 
-    The stages hand over through the output folder only. Running again in the same folder skips
-    the finished stages and redoes the first unfinished one and all after it; new inputs or
-    settings need a new folder. Returns the predictions as read back.
+    The stages hand over through the output folder only, and each notes what it was made from.
+    Running again in the same folder skips the stages that are finished and whose inputs and
+    settings are unchanged, and redoes the others. Returns the predictions as read back.
     """
     model = model or DurationModel()
     dataset_folder, model_folder = output.child("dataset"), output.child("model")
 
-    if not Dataset.is_stored(dataset_folder):
+    recipe = {"trips": content_digest(trips), "seed": model.seed, "profile": model.profile.name}
+    if output.read_summary("prepared") != recipe or not Dataset.is_stored(dataset_folder):
         log.info("preparing the dataset")
-        model_folder.revoke_summary("metadata")
-        prepare_training_set(trips, dataset_folder, model.seed)
+        output.revoke_summary("trained")
+        output.revoke_summary("prepared")
+        prepare_training_set(trips, dataset_folder, model.seed, model.profile)
+        output.summary("prepared", recipe)
 
-    if not duration_model.is_stored(model_folder):
+    recipe = {"model_type": model.model_type, "settings": asdict(model.settings)}
+    if output.read_summary("trained") != recipe or not duration_model.is_stored(model_folder):
         log.info("training the %s model", model.model_type)
         output.revoke_summary("predicted")
+        output.revoke_summary("trained")
         dataset = Dataset.read(dataset_folder)
         training = training_set_of(dataset)
         held_out = evaluate(model.fit(training), training.over(dataset.val))
         output.summary("held_out_scores", held_out._asdict())
         model.save(model_folder)
+        output.summary("trained", recipe)
 
-    path = output.path(PREDICTIONS_FILE)
-    if output.read_summary("predicted") is None or not is_complete(output.spark, path):
+    path, recipe = output.path(PREDICTIONS_FILE), {"trips": content_digest(unlabelled_trips)}
+    if output.read_summary("predicted") != recipe or not is_complete(output.spark, path):
         log.info("predicting")
+        output.revoke_summary("predicted")
         stored = DurationModel.load(model_folder)
         output.table(PREDICTIONS_FILE, predict_durations(stored, unlabelled_trips))
-        output.summary("predicted", {"model_trained": stored.training_date})
+        output.summary("predicted", recipe)
     return read_table(output.spark, path, PREDICTIONS, multiline=True)

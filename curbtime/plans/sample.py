@@ -14,6 +14,7 @@ from curbtime.sources.storage import is_complete
 from curbtime.sources.tables import read_csv
 
 SAMPLE_FILE = "sample.csv"
+SAMPLE_SIZE = 10_000
 BIN = "duration_bin"
 
 
@@ -26,7 +27,7 @@ def _stored_recipe(folder: OutputFolder) -> dict | None:
 def build_sample(
     trips: DataFrame,
     output: OutputFolder,
-    size: int = 10_000,
+    size: int = SAMPLE_SIZE,
     bins: int = 10,
     seed: int = DEFAULT_SEED,
     force: bool = False,
@@ -58,6 +59,7 @@ def load_train_and_test(
     test_path: str,
     *,
     sample_folder: OutputFolder | None = None,
+    sample_size: int | None = None,
     columns: Sequence[str] | None = None,
     types: Mapping[str, DataType] | None = None,
     limit: int | None = None,
@@ -66,8 +68,8 @@ def load_train_and_test(
     """Read the labelled and the unlabelled CSV trips, each against its own schema.
 
     With a ``sample_folder``, the sample stored there stands in for the training file; it is drawn
-    first if there is none. The other options are those of ``read_csv``. Each table keeps those of
-    the ``columns`` that it has.
+    first if there is none, or none of a given ``sample_size``. The other options are those of
+    ``read_csv``. Each table keeps those of the ``columns`` that it has.
     """
     if unknown := set(columns or ()) - set(TRIPS.names):
         raise ValueError(f"trips have no columns {sorted(unknown)}")
@@ -80,6 +82,8 @@ def load_train_and_test(
     test = read(test_path, UNLABELLED_TRIPS, multiline)
     if sample_folder is None:
         return read(train_path, TRIPS, multiline), test
-    if _stored_recipe(sample_folder) is None:
-        build_sample(read_csv(spark, train_path, TRIPS, multiline=multiline), sample_folder)
+    recipe = _stored_recipe(sample_folder)
+    if recipe is None or sample_size not in (None, recipe["request"]["size"]):
+        trips = read_csv(spark, train_path, TRIPS, multiline=multiline)
+        build_sample(trips, sample_folder, sample_size or SAMPLE_SIZE)
     return read(sample_folder.path(SAMPLE_FILE), TRIPS, multiline=True), test

@@ -1,8 +1,7 @@
 """Queries that train, validate and tune duration models.
 
-Every fit uses all of its rows, and single fits use the full default settings. The comparison and
-the two searches need tens to hundreds of fits, which takes hours at full size. As ready-made
-queries they therefore spend less by default; each says how, and which argument restores the rest.
+Every fit uses all of its rows and, unless others are given, the full default settings. The
+comparison and the two searches need tens to hundreds of such fits, and take accordingly long.
 """
 
 from collections.abc import Mapping
@@ -12,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbtime.functions.draws import DEFAULT_SEED
-from curbtime.models import evaluation, tuning
+from curbtime.models import evaluation, scoring, tuning
+from curbtime.models.catalog import Catalog
 from curbtime.models.duration_model import DurationModel
 from curbtime.models.examples import TrainingSet, labelled_examples
 from curbtime.models.settings import (
@@ -23,7 +23,6 @@ from curbtime.models.settings import (
     ForestSettings,
     Ranges,
     Settings,
-    shortened,
 )
 from curbtime.operators import cleaning
 from curbtime.operators.features import MODEL_INPUTS
@@ -35,9 +34,7 @@ from curbtime.sources.outputs import OutputFolder
 from curbtime.sources.storage import materialized
 from curbtime.sources.tables import load
 
-# The cheap end of the search ranges.
-SMALL_FORESTS: Ranges = {"trees": (50, 80), "max_depth": (5, 9)}
-SHORT_BOOSTING: Ranges = {"rounds": (100, 130), "max_depth": (3, 4)}
+PUBLISHED_MODELS = {"random_forest": DEFAULT_SETTINGS["random_forest"]}
 
 
 def _all_examples(spark: SparkSession, data_dir: str) -> TrainingSet:
@@ -147,19 +144,29 @@ def train_and_rank_models(
     return train.train_and_rank(dataset, folder, settings)
 
 
-def compare_models_cross_validated(
+def publish_trained_models(
     spark: SparkSession,
     data_dir: str,
-    settings: Mapping[str, Settings] = COMPARISON_SETTINGS,
-    shorten: int = 5,
+    output: str | None = None,
+    settings: Mapping[str, Settings | None] = PUBLISHED_MODELS,
 ) -> DataFrame:
-    """Training, test and five-fold cross-validation scores of the model types, ranked.
+    """Train tree models, publish them as a ``catalog``, and predict every request with each."""
+    folder = OutputFolder.at(spark, output, "training")
+    train_and_rank_models(spark, data_dir, folder.root, settings)
+    train.publish_ranked(folder, folder.child("catalog"))
+    catalog = Catalog.load(spark, folder.path("catalog"))
+    requests = load(spark, data_dir, "trip_requests").withColumn(
+        "selected_models", F.lit(list(catalog.models)).cast("array<string>")
+    )
+    return scoring.predictions_by_model(scoring.score_requests(requests, catalog), catalog)
+
 
-    By default each ensemble is ``shortened`` to a fifth of its trees; ``shorten=1`` fits them all.
-    """
+def compare_models_cross_validated(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, Settings] = COMPARISON_SETTINGS
+) -> DataFrame:
+    """Training, test and five-fold cross-validation scores of the model types, ranked."""
     holdout = train.Holdout(load(spark, data_dir, "trips"))
-    fitted = {name: shortened(chosen, shorten) for name, chosen in settings.items()}
-    return evaluation.compare_models(holdout.train, holdout.val, fitted)
+    return evaluation.compare_models(holdout.train, holdout.val, settings)
 
 
 def _report_search(spark: SparkSession, search: tuning.Search, output: str | None) -> DataFrame:
@@ -173,14 +180,10 @@ def tune_random_forest(
     output: str | None = None,
     trials: int = tuning.DEFAULT_TRIALS,
     seed: int = DEFAULT_SEED,
-    ranges: Ranges | None = SMALL_FORESTS,
-    shapes: int | None = 5,
+    ranges: Ranges | None = None,
+    shapes: int | None = None,
 ) -> DataFrame:
-    """The cross-validated error of every forest tried; the best settings are stored.
-
-    By default the trials are small forests with five different leaf limits. ``None`` for both
-    ``ranges`` and ``shapes`` searches the full ranges with independent trials.
-    """
+    """The cross-validated error of every forest tried; the best settings are stored."""
     examples = _all_examples(spark, data_dir)
     search = tuning.tune("random_forest", examples, trials, seed, ranges=ranges, shapes=shapes)
     return _report_search(spark, search, output)
@@ -192,15 +195,11 @@ def tune_boosting(
     output: str | None = None,
     trials: int = tuning.DEFAULT_TRIALS,
     seed: int = DEFAULT_SEED,
-    ranges: Ranges | None = SHORT_BOOSTING,
-    shapes: int | None = 4,
+    ranges: Ranges | None = None,
+    shapes: int | None = None,
     model_type: str = "boosting_light",
 ) -> DataFrame:
-    """The cross-validated error of every boosting model tried; the best settings are stored.
-
-    By default the trials are four shallow models, each stopped after various numbers of rounds.
-    ``None`` for both ``ranges`` and ``shapes`` searches the full ranges with independent trials.
-    """
+    """The cross-validated error of every boosting model tried; the best settings are stored."""
     examples = _all_examples(spark, data_dir)
     search = tuning.tune(model_type, examples, trials, seed, ranges=ranges, shapes=shapes)
     return _report_search(spark, search, output)

@@ -19,10 +19,13 @@ from curbtime.models.settings import RidgeSettings
 from curbtime.operators import cleaning, monitoring
 from curbtime.operators.batches import map_arrow_batches
 from curbtime.operators.features import MODEL_FEATURES
+from curbtime.operators.frames import local_table
 from curbtime.operators.patterns import hourly_demand
 from curbtime.operators.ranking import latest_per_key
 from curbtime.schema import DURATION, LABEL, PICKUP_TIME, PREDICTION
 from curbtime.sources.outputs import OutputFolder
+from curbtime.sources.storage import exists
+from curbtime.sources.tables import read_table
 from curbtime.sources.upserts import UpsertTable
 from curbtime.streaming import runner
 
@@ -37,9 +40,21 @@ def append_examples(
 def append_answers(
     requests: DataFrame, catalog: Catalog, output: OutputFolder, interval: str | None = None
 ) -> DataFrame:
-    """Append one answer per request to the table ``answers``. The models are broadcast once."""
-    answers = scoring.best_answers(scoring.score_requests(requests, catalog), catalog)
-    return runner.append(answers, output, "answers", interval)
+    """Append one answer per request to the table ``answers``.
+
+    Each batch has a folder of its own in the table, which it replaces if it is run again.
+    """
+    features = scoring.scorable(requests, catalog)
+    score = scoring.request_scorer(output.spark, catalog)
+
+    def answer(batch: DataFrame, batch_no: int) -> None:
+        output.table(f"answers/batch_no={batch_no}", scoring.best_answers(score(batch), catalog))
+
+    if not exists(output.spark, output.path("answers")):
+        # An empty batch gives the table its columns before any request has arrived.
+        answer(local_table(output.spark, [], features.schema), 0)
+    runner.run(features.writeStream.foreachBatch(answer), output, interval)
+    return read_table(output.spark, output.path("answers")).drop("batch_no")
 
 
 def track_hourly_demand(

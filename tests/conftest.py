@@ -28,6 +28,11 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(data_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("awkward"))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from curbtime.models import kernels, scoring
+from curbtime.models import attribution, kernels, scoring
 from curbtime.models.attribution import Explanations
 from curbtime.models.catalog import Catalog, catalog_status
 from curbtime.models.duration_model import DurationModel
@@ -22,7 +22,7 @@ from curbtime.plans.answer import answer_requests
 from curbtime.queries import explanation
 from curbtime.schema import LABEL, MODEL_TREES, PREDICTION, SAVED_MODELS
 from curbtime.sources.tables import load, read_table
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql
 from tests.rows import SMALL_MODELS, column
 
 
@@ -86,7 +86,8 @@ def test_kernels_equal_the_definitions_on_random_trees(seed):
     outputs = [sum(_output(tree, row, dict.fromkeys(row, True)) for tree in trees) for row in rows]
     np.testing.assert_allclose(kernels.leaf_sums(model.nodes, matrix), outputs, atol=1e-12)
     shapley = [sum(_shapley(tree, row) for tree in trees) for row in rows]
-    np.testing.assert_allclose(kernels.shapley_sums(model.nodes, matrix), shapley, atol=1e-11)
+    found = kernels.shapley_sums(kernels.with_paths(model.nodes), matrix)
+    np.testing.assert_allclose(found, shapley, atol=1e-11)
     assert model.expected_output == pytest.approx(sum(_output(tree, rows[0], {}) for tree in trees))
 
 
@@ -193,7 +194,7 @@ def test_a_model_too_large_to_broadcast_is_explained_in_blocks(holdout, output):
     for max_nodes, blocks in ((1000, 1), (30, 3)):
         ensembles = list(stored_ensembles(output, MODEL_FEATURES, max_nodes))
         assert len(ensembles) == blocks
-        rows = Explanations.of_sum(ensembles, holdout.val.examples).rows.orderBy("id").toPandas()
+        rows = Explanations.of(ensembles, holdout.val.examples).rows.orderBy("id").toPandas()
         figures = rows[PREDICTION], rows.expected_log, np.stack(rows.attributions)
         results.append(np.column_stack(figures))
     np.testing.assert_allclose(*results, atol=1e-12)
@@ -201,6 +202,28 @@ def test_a_model_too_large_to_broadcast_is_explained_in_blocks(holdout, output):
     np.testing.assert_allclose(results[0][:, 0], direct)
 
 
+def test_rows_are_dealt_out_by_rows_times_nodes(spark, data_dir, holdout, monkeypatch):
+    (forest,) = Catalog.load(spark, data_dir).model("random_forest")
+    monkeypatch.setattr(attribution, "VISITS_PER_TASK", 100 * forest.node_count)
+    rows = Explanations.of([forest], holdout.examples).rows
+    sizes = column(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert len(sizes) == math.ceil(sum(sizes) / 100) and max(sizes) < 150
+
+
+def test_a_catalog_in_many_blocks_scores_like_one(spark, data_dir, holdout):
+    requests = load(spark, data_dir, "trip_requests")
+    whole, cut = Catalog.load(spark, data_dir), Catalog.load(spark, data_dir, max_nodes=3000)
+    assert (whole.block_count, whole.unusable) == (1, cut.unusable)
+    split_model = next(name for name in cut.models if len(list(cut.model(name))) > 1)
+    for job in (
+        lambda models: scoring.predictions_by_model(scoring.score_requests(requests, models), cut),
+        lambda models: scoring.leaderboard(holdout.examples, models),
+        lambda models: scoring.serving_skew(requests, models),
+        lambda models: scoring.departure_sweep(requests, models, split_model),
+    ):
+        assert_same_rows(job(cut), job(whole))
+
+
 def _catalog_tables(spark, trees: dict[str, list[dict] | None]):
     listed = [(name, "boosting", 0.5, 0.0, 1.0, ["hour"], None, None) for name in trees]
     stored = [(no, name, nodes) for no, (name, nodes) in enumerate(trees.items()) if nodes]
@@ -219,7 +242,7 @@ def test_unusable_models_are_recorded_and_skipped(spark, data_dir, output):
         "stray": _stump("month"),
         "ok": _stump(),
     }
-    catalog = Catalog.from_tables(*_catalog_tables(spark, trees))
+    catalog = Catalog(*_catalog_tables(spark, trees))
     assert list(catalog.models) == ["ok"]
     with pytest.raises(ValueError, match="outside its tree"):
         catalog.model("dangling")
@@ -235,7 +258,7 @@ def test_unusable_models_are_recorded_and_skipped(spark, data_dir, output):
 def test_a_catalog_without_usable_models(spark, data_dir, output):
     tables = _catalog_tables(spark, {"absent": None})
     assert column(catalog_status(*tables), "is_default") == [False]
-    catalog, requests = Catalog.from_tables(*tables), load(spark, data_dir, "trip_requests")
+    catalog, requests = Catalog(*tables), load(spark, data_dir, "trip_requests")
     scored = scoring.score_requests(requests, catalog)
     assert scoring.predictions_by_model(scored, catalog).count() == 0
     with pytest.raises(ValueError, match="no stored model is usable"):

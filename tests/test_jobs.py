@@ -3,19 +3,27 @@
 import glob
 import json
 import os
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from curbtime import cli
+from curbtime.city import SERVING
+from curbtime.models.catalog import Catalog
 from curbtime.models.duration_model import DurationModel
+from curbtime.models.examples import TrainingSet
+from curbtime.models.scoring import request_features
+from curbtime.models.settings import ForestSettings
 from curbtime.operators import cleaning
 from curbtime.operators.features import MODEL_FEATURES, with_model_features
-from curbtime.plans import ingest, prepare, sample
+from curbtime.plans import ingest, predict, prepare, sample
+from curbtime.plans.train import publish_ranked, train_and_rank
 from curbtime.queries import cleaning as cleaning_queries
 from curbtime.queries import features, profiling, sampling, scoring, training
 from curbtime.queries.features_sql import LABELLED_EXAMPLES
 from curbtime.schema import DURATION, LABEL
+from curbtime.sources.datasets import Dataset
 from curbtime.sources.tables import load, read_table, table_path, write_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import HEADER, SMALL_MODELS, column, trip_line
@@ -38,6 +46,7 @@ def test_prepared_dataset_and_its_rerun(spark, awkward_dir, trips, output):
         "target_column": LABEL,
         "train_samples": sizes["train"],
         "val_samples": sizes["val"],
+        "profile": "training",
     }
     assert min(column(read_table(spark, output.path("cleaning_funnel.csv")), "rows_left")) == total
     by_split = read_table(spark, output.path("label_by_split.csv"))
@@ -97,6 +106,8 @@ def test_the_sample_can_stand_in_for_the_training_file(spark, data_dir, output):
     )
     assert (train.columns, test.columns, train.count()) == (["id", DURATION], ["id"], 30)
     assert all("/sample.csv/" in name for name in train.inputFiles())
+    smaller, _ = sample.load_train_and_test(spark, *paths, sample_folder=output, sample_size=50)
+    assert smaller.count() == 50
 
 
 def test_models_are_ranked_stored_and_reported(spark, data_dir, output):
@@ -134,11 +145,50 @@ def test_prediction_runs_end_to_end_and_resumes(spark, awkward_dir, output):
     assert_same_rows(again, first)
 
 
+def test_a_rerun_redoes_the_stages_whose_inputs_or_settings_changed(trips, output):
+    def run(training_trips, new_trips, trees: int) -> list[set[str]]:
+        model = DurationModel("random_forest", ForestSettings(trees, max_depth=1))
+        result = predict.predict_end_to_end(training_trips, new_trips, output, model)
+        assert_same_rows(result.select("id"), new_trips.select("id").distinct())
+        return [_files(output.path(stage)) for stage in ("dataset", "model", "predictions.csv")]
+
+    fewer = trips.where("vendor_id = 1")
+    runs = [run(trips, trips, 1), run(trips, fewer, 1), run(trips, fewer, 2), run(fewer, fewer, 2)]
+    assert [sum(map(set.__eq__, *pair)) for pair in pairwise(runs)] == [2, 1, 0]
+
+
+def test_a_model_is_trained_and_published_under_its_own_profile(spark, trips, output):
+    model = DurationModel("ridge", profile=SERVING)
+    predicted = predict.predict_end_to_end(trips, trips, output, model)
+    examples = TrainingSet(Dataset.read(output.child("dataset")).train, profile=SERVING)
+    assert max(column(examples.examples, "manhattan_distance")) < 1
+    assert_same_rows(predicted, predict.predict_durations(model.fit(examples), trips), 1e-6)
+
+    forest = {"random_forest": SMALL_MODELS["random_forest"]}
+    train_and_rank(Dataset.read(output.child("dataset")), output, forest)
+    publish_ranked(output, output)
+    assert Catalog.load(spark, output.root, profile=SERVING).models == ("random_forest",)
+    assert "serving features" in Catalog.load(spark, output.root).unusable["random_forest"]
+
+
+def test_published_models_predict_like_the_fitted_ones(spark, data_dir, output):
+    settings = {name: SMALL_MODELS[name] for name in ("random_forest", "boosting_light")}
+    published = training.publish_trained_models(spark, data_dir, output.root, settings)
+    requests = request_features(load(spark, data_dir, "trip_requests"))
+    for name in settings:
+        own = DurationModel.load(output.child(f"models/{name}")).predict(requests)
+        by_catalog = published.where(f"model_name = '{name}'").drop("model_name")
+        assert_same_rows(by_catalog, own.select(by_catalog.columns))
+
+
 def test_commands_chain_from_raw_trips_to_answers(spark, data_dir, output, capsys):
     trips, requests = table_path(data_dir, "trips"), table_path(data_dir, "trip_requests")
     dataset, trained = output.path("dataset"), output.path("trained")
     cli.main(["prepare", trips, dataset])
-    cli.main(["train", dataset, trained, "--models", "ridge", "random_forest", "--shorten", "25"])
+    tuned = ["--settings", json.dumps({"random_forest": {"max_depth": 7}}), "--shorten", "25"]
+    cli.main(["train", dataset, trained, "--models", "ridge", "random_forest", *tuned])
+    forest = DurationModel.load(output.child("trained/models/random_forest"))
+    assert (forest.settings.trees, forest.settings.max_depth) == (4, 7)
     cli.main(["answer", requests, f"{trained}/catalog", output.root])
     answers = read_table(spark, output.path("answers")).where("seconds IS NOT NULL")
     assert set(column(answers, "model_name")) == {"random_forest"}

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from curbtime.city import SERVING
@@ -24,6 +25,7 @@ from curbtime.models.settings import (
 )
 from curbtime.operators.features import MODEL_FEATURES
 from curbtime.operators.sampling import with_fold
+from curbtime.plans.train import Holdout
 from curbtime.queries import streams, training
 from curbtime.queries.features_sql import LABELLED_EXAMPLES, TRAINING_FEATURES
 from curbtime.schema import LABEL, PREDICTION
@@ -91,7 +93,9 @@ def test_tree_models_are_accurate_on_held_out_trips(spark, data_dir, holdout, ou
 
 
 @pytest.mark.parametrize("name", ["ridge", "random_forest", "boosting_light"])
-def test_fits_repeat_exactly_and_survive_storage(spark, holdout, output, name):
+def test_fits_repeat_exactly_and_survive_storage(spark, trips, output, name):
+    holdout = Holdout(trips, profile=SERVING)
+
     def predictions(model):
         return model.predict(holdout.val.examples).select("id", PREDICTION).toArrow()
 
@@ -104,11 +108,33 @@ def test_fits_repeat_exactly_and_survive_storage(spark, holdout, output, name):
     assert_same_rows(predictions(loaded), predictions(model), tolerance=0)
     assert_same_rows(loaded.importances(spark), model.importances(spark))
 
-    shuffled = holdout.train.examples.repartition(3)
-    again = DurationModel(name, SMALL_MODELS[name], seed=7).fit(shuffled)
+    shuffled = holdout.train.over(holdout.train.examples.repartition(3))
+    again = DurationModel(name, SMALL_MODELS[name], seed=7, profile=SERVING).fit(shuffled)
     assert_same_rows(predictions(again), predictions(model))
 
 
+@pytest.mark.parametrize("name", ["random_forest", "boosting_light"])
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch, name):
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b")
+    rows = rows.withColumn("y", F.expr("a * b + a + sin(7 * id) / 5"))
+    predictions = []
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = DurationModel(name, SMALL_MODELS[name]).fit(TrainingSet(rows, ["a", "b"], "y"))
+        predictions.append(model.predict(rows).toArrow())
+    assert_same_rows(*predictions)
+
+
+def test_boosting_can_stop_on_a_validation_set(spark):
+    rows = spark.range(400).selectExpr("id", "id % 2 AS a", "id DIV 2 % 2 AS b")
+    train = TrainingSet(rows.withColumn("y", F.expr("10 * a + 2 * b")), ["a", "b"], "y")
+    weaker_b = train.over(rows.withColumn("y", F.expr("10 * a + 0.5 + b")))
+    model = DurationModel("gradient_boosting", BoostingSettings(50, 1, 0.3, row_share=1.0))
+    assert len(model.fit(train, stop_on=weaker_b).regressor.rmse_by_round(train)) == 3
+    with pytest.raises(ValueError, match="round by round"):
+        DurationModel("ridge").fit(train, stop_on=weaker_b)
+
+
 def test_a_boosting_round_removes_its_learning_rate_of_the_residual(spark):
     rows = spark.range(400).selectExpr("id", "id % 2 AS a", "id DIV 2 % 2 AS b")
     examples = TrainingSet(rows.withColumn("y", F.expr("10 * a + 2 * b")), ["a", "b"], "y")
@@ -137,7 +163,7 @@ def test_distance_leads_the_forests_importances(spark, data_dir):
 
 def test_comparison_ranks_by_cross_validated_error(spark, data_dir):
     settings = {name: SMALL_MODELS[name] for name in ("ridge", "random_forest")}
-    table = training.compare_models_cross_validated(spark, data_dir, settings, shorten=1)
+    table = training.compare_models_cross_validated(spark, data_dir, settings)
     best, other = table.orderBy("model_rank").collect()
     assert (best.model, other.model) == ("random_forest", "ridge")
     assert best.train_rmse < best.cv_rmse_mean < other.cv_rmse_mean
@@ -169,6 +195,15 @@ def test_trials_that_share_a_fit_score_like_separate_fits(spark, data_dir, holdo
     assert model.cv_scores["rmse_mean"] < shortest.cv_rmse
 
 
+def test_the_deep_model_is_tuned_without_a_leaf_limit(spark, data_dir):
+    ranges = {"rounds": (1, 2), "max_depth": (2, 2)}
+    table = training.tune_boosting(
+        spark, data_dir, trials=2, ranges=ranges, shapes=1, model_type="boosting_deep"
+    )
+    assert "max_leaves" not in table.columns
+    assert all(1 <= row.min_leaf_rows <= 10 and row.cv_rmse < 1 for row in table.collect())
+
+
 def test_a_pruned_forest_scores_like_one_grown_shallower(holdout):
     deep = SMALL_MODELS["random_forest"]
     sizes = [deep, replace(deep, max_depth=2)]
@@ -181,7 +216,7 @@ def test_a_pruned_forest_scores_like_one_grown_shallower(holdout):
 
 
 def test_a_forest_in_parts_and_blocks_acts_as_one(holdout, output, monkeypatch):
-    monkeypatch.setattr(trees, "_MIN_PART_NODES", 300)
+    monkeypatch.setattr(trees, "_TREES_PER_PART", 3)
     whole = SMALL_MODELS["random_forest"]
     DurationModel("random_forest", whole).fit(holdout.train).save(output)
     model = DurationModel.load(output)
@@ -218,6 +253,8 @@ def test_misuse_is_refused(holdout, output):
         DurationModel("ridge", ForestSettings())
     with pytest.raises(ValueError, match="no search ranges"):
         tuning.tune("gradient_boosting", holdout.train)
+    with pytest.raises(ValueError, match="reads serving features"):
+        DurationModel("ridge", profile=SERVING).fit(holdout.train)
     with pytest.raises(FileNotFoundError):
         DurationModel.load(output)
     for name in ("ridge", "random_forest"):

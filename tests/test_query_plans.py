@@ -5,6 +5,7 @@ import re
 import pytest
 
 from curbtime.cli import named_queries
+from curbtime.plans.prepare import preprocess
 from tests.comparing import plan_of
 
 
@@ -45,6 +46,33 @@ def test_statistics_are_attached_without_a_shuffle(plan):
     assert (_count("BroadcastHashJoin", attached), _count("Exchange", attached)) == (2, 0)
 
 
-@pytest.mark.parametrize("name", ["score_requests", "serving_skew_report", "tree_attributions"])
+def _shuffle_widths(plan: str, key: str) -> list[int]:
+    """The number of columns in each shuffle that has ``key`` among its keys."""
+    found = re.findall(r"\) Exchange\nInput \[(\d+)\].*\nArguments: (.*)", plan)
+    return [int(width) for width, keys in found if f"{key}#" in keys]
+
+
+def test_profiles_shuffle_distinct_values_in_narrow_rows(plan):
+    statistics, dictionary = plan("summary_statistics"), plan("data_dictionary")
+    assert (_shuffle_widths(statistics, "value"), _count("Scan parquet", statistics)) == ([2], 2)
+    assert (_shuffle_widths(dictionary, "value"), _count("Scan parquet", dictionary)) == ([3], 1)
+    assert "Expand" not in statistics + dictionary
+
+
+def test_preprocessing_reads_the_raw_trips_once(spark, trips, output):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    preprocess(trips.mapInArrow(counted, trips.schema), output).collect()
+    assert rows_read.value == trips.count()
+
+
+@pytest.mark.parametrize(
+    "name", ["score_requests", "serving_skew_report", "tree_attributions", "local_explanations"]
+)
 def test_rows_cross_into_python_once(plan, name):
     assert _count("ArrowEvalPython", plan(name)) == 1

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
+from curbtime.models import scoring
 from curbtime.models.catalog import Catalog
 from curbtime.models.duration_model import DurationModel
 from curbtime.models.examples import labelled_examples
@@ -70,6 +71,13 @@ def test_requests_are_answered_once(spark, data_dir, tmp_path, output):
     assert_same_rows(answers.select("request_id"), requests.select("request_id").distinct())
 
 
+def test_a_catalog_in_many_blocks_answers_a_stream_like_a_table(spark, data_dir, tmp_path, output):
+    requests, whole = load(spark, data_dir, "trip_requests"), Catalog.load(spark, data_dir)
+    arriving = Inbox(spark, tmp_path / "requests", TRIP_REQUESTS).after(requests)
+    answers = jobs.append_answers(arriving, Catalog.load(spark, data_dir, max_nodes=3000), output)
+    assert_same_rows(answers, scoring.best_answers(scoring.score_requests(requests, whole), whole))
+
+
 def test_a_late_trip_counts_after_a_wrongly_dated_one(spark, inbox, output):
     future = datetime(2030, 1, 1)
     first = trip_table(spark, trip("a"), trip("wrong", pickup_datetime=future))

@@ -23,9 +23,11 @@ def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centers) ** 2).sum(axis=2)
 
 
-def test_fitted_zones_are_settled_and_stored(spark, awkward_dir, output):
-    report = queries.zones_fit(spark, awkward_dir, output.root).orderBy("cluster_no").toPandas()
-    valid = cleaning.valid(load(spark, awkward_dir, "trips")).toPandas()
+@pytest.mark.parametrize("tables", ["awkward_dir", "larger_dir"])
+def test_fitted_zones_are_settled_and_stored(spark, request, tables, output):
+    folder = request.getfixturevalue(tables)
+    report = queries.zones_fit(spark, folder, output.root).orderBy("cluster_no").toPandas()
+    valid = cleaning.valid(load(spark, folder, "trips")).toPandas()
     stored = Zones.from_table(load(spark, output.root, "zone_centers"))
     for end in TRIP_ENDS:
         zones, points = report[report.trip_end == end], _points(valid, end)
@@ -43,16 +45,17 @@ def test_fitted_zones_are_settled_and_stored(spark, awkward_dir, output):
         assert inertia.sum() < 0.1 * len(points) * points.var(axis=0).sum()
 
 
-def test_many_points_are_clustered_by_map_cell_with_their_full_weight(spark):
+@pytest.mark.parametrize("cell_degrees", [None, 5e-4])
+def test_merged_points_are_clustered_with_their_full_weight(spark, cell_degrees):
     random = np.random.default_rng(7)
     downtown, taxi_rank = random.normal([40.7, -74.0], 0.01, (6000, 2)), [[40.71, -74.01]] * 6000
     groups = [random.normal([40.6, -73.8], 0.01, (6000, 2)), np.vstack([downtown, taxi_rank])]
     schema = ", ".join(f"{end}_latitude double, {end}_longitude double" for end in TRIP_ENDS)
     table = local_table(spark, np.tile(np.vstack(groups), 2).tolist(), schema)
-    zones = fit_zones(table, zones=2)
+    zones = fit_zones(table, zones=2, cell_degrees=cell_degrees)
     centers = [center[1:] for center in zones.centers["pickup"]]
     np.testing.assert_allclose(centers, [points.mean(axis=0) for points in groups], atol=1e-9)
-    assert fit_zones(table.repartition(5), zones=2) == zones
+    assert fit_zones(table.repartition(5), zones=2, cell_degrees=cell_degrees) == zones
 
 
 @pytest.mark.parametrize(("distinct", "expected"), [(0, 0), (3, 3), (22, 20)])
