@@ -80,7 +80,7 @@ class CurrentTrips:
         (last,) = plan.agg(F.max("batch_no")).first()
         if last is None:
             return 0
-        staging = storage.new_folder(spark, "deliveries")
+        staging = storage.scratch_path(spark)
         plan.write.partitionBy("batch_no").parquet(f"{staging}/files")
         source.lines_of(plan).write.partitionBy("batch_no").parquet(f"{staging}/lines")
 

@@ -33,6 +33,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/curbtime/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A place for an intermediate table, in a folder made here and removed when Spark exits."""
+    folder = new_folder(spark, "scratch")
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return f"{folder}/table"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute a table once, into the shared folder, for use in several branches of a plan."""
     shared_folder(df.sparkSession)
@@ -41,7 +50,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def materialized(df: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: better for large tables read column by column."""
-    path = new_folder(df.sparkSession, "table")
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
