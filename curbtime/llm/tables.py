@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbtime.sources.storage import new_folder
+from curbtime.sources.storage import scratch_path
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,7 +32,7 @@ def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
 def stored(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a table once, as Parquet, and free the shuffle files that led to it."""
     spark = df.sparkSession
-    path = new_folder(spark, "corpus")
+    path = scratch_path(spark)
     with _dropping_shuffle_files(spark):
         df.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -46,7 +46,7 @@ def stored_in_buckets(df: DataFrame, key: str) -> DataFrame:
     spark, name = df.sparkSession, f"curbtime_{uuid.uuid4().hex}"
     writer = df.write.options(**_PARQUET_OPTIONS).bucketBy(shuffle_partitions(spark), key)
     with _dropping_shuffle_files(spark):
-        writer.saveAsTable(name, format="parquet", path=new_folder(spark, "corpus"))
+        writer.saveAsTable(name, format="parquet", path=scratch_path(spark))
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table
