@@ -48,7 +48,8 @@ _SLICE_BYTES = 16 * 2**20
 _SLICE_SUFFIXES = 2**18
 _MESSAGE_SUFFIXES = 2**15
 
-# One k-gram in so many is probed. Those seen often enough are avoided, the most frequent first.
+# One k-gram in so many is probed. It is avoided if it is seen so often, and in such a share of the
+# probes that at most so many can be.
 _PROBE_EVERY = 256
 _MIN_SIGHTINGS = 3
 _MAX_FREQUENT = 2**20
@@ -59,8 +60,8 @@ _FOUND = "doc_id bigint, start int, end int, shard bigint, step int, text binary
 _REMOVAL = "removed array<struct<start: int, end: int>>, kept binary"
 
 
-def _frequent_kgrams(docs: DataFrame, k: int) -> np.ndarray:
-    """The hashes of k-grams that occur about a thousand times or more. They affect no result."""
+def _frequent_kgrams(docs: DataFrame, total_bytes: int, k: int) -> np.ndarray:
+    """The hashes of the k-grams that would crowd a shard. Which they are affects no result."""
 
     def probe(batch: pa.RecordBatch) -> Iterator[Columns]:
         data, _ = text_bytes(batch["text"])
@@ -71,8 +72,8 @@ def _frequent_kgrams(docs: DataFrame, k: int) -> np.ndarray:
             yield {"hash": kgram_hashes(kgrams.ravel(), k)[::k].astype(np.int64)}
 
     seen = map_texts(docs.select("text"), probe, "hash bigint").groupBy("hash").count()
-    often = seen.where(F.col("count") >= _MIN_SIGHTINGS).orderBy(F.desc("count"), "hash")
-    return often.limit(_MAX_FREQUENT).toArrow()["hash"].to_numpy().astype(np.uint64)
+    often = max(_MIN_SIGHTINGS, total_bytes / _PROBE_EVERY / _MAX_FREQUENT)
+    return seen.where(F.col("count") >= often).toArrow()["hash"].to_numpy().astype(np.uint64)
 
 
 def _gathered(runs: Iterable[Selections]) -> Iterator[Selections]:
@@ -178,8 +179,9 @@ class SuffixIndex:
         if not 2 <= min_bytes < 2**14:
             raise ValueError(f"min_bytes must be from 2 to {2**14 - 1}, got {min_bytes}")
         shape = Shape(min_bytes, min(ANCHOR_BYTES, min_bytes // 2))
-        by_size = math.ceil(growth * _total_bytes(docs) / _SHARD_BYTES)
-        frequent = _frequent_kgrams(docs, shape.anchor_bytes)
+        total_bytes = _total_bytes(docs)
+        by_size = math.ceil(growth * total_bytes / _SHARD_BYTES)
+        frequent = _frequent_kgrams(docs, total_bytes, shape.anchor_bytes)
         avoided = np.zeros(2 ** (8 * len(frequent)).bit_length(), bool)
         avoided[frequent % len(avoided)] = True
         return cls(Sharding(shape, max(by_size, shuffle_partitions(docs.sparkSession)), avoided))
@@ -225,7 +227,9 @@ class SuffixIndex:
                     yield pa.RecordBatch.from_pylist([{"shard": shard, **level}], schema)
 
         slice_bytes = min(_SLICE_BYTES, _total_bytes(docs) // batches + 1)
-        new = map_texts(docs, partial(self.sharding.messages, batches), _MESSAGE, slice_bytes)
+        # In a fixed order, a task that is run again sends every shard the same rows as before.
+        ordered = docs.sortWithinPartitions("doc_id")
+        new = map_texts(ordered, partial(self.sharding.messages, batches), _MESSAGE, slice_bytes)
         dealt = union_all([new, *self.levels.values()]).repartition(self.sharding.shards, "shard")
         return stored(dealt.sortWithinPartitions("shard", "step").mapInArrow(scan, _FOUND))
 
