@@ -20,7 +20,6 @@ from curbtime.llm.tables import shuffle_partitions, stored
 from curbtime.llm.texts import Columns, map_texts
 from curbtime.llm.token_ids import ENCODING_SLICE_BYTES, Encoder
 from curbtime.operators.frames import local_table
-from curbtime.operators.joins import lookup_join
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
@@ -145,7 +144,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rank = F.col("so_far") - F.col("number")
     in_slot = (F.col("first_rank") <= rank) & (rank < F.col("end_rank"))
     return (
-        lookup_join(numbered, counted, ["length", "lane"], "inner")
+        numbered.join(counted, ["length", "lane"])
         # A few patterns use up a length, so the plan's size depends on the capacity alone.
         .join(F.broadcast(slots), (F.col("length") == F.col("slot_length")) & in_slot)
         .withColumn("seat", rank - F.col("first_rank"))
