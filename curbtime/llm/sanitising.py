@@ -195,9 +195,9 @@ class Sanitiser:
         )
         counts = map_texts(docs.select("text"), _term_counts, "term string, documents bigint")
         terms = (
-            lookup_join(counts, stored(pairs.select("term").distinct()), ["term"], "left_semi")
-            .groupBy("term")
+            counts.groupBy("term")
             .agg(F.sum("documents").alias("with_term"))
+            .join(pairs.select("term").distinct(), "term", "left_semi")
         )
         joined = lookup_join(lookup_join(pairs, entities, ["entity"]), stored(terms), ["term"])
         information = F.log(docs.count() / F.col("with_entity"))
