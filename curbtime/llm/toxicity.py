@@ -34,7 +34,7 @@ _STEM_LETTERS = (3, 4, 5, 6, 7)
 
 # A cue is this many times as frequent in toxic texts as in others, by this many standard errors.
 _CUE_LIFT = 6.0
-_CUE_CONFIDENCE = 3.0
+_CUE_CONFIDENCE = 2.0
 
 _CRF_PENALTY = 0.3
 _POOLING_PENALTY = 0.1
