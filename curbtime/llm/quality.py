@@ -92,7 +92,7 @@ def _normalise(vectors: np.ndarray) -> None:
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A unit vector per slot; zero for a slot whose words never had a neighbour."""
+    """A unit vector per slot, made in equal parts of its contexts and its own index vector."""
 
     vectors: np.ndarray
 
@@ -105,6 +105,10 @@ class WordVectors:
         seen = vectors.any(axis=1, keepdims=True)
         np.subtract(vectors, vectors.sum(axis=0) / max(int(seen.sum()), 1), out=vectors, where=seen)
         _normalise(vectors)
+        # Its own index vector keeps a word apart from others that keep the same company.
+        for number, dimension in enumerate(index_dimensions(seed)):
+            vectors[np.arange(SLOTS), dimension] += (-1) ** number / np.sqrt(2 * _INDEX_PAIRS)
+        _normalise(vectors)
         return cls(vectors)
 
     def pool(self, texts: pa.Array) -> np.ndarray:
