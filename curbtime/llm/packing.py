@@ -18,12 +18,13 @@ from curbtime.llm.arrays import bounds_of, expand
 from curbtime.llm.documents import id_and_text
 from curbtime.llm.tables import shuffle_partitions, stored
 from curbtime.llm.texts import Columns, map_texts
-from curbtime.llm.token_ids import ENCODING_SLICE_BYTES, Encoder
+from curbtime.llm.token_ids import Encoder
 from curbtime.operators.frames import local_table
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
 
+_SLICE_BYTES = 4 * 2**20
 _ID_TYPE = np.dtype("<u4")
 
 
@@ -118,7 +119,7 @@ def cut_into_pieces(
         }
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_texts(id_and_text(docs), cut, schema, ENCODING_SLICE_BYTES)
+    return map_texts(id_and_text(docs), cut, schema, _SLICE_BYTES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -17,11 +17,14 @@ from sentencepiece import SentencePieceProcessor
 from curbtime.llm.arrays import bounds_of, lists, preceding, structs
 from curbtime.llm.lattice import Lattice
 from curbtime.llm.texts import per_text, text_bytes
-from curbtime.llm.token_ids import ENCODING_SLICE_BYTES, distinct_words, ids_by_text
+from curbtime.llm.token_ids import distinct_words, ids_by_text
 
 # Stands for a space, and so marks the beginning of a word.
 MARK = "▁"
 
+# The words of so much text share one trie.
+_SLICE_BYTES = 8 * 2**20
+
 
 class _Vocabulary:
     """A loaded model: its pieces as a lattice, their ids, and the bytes that each id stands for."""
@@ -103,7 +106,7 @@ class PieceCodec:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids of a text."""
-        return per_text(self._encode, "array<int>", text, ENCODING_SLICE_BYTES)
+        return per_text(self._encode, "array<int>", text, _SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some ids; empty for null. Null ids are skipped, and bad UTF-8 is replaced."""
@@ -126,7 +129,7 @@ class PieceCodec:
             return structs(ids=ids, decoded=self._decode(ids))
 
         result = "struct<ids: array<int>, decoded: string>"
-        return per_text(both_ways, result, text, ENCODING_SLICE_BYTES)
+        return per_text(both_ways, result, text, _SLICE_BYTES)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         vocabulary = self._vocabulary

@@ -1,8 +1,8 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word of a slice encoded only once."""
+"""Token ids from a ``tokenizers`` file, with the common words encoded only once per task."""
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
@@ -11,16 +11,18 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from curbtime.llm.arrays import bounds_of, distinct, lists
+from curbtime.llm.arrays import bounds_of, lists
 from curbtime.llm.texts import LETTER, character_kinds, strings, text_bytes
 
-# Most words of so much text are repeats.
-ENCODING_SLICE_BYTES = 16 * 2**20
+# A task remembers the ids of the first words that it meets, up to this much spelling.
+_REMEMBERED_BYTES = 8 * 2**20
 
 _WORDS_PER_STRING = 64
-_STRINGS_PER_CALL = 256
+_STRINGS_PER_CALL = 16
+_IDS = pa.list_(pa.uint32())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -44,6 +46,30 @@ def ids_by_text(ids_by_word: pa.ListArray, codes: pa.Array, bounds: np.ndarray)
     return lists(spelled.offsets.to_numpy()[bounds], spelled.values)
 
 
+def _spaces_before_letters(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    found = data == ord(" ")
+    found[:-1] &= character_kinds(data)[1:] == LETTER
+    found[bounds[bounds > 0] - 1] = False
+    return found
+
+
+class _Memory:
+    """Words with their ids. The frequent ones are met early, so nothing needs to be evicted."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """The ids of distinct words, of which only the unknown ones are passed to ``encode``."""
+        place = np.array(pc.index_in(words, self._words).fill_null(-1))
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode(new)])
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(place)
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer's definition, which travels with the tasks, so executors need no file."""
@@ -55,8 +81,14 @@ class Encoder:
         """Read a tokenizer in the JSON format of the ``tokenizers`` library."""
         return cls(Path(path).read_text(encoding="utf-8"))
 
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _Memory()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core. A pool of threads would only hold on to memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -86,24 +118,22 @@ class Encoder:
         parts = []
         for some in batched(texts, _STRINGS_PER_CALL):
             found = self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32())))
-        return pa.chunked_array(parts, pa.list_(pa.uint32())).combine_chunks()
+            parts.append(pa.array([encoding.ids for encoding in found], _IDS))
+        return pa.chunked_array(parts, _IDS).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Calls are costly, so words are strung together wherever a token is sure to begin."""
+        data, bounds = text_bytes(words)
+        apart = ~_spaces_before_letters(data, bounds)[bounds[:-1]]
+        apart[::_WORDS_PER_STRING] = True
+        ids = self._encode_each(strings(data, bounds[np.append(apart, True)]).to_pylist()).values
+        return lists(bounds_of(self._token_bytes[ids.to_numpy()]).searchsorted(bounds), ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, just as the tokenizer gives them without special tokens added."""
         if self._token_bytes is None:
             return self._encode_each(texts.to_pylist())
         data, bounds = text_bytes(texts)
-        is_cut = data == ord(" ")
-        is_cut[:-1] &= character_kinds(data)[1:] == LETTER
-        is_cut[bounds[bounds > 0] - 1] = False
-        words, word_bounds = distinct_words(data, bounds, is_cut)
-
-        # Calls are costly, so words are strung together again. A text's first word starts anew.
-        spelling, spelling_bounds = text_bytes(words.dictionary)
-        size, codes = len(words.dictionary), words.indices.to_numpy()
-        openers = codes[word_bounds[word_bounds < len(codes)]]
-        cuts = distinct(np.concatenate([openers, np.arange(0, size, _WORDS_PER_STRING), [size]]))
-        ids = self._encode_each(strings(spelling, spelling_bounds[cuts]).to_pylist()).values
-        id_bounds = bounds_of(self._token_bytes[ids.to_numpy()]).searchsorted(spelling_bounds)
-        return ids_by_text(lists(id_bounds, ids), words.indices, word_bounds)
+        words, word_bounds = distinct_words(data, bounds, _spaces_before_letters(data, bounds))
+        by_word = self._memory.ids_of(words.dictionary, self._encode_words)
+        return ids_by_text(by_word, words.indices, word_bounds)
