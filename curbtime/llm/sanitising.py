@@ -197,7 +197,7 @@ class Sanitiser:
         terms = (
             counts.groupBy("term")
             .agg(F.sum("documents").alias("with_term"))
-            .join(pairs.select("term").distinct(), "term", "left_semi")
+            .join(pairs.select("term").distinct(), "term")
         )
         joined = lookup_join(lookup_join(pairs, entities, ["entity"]), stored(terms), ["term"])
         information = F.log(docs.count() / F.col("with_entity"))
