@@ -52,11 +52,11 @@ def salted_join(
     """Shuffle join that deals the rows of each hot key out among many tasks.
 
     Only the lookup rows of hot keys are copied. ``is_hot`` must depend on the keys alone, and
-    ``how`` must not keep unmatched lookup rows. The salt is a hash of the whole row, so a task
-    that runs again sends each row to the same place.
+    ``how`` must not keep unmatched lookup rows. The salt is a hash of the row and its partition,
+    so even exact copies spread out, and a task that runs again sends each row to the same place.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(holds(is_hot), min(4 * tasks, MAX_SALTS)).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)

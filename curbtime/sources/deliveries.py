@@ -157,7 +157,7 @@ def restore_files(
 def read_restored_files(output: OutputFolder) -> DataFrame:
     """The numbered lines of the files that ``restore_files`` wrote."""
     spark, path = output.spark, output.path("files")
-    if not spark.read.text(path).inputFiles():
+    if spark.read.text(path).isEmpty():
         return local_table(spark, [], TRIP_FILE_LINES)
     reader = spark.read.schema("value string, file_name string, part bigint")
     return _numbered(reader.text(path, lineSep="\n"), F.col("file_name"), F.col("part"))
