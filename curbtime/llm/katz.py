@@ -12,7 +12,7 @@ just the entries that it uses, so neither the vocabulary nor the model has to fi
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -27,6 +27,7 @@ from curbtime.llm.ngrams import BLOCK_BYTES, Block, map_blocks, token_blocks
 from curbtime.llm.sharded_sums import MESSAGE, Layout, ShardedSums
 from curbtime.llm.tables import shuffle_partitions
 from curbtime.operators.frames import union_tagged
+from curbtime.sources.outputs import OutputFolder
 
 DEFAULT_ORDER = 2
 
@@ -118,11 +119,22 @@ class _Table(NamedTuple):
     order: int
     of_contexts: bool = False
 
+    @property
+    def name(self) -> str:
+        return f"{'contexts' if self.of_contexts else 'counts'}-{self.order}"
+
     def keys(self, block: Block) -> np.ndarray:
         return block.contexts(self.order) if self.of_contexts else block.ngrams(self.order)
 
     def layout(self, shards: int) -> Layout:
-        return Layout(shards, np.float64 if self.of_contexts else np.int64)
+        return Layout(shards, np.float64, 2) if self.of_contexts else Layout(shards, np.int64, 1)
+
+
+def _tables_up_to(order: int) -> Iterator[_Table]:
+    """A model's tables, each after those that it is computed from."""
+    yield _Table(1)
+    for length in range(2, order + 1):
+        yield from (_Table(length), _Table(length, of_contexts=True))
 
 
 @dataclass(frozen=True)
@@ -136,9 +148,9 @@ class _Excerpt:
 
     def entries(self, table: _Table) -> np.ndarray:
         """A table's values for every token."""
-        keys, places = ranked(table.keys(self.block))
-        own = self.answers.filter(pc.field("table") == str(table))
-        return table.layout(self.shards).read(own, len(keys)).take(places, axis=1)
+        _, places = ranked(table.keys(self.block))
+        own = self.answers.filter(pc.field("table") == table.name)
+        return table.layout(self.shards).read(own).take(places, axis=1)
 
     def probabilities(self, order: int) -> np.ndarray:
         """The probability of every token after the ``order - 1`` tokens before it."""
@@ -200,85 +212,96 @@ def _ask(table: _Table, shards: int, block: Block) -> pa.Table:
     return table.layout(shards).messages(block.number, distinct(table.keys(block)))
 
 
-def _map_excerpts(
-    blocks: DataFrame,
-    answers: Mapping[_Table, DataFrame],
-    excerpt_of: Callable[[Block, pa.Table], _Excerpt],
-    function: Callable[[_Excerpt], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Bring the answers to their blocks, which stay where they are."""
-
-    def apply(block: pa.Table, own_answers: pa.Table) -> pa.Table:
-        return function(excerpt_of(Block.from_row(block), own_answers))
-
-    tagged = union_tagged({str(table): rows for table, rows in answers.items()}, "table")
-    return blocks.groupBy("block").cogroup(tagged.groupBy("block")).applyInArrow(apply, schema)
-
-
+@dataclass(frozen=True)
 class KatzModel:
-    """A model fitted on a corpus, which scores that corpus or any other documents.
+    """The discounts of each order, and the stored tables of counts and of backoff weights.
 
     A null or empty text is a single end token. Repeated and missing ids are resolved by
     ``one_row_per_id``. If nothing is learned from, every token is unknown and every score is 0.
     """
 
-    def __init__(
-        self,
+    shards: int
+    discounts: tuple[Discounts, ...] = ()
+    tables: Mapping[_Table, ShardedSums] = field(default_factory=dict)
+
+    @classmethod
+    def fit(
+        cls,
         corpus: DataFrame,
         learn_from: Column | None = None,
         order: int = DEFAULT_ORDER,
         block_bytes: int = BLOCK_BYTES,
-    ) -> None:
-        """Count all n-grams up to ``order`` in the documents for which ``learn_from`` holds."""
+    ) -> tuple[Self, DataFrame]:
+        """Count all n-grams up to ``order`` in the documents for which ``learn_from`` holds.
+
+        Also returns the ``score`` of the whole corpus, whose blocks need no further lookup.
+        """
         if order < 1:
             raise ValueError(f"the order must be positive, got {order}")
         learn_from = F.lit(True) if learn_from is None else learn_from
-        self._block_bytes = block_bytes
-        self._blocks = token_blocks(corpus, learn_from, block_bytes)
-        (tokens,) = self._blocks.agg(F.sum("tokens")).first()
+        blocks = token_blocks(corpus, learn_from, block_bytes)
+        (tokens,) = blocks.agg(F.sum("tokens")).first()
         by_size = math.ceil((tokens or 0) / _SHARD_TOKENS)
-        self._shards = max(by_size, shuffle_partitions(corpus.sparkSession))
-        self._tables: dict[_Table, ShardedSums] = {}
-        self._answers: dict[_Table, DataFrame] = {}
-        self.discounts: tuple[Discounts, ...] = ()
-        for length in range(1, order + 1):
-            self._add_counts(_Table(length))
-            if length > 1:
-                self._add_weights(_Table(length, of_contexts=True))
-
-    def _excerpt_of(self) -> Callable[[Block, pa.Table], _Excerpt]:
-        return partial(_Excerpt, discounts=self.discounts, shards=self._shards)
-
-    def _add_counts(self, table: _Table) -> None:
-        messages = map_blocks(self._blocks, partial(_count, table, self._shards), MESSAGE)
-        built = ShardedSums.build(messages, table.layout(self._shards))
-        self._tables[table], self._answers[table] = built
-        self.discounts += (Discounts.of(self._tables[table]),)
-
-    def _add_weights(self, table: _Table) -> None:
-        messages = _map_excerpts(
-            self._blocks, self._answers, self._excerpt_of(), _Excerpt.context_sums, MESSAGE
-        )
-        built = ShardedSums.build(messages, table.layout(self._shards), 2, _backoff_entries)
-        self._tables[table], self._answers[table] = built
-
-    def score_corpus(self) -> DataFrame:
-        """``SCORES`` for every document of the corpus, whether it was learned from or not.
+        shards = max(by_size, shuffle_partitions(corpus.sparkSession))
+
+        model, tables, answers = cls(shards), {}, {}
+        for table in _tables_up_to(order):
+            layout = table.layout(shards)
+            if table.of_contexts:
+                sent = model._map_excerpts(blocks, answers, _Excerpt.context_sums, MESSAGE)
+                tables[table], answers[table] = ShardedSums.build(sent, layout, _backoff_entries)
+            else:
+                sent = map_blocks(blocks, partial(_count, table, shards), MESSAGE)
+                tables[table], answers[table] = ShardedSums.build(sent, layout)
+                model = cls(shards, (*model.discounts, Discounts.of(tables[table])))
+        scores = model._map_excerpts(blocks, answers, _Excerpt.scores, SCORES)
+        return replace(model, tables=tables), scores
+
+    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """The ``SCORES`` of any documents, by looking their n-grams up in the tables.
 
         ``score`` is the log10 probability of the text, and ``base_score`` that under a model of
         single words with additive smoothing. ``n_known`` counts the tokens seen in training.
         """
-        return self._scores(self._blocks, self._answers)
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """The same for other documents, by looking their n-grams up in the stored tables."""
-        blocks = token_blocks(docs, F.lit(False), self._block_bytes)
+        blocks = token_blocks(docs, F.lit(False), block_bytes)
         answers = {
-            table: sums.lookup(map_blocks(blocks, partial(_ask, table, self._shards), MESSAGE))
-            for table, sums in self._tables.items()
+            table: sums.lookup(map_blocks(blocks, partial(_ask, table, self.shards), MESSAGE))
+            for table, sums in self.tables.items()
         }
-        return self._scores(blocks, answers)
+        return self._map_excerpts(blocks, answers, _Excerpt.scores, SCORES)
 
-    def _scores(self, blocks: DataFrame, answers: Mapping[_Table, DataFrame]) -> DataFrame:
-        return _map_excerpts(blocks, answers, self._excerpt_of(), _Excerpt.scores, SCORES)
+    def save(self, folder: OutputFolder) -> None:
+        """Store the model in a new folder. ``model.json`` is written last."""
+        for table, sums in self.tables.items():
+            sums.table.write.parquet(folder.path(table.name))
+        figures = [[*own[:-1], own.shares.tolist()] for own in self.discounts]
+        folder.summary("model", {"shards": self.shards, "discounts": figures})
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> Self:
+        """The model that ``save`` stored."""
+        if (summary := folder.read_summary("model")) is None:
+            raise FileNotFoundError(f"no complete model is stored in {folder.root}")
+        shards, read = summary["shards"], folder.spark.read.parquet
+        discounts = (Discounts(*own[:-1], np.array(own[-1])) for own in summary["discounts"])
+        tables = {
+            table: ShardedSums(table.layout(shards), read(folder.path(table.name)))
+            for table in _tables_up_to(len(summary["discounts"]))
+        }
+        return cls(shards, tuple(discounts), tables)
+
+    def _map_excerpts(
+        self,
+        blocks: DataFrame,
+        answers: Mapping[_Table, DataFrame],
+        function: Callable[[_Excerpt], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Bring the answers to their blocks, which stay where they are."""
+        discounts, shards = self.discounts, self.shards
+
+        def apply(block: pa.Table, own_answers: pa.Table) -> pa.Table:
+            return function(_Excerpt(Block.from_row(block), own_answers, discounts, shards))
+
+        tagged = union_tagged({table.name: rows for table, rows in answers.items()}, "table")
+        return blocks.groupBy("block").cogroup(tagged.groupBy("block")).applyInArrow(apply, schema)

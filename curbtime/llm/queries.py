@@ -96,7 +96,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a Katz model of the documents not held out."""
     held_out = is_held_out(TEXT_FOLDS)
-    scores = KatzModel(_texts(spark, data_dir), learn_from=~held_out).score_corpus()
+    _, scores = KatzModel.fit(_texts(spark, data_dir), learn_from=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -32,10 +32,14 @@ def _unpack_keys(packed: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Layout:
-    """How many shards a table has, and the type of its values. Values have a column per key."""
+    """How many shards a table has, and the type and number of the values of each key.
+
+    Values are matrices with a column per key.
+    """
 
     shards: int
     dtype: type
+    width: int
 
     def messages(self, block: int, keys: np.ndarray, values: np.ndarray | None = None) -> pa.Table:
         """A block's distinct, ascending keys as rows for the shards; without values, to ask."""
@@ -52,12 +56,10 @@ class Layout:
             }
         )
 
-    def read(self, answers: pa.Table, keys: int) -> np.ndarray:
-        """The values in the answers to one block, in the order of its ``keys`` keys."""
+    def read(self, answers: pa.Table) -> np.ndarray:
+        """The values in the answers to one block, in the order of its keys."""
         packed = answers.sort_by("shard")["values"].to_pylist()
-        parts = [unpack(values, self.dtype) for values in packed]
-        width = sum(map(len, parts)) // keys
-        return np.hstack([part.reshape(width, -1) for part in parts])
+        return np.hstack([unpack(values, self.dtype).reshape(self.width, -1) for values in packed])
 
 
 def _answers(asked: pa.Table, keys: np.ndarray, values: np.ndarray) -> Iterator[dict]:
@@ -71,10 +73,9 @@ def _answers(asked: pa.Table, keys: np.ndarray, values: np.ndarray) -> Iterator[
 
 @dataclass(frozen=True)
 class ShardedSums:
-    """A stored table with one row per shard and ``width`` values per key."""
+    """A stored table with one row per shard."""
 
     layout: Layout
-    width: int
     table: DataFrame
 
     @classmethod
@@ -82,10 +83,9 @@ class ShardedSums:
         cls,
         messages: DataFrame,
         layout: Layout,
-        width: int = 1,
         finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
     ) -> tuple[Self, DataFrame]:
-        """Sum the messages by key, and ``finish`` the sums into ``width`` values each.
+        """Sum the messages by key, and ``finish`` the sums into the values to keep.
 
         Also returns the stored answers to those messages, which spares their blocks a lookup.
         """
@@ -107,11 +107,11 @@ class ShardedSums:
         summed = messages.groupBy("shard").applyInArrow(add_up, MESSAGE)
         rows = stored(summed.withColumn("is_answer", F.col("block").isNotNull()), "is_answer")
         table = rows.where(~F.col("is_answer")).select("shard", "keys", "values")
-        return cls(layout, width, table), rows.where("is_answer").select("shard", "block", "values")
+        return cls(layout, table), rows.where("is_answer").select("shard", "block", "values")
 
     def lookup(self, messages: DataFrame) -> DataFrame:
         """The answers to messages from other blocks."""
-        schema, dtype, width = arrow_schema(MESSAGE), self.layout.dtype, self.width
+        schema, dtype, width = arrow_schema(MESSAGE), self.layout.dtype, self.layout.width
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
             keys, values = np.empty(0, np.uint64), np.empty(0, dtype)

@@ -33,14 +33,14 @@ def learned(texts) -> list[str | None]:
 
 
 @pytest.fixture(scope="module")
-def trigrams(spark, texts) -> KatzModel:
-    return KatzModel(untidy(spark, texts), F.col("doc_id") % 4 != 0, order=3, block_bytes=5000)
+def trigrams(spark, texts):
+    return KatzModel.fit(untidy(spark, texts), F.col("doc_id") % 4 != 0, order=3, block_bytes=5000)
 
 
 def test_corpus_scores_equal_the_plain_recursion(texts, learned, trigrams):
     plain = brute_force.Katz(learned, 3)
     counts = Counter(token for text in learned for token in brute_force.tokens(text))
-    rows, everything = by_id(trigrams.score_corpus()), counts.total() + 0.1 * (len(counts) + 1)
+    rows, everything = by_id(trigrams[1]), counts.total() + 0.1 * (len(counts) + 1)
     assert rows.keys() == texts.keys()
     for key, text in texts.items():
         seen = [counts[token] for token in brute_force.tokens(text)]
@@ -49,23 +49,25 @@ def test_corpus_scores_equal_the_plain_recursion(texts, learned, trigrams):
         assert rows[key][1:] == pytest.approx(expected, rel=1e-9)
 
 
-def test_new_documents_are_scored_by_distributions_that_sum_to_one(spark, learned, trigrams):
+def test_a_stored_model_scores_by_distributions_that_sum_to_one(spark, learned, trigrams, output):
+    trigrams[0].save(output)
+    model = KatzModel.load(output)
     plain = brute_force.Katz(learned, 3)
     words = [*plain.after[()], b"unknown"]
     for history in [(b"of", b"the"), (b"the", b"always"), (b"never", b"of"), (b"not", b"seen")]:
         assert math.fsum(plain.probability(history, word) for word in words) == pytest.approx(1)
 
     new = {key: f"never of the {word.decode()} always" for key, word in enumerate(words[-300:])}
-    scores = {key: row.score for key, row in by_id(trigrams.score(documents(spark, new))).items()}
+    scores = {key: row.score for key, row in by_id(model.score(documents(spark, new))).items()}
     assert scores == pytest.approx({key: plain.score(text) for key, text in new.items()}, rel=1e-9)
 
 
 def test_a_model_that_learned_nothing_scores_zero(spark):
-    model = KatzModel(documents(spark, {1: "a b", 2: None}), F.lit(None).cast("boolean"))
-    assert sorted(model.score_corpus().collect()) == [(1, 3, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]
+    _, scores = KatzModel.fit(documents(spark, {1: "a b", 2: None}), F.lit(None).cast("boolean"))
+    assert sorted(scores.collect()) == [(1, 3, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]
 
 
 def test_an_empty_corpus_gives_no_rows_and_an_empty_model(spark):
-    model = KatzModel(documents(spark, {}))
-    assert model.score_corpus().collect() == []
+    model, scores = KatzModel.fit(documents(spark, {}))
+    assert scores.collect() == []
     assert model.score(documents(spark, {1: "a"})).collect() == [(1, 2, 0, 0, 0, 0)]
