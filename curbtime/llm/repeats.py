@@ -8,6 +8,7 @@ Copies of a passage collapse before the shuffle and again as they arrive. Freque
 avoided as anchors, so a line that is in every document does not draw its surroundings to one shard.
 """
 
+import base64
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
@@ -37,6 +38,8 @@ from curbtime.llm.suffix_arrays import (
 from curbtime.llm.tables import shuffle_partitions, stored
 from curbtime.llm.texts import Columns, arrow_schema, map_texts, slices, text_bytes, whole_text
 from curbtime.operators.frames import union_all
+from curbtime.sources.outputs import OutputFolder
+from curbtime.sources.storage import is_complete
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 24
@@ -156,6 +159,16 @@ def _scan_shard(rows: Iterable[dict], shape: Shape, batches: int) -> tuple[Level
     return family, np.concatenate([family.matches(), *settled])
 
 
+def _heights(batches: int) -> list[int]:
+    """The levels that exist after so many batches."""
+    return [height for height in range(batches.bit_length()) if batches >> height & 1]
+
+
+def _level_name(batches: int, height: int) -> str:
+    """A name that stays the same for as long as the level does."""
+    return f"level-{height}-{batches >> height}"
+
+
 def _total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
@@ -192,7 +205,7 @@ class SuffixIndex:
         Only levels that are new or merged are written.
         """
         total = self.batches + batches
-        heights = [height for height in range(total.bit_length()) if total >> height & 1]
+        heights = _heights(total)
         changed = [height for height in heights if total >> height != self.batches >> height]
         found = self._scan(id_and_text(docs), batches, changed)
         written = found.select("shard", "step", "text", "places")
@@ -209,6 +222,32 @@ class SuffixIndex:
         """The matches that ``add`` would report, without storing the levels for later batches."""
         return self._scan(id_and_text(docs), batches, []).select("doc_id", "start", "end")
 
+    def save(self, folder: OutputFolder) -> None:
+        """Store the index in a new folder, or in the one that holds an earlier state of it.
+
+        Only new levels are written. Those that were merged away stay until someone deletes them.
+        """
+        for height, level in self.levels.items():
+            path = folder.path(_level_name(self.batches, height))
+            if not is_complete(folder.spark, path):
+                level.write.parquet(path)
+        sharding = self.sharding
+        avoided = base64.b64encode(pack(sharding.avoided)).decode()
+        summary = {"shape": sharding.shape, "shards": sharding.shards, "avoided": avoided}
+        folder.summary("index", summary | {"batches": self.batches})
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> Self:
+        """The index that ``save`` stored last."""
+        if (summary := folder.read_summary("index")) is None:
+            raise FileNotFoundError(f"no complete index is stored in {folder.root}")
+        batches, avoided = summary["batches"], unpack(base64.b64decode(summary["avoided"]), bool)
+        levels = {
+            height: folder.spark.read.parquet(folder.path(_level_name(batches, height)))
+            for height in _heights(batches)
+        }
+        return cls(Sharding(Shape(*summary["shape"]), summary["shards"], avoided), batches, levels)
+
     def _scan(self, docs: DataFrame, batches: int, heights_to_keep: list[int]) -> DataFrame:
         if batches < 1:
             raise ValueError(f"there must be at least one batch, got {batches}")

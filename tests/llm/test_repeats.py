@@ -1,6 +1,7 @@
 """The suffix index against counting every window."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -46,19 +47,20 @@ def test_texts_full_of_partial_matches(spark, alphabet, size):
     assert_removed_as_by_brute_force(remove_repeats(documents(spark, texts), size), texts, size)
 
 
-def test_batches_added_over_time_find_what_one_run_finds(spark):
+def test_batches_added_over_time_find_what_one_run_finds(spark, output):
     chance = random.Random(1)
     texts = {key: "".join(chance.choices("ab", k=120)) for key in range(30)}
     texts[29] = texts[1]
     docs = documents(spark, texts)
     index, matches, heights = SuffixIndex.planned_for(docs, min_bytes=15), None, []
     for number, batches in enumerate([1, 1, 1, 3]):
-        earlier = index
         index, found = index.add(docs.where(f"doc_id DIV 8 = {number}"), batches)
         matches = found if matches is None else matches.union(found)
         heights.append(sorted(index.levels))
-        assert number != 2 or index.levels[1] is earlier.levels[1]
+        index.save(output)
+        index = SuffixIndex.load(output)
     assert heights == [[0], [1], [0, 1], [1, 2]]
+    assert len(list(Path(output.root).glob("level-*"))) == 5
     assert_removed_as_by_brute_force(remove_matches(docs, matches), texts, 15)
 
 
