@@ -161,11 +161,13 @@ class SpanTagger:
         """Learn from short sequences of lower-case ``words`` with as many boolean ``tags``.
 
         At most ``max_sequences`` distinct ones are drawn: half from those with ``has_cue``, or with
-        a tag if there is no such column, and half from the rest.
+        a tag if there is no such column, and half from the rest. Sequences with a null, or with
+        more or fewer tags than words, are ignored.
         """
         if "has_cue" not in sequences.columns:
             sequences = sequences.withColumn("has_cue", F.array_contains("tags", True))
-        candidates = stored(sequences.select("words", "tags", "has_cue").distinct())
+        is_whole = "forall(zip_with(words, tags, (w, t) -> isnotnull(w) AND isnotnull(t)), x -> x)"
+        candidates = stored(sequences.where(is_whole).select("words", "tags", "has_cue").distinct())
         halves = [
             candidates.where(F.col("has_cue") == side)
             .orderBy(F.xxhash64("words", "tags"))

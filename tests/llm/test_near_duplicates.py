@@ -50,7 +50,7 @@ def test_components_of_a_chain_and_a_star_that_no_task_holds_whole(spark):
     assert dict(connected_components(table, links_per_task=40).collect()) == expected | {900: 900}
 
 
-def test_classes_equal_those_from_all_pairs(spark):
+def test_classes_equal_those_from_all_pairs(spark, salted_joins):
     chance = random.Random(2)
     original, passage, drifting = (prose(chance, 150, 10**6) for _ in range(3))
     texts = {key: edited(chance, original, key % 6) for key in range(100)}

@@ -62,7 +62,7 @@ def test_disclosure_is_mutual_information_over_information_content(letters):
     assert once.disclosure == pytest.approx(math.log(40 * 1 / (2 * 38)) / math.log(40 / 2))
 
 
-def test_telling_words_are_generalised_or_removed_and_clean_texts_stay(letters):
+def test_telling_words_are_generalised_or_removed_and_clean_texts_stay(letters, salted_joins):
     rows = by_id(Sanitiser().sanitise(letters))
     assert rows[1].sanitised == "Ask [REMOVED] of mar* at [EMAIL]; the hapax. [REMOVED]!"
     assert rows[2].sanitised == "the [EMAIL] is [REMOVED], mar*"

@@ -99,6 +99,7 @@ def test_hand_labelled_tokens_teach_context(spark):
         ([f"w{number}", "zap", target], [False, target == "you", target == "you"])
         for number, target in product(range(30), ("you", "process"))
     ] + [([f"w{number}", "thank", "you"], [False] * 3) for number in range(30)]
+    rows += [(None, [True]), (["so", None], [True, True]), (["so"], [True, True])]
     tagger = SpanTagger.fit(local_table(spark, rows, "words array<string>, tags array<boolean>"))
     words = letter_words(pa.array(["so zap you", "so zap process", "so thank you"]))
     assert np.flatnonzero(tagger.marginals(words) > 0.5).tolist() == [1, 2]
