@@ -21,7 +21,8 @@ SLICE_BYTES = 2 * 2**20
 _SPACE, LETTER, _SYMBOL = 0, 1, 2
 _ASCII_SPACES = b" \t\n\v\f\r"
 
-type Columns = Mapping[str, Any]
+# Not a ``type`` statement: that would be pickled by name, and make executors import this module.
+Columns = Mapping[str, Any]
 
 
 def whole_text(text: Column | str = "text") -> Column:
