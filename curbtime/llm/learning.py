@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-type Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
