@@ -1,5 +1,6 @@
 """Running vectorised code over a text column, and splitting whole batches of texts into words."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any, NamedTuple
@@ -43,6 +44,16 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES, row_bytes: int = 0)
     return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
 
 
+def _release_memory() -> None:
+    """Return to the system what earlier tasks left behind in this Python worker.
+
+    Spark reuses its workers, which would otherwise keep the free lists of every stage they ran.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(
     function: Callable[[pa.Array], pa.Array],
     return_type: str,
@@ -53,6 +64,7 @@ def per_text(
     arrow_type = to_arrow_type(DataType.fromDDL(return_type))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         for texts in batches:
             for part in slices(texts, slice_bytes):
                 yield function(texts[part]).cast(arrow_type)
@@ -74,6 +86,7 @@ def map_texts(
     output = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         for batch in batches:
             for part in slices(batch["text"], slice_bytes, row_bytes):
                 for columns in function(batch[part]):

@@ -85,6 +85,21 @@ class Encoder:
     def _memory(self) -> _Memory:
         return _Memory()
 
+    @cached_property
+    def _encodes_by_word(self) -> bool:
+        """Whether this is plain byte-level BPE, where a space before a letter begins a token."""
+        parts = json.loads(self.definition)
+        splitter, model, added = parts["pre_tokenizer"] or {}, parts["model"], parts["added_tokens"]
+        return (
+            parts["normalizer"] is None
+            and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
+            and splitter.get("use_regex", True)
+            and "merges" in model
+            and not (model.get("end_of_word_suffix") or model.get("continuing_subword_prefix"))
+            and not any(token["lstrip"] or token["rstrip"] for token in added)
+            and not any(" " in token["content"] for token in added)
+        )
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # A task has one core. A pool of threads would only hold on to memory.
@@ -92,26 +107,17 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self._encodes_by_word:
+            # Its own cache would see each word once, and would stay in the worker after the task.
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property
-    def _token_bytes(self) -> np.ndarray | None:
-        """The bytes that each id stands for, if a space before a letter always begins a token."""
-        parts = json.loads(self.definition)
-        splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
-        is_plain = (
-            parts["normalizer"] is None
-            and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
-            and splitter.get("use_regex", True)
-            and not parts["model"].get("end_of_word_suffix")
-            and not parts["model"].get("continuing_subword_prefix")
-            and not any(token["lstrip"] or token["rstrip"] for token in added)
-            and not any(" " in token["content"] for token in added)
-        )
-        if not is_plain:
-            return None
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for."""
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
         return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
@@ -131,7 +137,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, just as the tokenizer gives them without special tokens added."""
-        if self._token_bytes is None:
+        if not self._encodes_by_word:
             return self._encode_each(texts.to_pylist())
         data, bounds = text_bytes(texts)
         words, word_bounds = distinct_words(data, bounds, _spaces_before_letters(data, bounds))
