@@ -33,6 +33,9 @@ _SLICE_BYTES = 2**19
 _ROW_BYTES = 4096
 _ROW_SHINGLES = 64
 
+# Only the hub is copied from tile to tile, so its tiles can be small and spread over many tasks.
+_HUB_TILE_SHARE = 1 / 16
+
 _LINK = "doc_id bigint, other bigint"
 
 
@@ -115,8 +118,10 @@ class NearDuplicates:
             F.col("doc_id").alias("label"),
             (F.col("doc_id") == F.col("hub")).alias("is_probe"),
         ).distinct()
-        to_hubs = self._compare(around_hubs.join(bags.select("doc_id", "size"), "doc_id"), bags)
-        return to_hubs.union(self._compare(self._unsettled(members, to_hubs, bags), bags))
+        sized = around_hubs.join(bags.select("doc_id", "size"), "doc_id")
+        to_hubs = self._compare(sized, bags, self.tile_shingles * _HUB_TILE_SHARE)
+        unsettled = self._unsettled(members, to_hubs, bags)
+        return to_hubs.union(self._compare(unsettled, bags, self.tile_shingles))
 
     def _unsettled(self, members: DataFrame, to_hubs: DataFrame, bags: DataFrame) -> DataFrame:
         """The arenas in which links may still be missing.
@@ -152,7 +157,7 @@ class NearDuplicates:
             .select("arena", "doc_id", "label", is_probe.alias("is_probe"), "size")
         )
 
-    def _compare(self, entrants: DataFrame, bags: DataFrame) -> DataFrame:
+    def _compare(self, entrants: DataFrame, bags: DataFrame, tile_shingles: float) -> DataFrame:
         """Compare each arena's probes with all its entrants. ``other`` is the probe of a link."""
 
         def link(tile: pa.Table) -> pa.Table:
@@ -161,12 +166,12 @@ class NearDuplicates:
             probe, partner = spanning_links(Bags.of_table(tile), labels, probes, self.threshold)
             return pa.table({"doc_id": ids[partner], "other": ids[probe]})
 
-        seated = _with_seats(stored(entrants), self.tile_shingles).join(bags, "doc_id")
+        seated = _with_seats(stored(entrants), tile_shingles).join(bags, "doc_id")
         tiles = seated.select("arena", "doc_id", "label", "shingles", "counts", F.inline("seats"))
         return stored(tiles.groupBy("arena", "tile").applyInArrow(link, _LINK))
 
 
-def _with_seats(entrants: DataFrame, tile_shingles: int) -> DataFrame:
+def _with_seats(entrants: DataFrame, tile_shingles: float) -> DataFrame:
     """Lay each arena out as a grid of tiles: probes fill its rows, and all entrants its columns."""
     room, is_probe = (F.col("size") + _ROW_SHINGLES) / tile_shingles, F.col("is_probe")
     grids = entrants.groupBy("arena").agg(
