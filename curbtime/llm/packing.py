@@ -128,7 +128,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Sequences are numbered from 0 and filled from offset 0 without gaps. Ranks are counted within
     hashed lanes and shifted by the lanes before, so the commonest length spreads over all tasks.
     """
-    spark, lanes = pieces.sparkSession, 4 * shuffle_partitions(pieces.sparkSession)
+    spark, lanes = pieces.sparkSession, shuffle_partitions(pieces.sparkSession)
     rows = stored(pieces.drop("sequence_id", "offset")).select(
         F.struct("*").alias("row"),
         "length",
