@@ -24,7 +24,6 @@ from curbtime.operators.frames import local_table
 CAPACITY = 2048
 SEPARATOR_ID = 0
 
-_SLICE_BYTES = 4 * 2**20
 _ID_TYPE = np.dtype("<u4")
 
 
@@ -119,7 +118,7 @@ def cut_into_pieces(
         }
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_texts(id_and_text(docs), cut, schema, _SLICE_BYTES)
+    return map_texts(id_and_text(docs), cut, schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

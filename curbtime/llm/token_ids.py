@@ -61,7 +61,10 @@ class _Memory:
 
     def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
         """The ids of distinct words, of which only the unknown ones are passed to ``encode``."""
-        place = np.array(pc.index_in(words, self._words).fill_null(-1))
+        # Looked up this way round, the hash table is built over the smaller side.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        place = np.full(len(words), -1)
+        place[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, encode(new)])
