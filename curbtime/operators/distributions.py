@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from curbtime.functions import durations
 from curbtime.functions.logic import is_finite
-from curbtime.operators.frames import local_table, union_tagged
+from curbtime.operators.frames import local_table, numeric_columns, stack_numbers, union_tagged
+from curbtime.operators.joins import lookup_join
 from curbtime.schema import DURATION
 from curbtime.sources.storage import checkpointed
 
@@ -34,6 +35,8 @@ def histogram(counts: DataFrame, by: Sequence[str] = (), bins: int = 50) -> Data
     on an edge goes to the higher bin and the maximum to the last. A group of equal values spans
     half a unit to each side. Without ``by``, the whole table is one group.
     """
+    if bins < 1:
+        raise ValueError(f"a histogram needs at least one bin, got {bins}")
     if not by:
         return histogram(counts.withColumn("_all", F.lit(0)), ["_all"], bins).drop("_all")
     value, low, width, bin_no = map(F.col, ("value", "_low", "_width", "bin_no"))
@@ -43,9 +46,10 @@ def histogram(counts: DataFrame, by: Sequence[str] = (), bins: int = 50) -> Data
         (F.min(value) - padding).alias("_low"),
         (F.max(value) - F.min(value) + 2 * padding).alias("_width"),
     )
+    extents = checkpointed(extents)
     place = F.floor((value - low) / width * bins + _EDGE_TOLERANCE)
     filled = (
-        counts.join(extents, list(by))
+        lookup_join(counts, extents, by, "inner")
         .groupBy(*by, F.least(place, F.lit(bins - 1)).cast("int").alias("bin_no"))
         .agg(F.sum("count").alias("count"))
     )
@@ -62,6 +66,28 @@ def histogram(counts: DataFrame, by: Sequence[str] = (), bins: int = 50) -> Data
     )
 
 
+def column_histograms(
+    df: DataFrame, columns: Sequence[str] | None = None, bins: int = 50
+) -> DataFrame:
+    """The ``histogram`` of each of the given, or else all, numeric columns, by ``column_name``.
+
+    Missing and infinite values are left out for their column only, and a column without other
+    values has no rows. Two scans serve all columns, and only extremes and counts are shuffled.
+    """
+    numeric = numeric_columns(df)
+    columns = numeric if columns is None else list(columns)
+    if others := [name for name in columns if name not in numeric]:
+        raise ValueError(f"the table has no numeric columns named {others}")
+    cells = stack_numbers(df, columns).where(is_finite(F.col("value")))
+    return histogram(cells.withColumn("count", F.lit(1)), ["column_no"], bins).select(
+        F.get(F.lit(columns).cast("array<string>"), "column_no").alias("column_name"),
+        "bin_no",
+        "lower_edge",
+        "upper_edge",
+        F.col("count").alias("value_count"),
+    )
+
+
 def duration_histograms(datasets: Mapping[str, DataFrame], bins: int = 100) -> DataFrame:
     """Histograms of the trip duration per ``dataset`` and ``axis`` (``minutes`` or ``log``)."""
     seconds = union_tagged({name: t.select(DURATION) for name, t in datasets.items()}, "dataset")

@@ -75,6 +75,11 @@ def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.duration_histograms(datasets)
 
 
+def column_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """The distribution of every numeric column of the raw trips, as counts in equal bins."""
+    return distributions.column_histograms(load(spark, data_dir, "trips"), bins=bins)
+
+
 def duration_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth probability density of the clean trips' durations."""
     clean = cleaning.clean(load(spark, data_dir, "trips"), [DURATION])

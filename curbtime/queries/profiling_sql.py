@@ -110,6 +110,23 @@ SELECT dataset, axis, bin_no, low + (high - low) * bin_no / 100 AS lower_edge,
 FROM (SELECT *, unnest(range(100))::INT AS bin_no FROM extents)
 LEFT JOIN binned USING (dataset, axis, bin_no) GROUP BY ALL"""
 
+COLUMN_HISTOGRAMS = f"""
+WITH points AS (
+    FROM ({each("SELECT '@' column_name, @::DOUBLE x FROM trips", NUMBER_NAMES, " UNION ALL ")})
+    WHERE isfinite(x)
+), extents AS (
+    SELECT column_name, min(x) - if(min(x) = max(x), 0.5, 0) AS low,
+        max(x) + if(min(x) = max(x), 0.5, 0) AS high
+    FROM points GROUP BY column_name
+), binned AS (
+    SELECT column_name, least(49, floor(round(50 * (x - low) / (high - low), 10)))::INT AS bin_no, x
+    FROM points JOIN extents USING (column_name)
+)
+SELECT column_name, bin_no, low + (high - low) * bin_no / 50 AS lower_edge,
+    low + (high - low) * (bin_no + 1) / 50 AS upper_edge, count(x) AS value_count
+FROM (SELECT *, unnest(range(50))::INT AS bin_no FROM extents)
+LEFT JOIN binned USING (column_name, bin_no) GROUP BY ALL"""
+
 DURATION_DENSITY = f"""
 WITH durations AS (SELECT trip_duration::DOUBLE AS x FROM {CLEAN}),
 shape AS (

@@ -46,6 +46,12 @@ def test_statistics_are_attached_without_a_shuffle(plan):
     assert (_count("BroadcastHashJoin", attached), _count("Exchange", attached)) == (2, 0)
 
 
+def test_histograms_count_their_bins_before_any_shuffle(plan):
+    tree = plan("column_histograms").split("\n\n")[0]
+    below_the_counts = tree[tree.rindex("HashAggregate") :]
+    assert "Scan parquet" in below_the_counts and " Exchange" not in below_the_counts
+
+
 def _shuffle_widths(plan: str, key: str) -> list[int]:
     """The number of columns in each shuffle that has ``key`` among its keys."""
     found = re.findall(r"\) Exchange\nInput \[(\d+)\].*\nArguments: (.*)", plan)
