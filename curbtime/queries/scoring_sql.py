@@ -157,3 +157,17 @@ FROM (
             AS segment
     FROM {MATCHED_PREDICTIONS})
 GROUP BY ALL"""
+
+PAIRED_MODEL_COMPARISON = f"""
+WITH latest AS (
+    SELECT trip_id, model_name, abs(log_error) AS miss FROM {MATCHED_PREDICTIONS}
+    QUALIFY row_number() OVER (
+        PARTITION BY trip_id, model_name ORDER BY predicted_at DESC, prediction_id DESC) = 1
+)
+SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS trips, avg(a.miss) AS mae_a,
+    avg(b.miss) AS mae_b, mae_a - mae_b AS mean_difference,
+    stddev_samp(a.miss - b.miss) / sqrt(count(*)) AS standard_error,
+    CASE WHEN abs(mean_difference) > 1.96 * standard_error
+        THEN if(mae_a < mae_b, a.model_name, b.model_name) END AS winner
+FROM latest a JOIN latest b ON a.trip_id = b.trip_id AND a.model_name < b.model_name
+GROUP BY a.model_name, b.model_name"""

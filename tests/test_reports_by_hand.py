@@ -141,6 +141,39 @@ def test_error_by_segment(run):
     )
 
 
+def test_paired_model_comparison(run):
+    errors = [
+        *[("a", "m", 0.9), ("a", "m", -0.5), ("a", "m", math.inf), ("b", "m", 0.7)],
+        *[("a", "Z", 0.1), ("b", "Z", -0.1), ("c", "Z", 3.0)],
+        *[("b", "once", 0.2), ("probe", "once", 0.0), ("probe", "never", 0.0)],
+    ]
+    log = [
+        (no, of, model, at(MONDAY, 9), math.log(601) + error)
+        for no, (of, model, error) in enumerate(errors)
+    ]
+    trips = [north(name) for name in "aabc"]
+    assert run("paired_model_comparison", trips=trips, prediction_log=log * 2) == roughly(
+        ("Z", "m", 2, 0.1, 0.6, -0.5, 0.1, "Z"),
+        ("Z", "once", 1, 0.1, 0.2, -0.1, None, None),
+        ("m", "once", 1, 0.7, 0.2, 0.5, None, None),
+    )
+
+
+def test_column_histograms(run):
+    latitudes = [0.0, 0.06, 0.06, 0.0599, 1.0, None, math.nan, math.inf]
+    trips = [trip(str(value), pickup_latitude=value, trip_duration=None) for value in latitudes]
+    rows = run("column_histograms", trips=trips)
+    assert len(rows) == 6 * 50
+    filled = [row for row in rows if row[0] in ("pickup_latitude", "vendor_id") and row[-1]]
+    assert filled == roughly(
+        ("pickup_latitude", 0, 0, 0.02, 1),
+        ("pickup_latitude", 2, 0.04, 0.06, 1),
+        ("pickup_latitude", 3, 0.06, 0.08, 2),
+        ("pickup_latitude", 49, 0.98, 1, 1),
+        ("vendor_id", 25, 1, 1.02, 8),
+    )
+
+
 def rush_hour_catalog(*names: str) -> dict[str, list]:
     """Models that say 10 minutes, or four hours in the rush hour, and one without trees."""
     split = {"feature": "is_rush_hour", "threshold": 0.0, "left_child": 1, "right_child": 2}
