@@ -63,6 +63,10 @@ class DurationModel:
             raise ValueError(f"the {self.model_type} model has been neither fitted nor loaded")
         return self._regressor
 
+    def unfitted(self) -> Self:
+        """A new model with the same type, settings, seed and profile."""
+        return type(self)(self.model_type, self.settings, self.seed, self.profile)
+
     def check_profile(self, examples: TrainingSet) -> None:
         """Refuse examples whose features mean something else than the model's."""
         if examples.profile != self.profile:

@@ -23,10 +23,16 @@ VECTOR = "_features"
 TARGET = "_label"
 
 
-def labelled_examples(trips: DataFrame, profile: Profile = TRAINING) -> DataFrame:
-    """The ``id``, model features and label of every clean trip, of a table or a stream."""
+def labelled_examples(
+    trips: DataFrame, profile: Profile = TRAINING, keep: Sequence[Column] = ()
+) -> DataFrame:
+    """The ``id``, model features and label of every clean trip, of a table or a stream.
+
+    ``keep`` adds expressions over the columns that the features are derived from.
+    """
     clean = cleaning.clean(trips, [*MODEL_INPUTS, DURATION])
-    return with_label(with_model_features(clean, profile)).select("id", *MODEL_FEATURES, LABEL)
+    labelled = with_label(with_model_features(clean, profile))
+    return labelled.select("id", *MODEL_FEATURES, LABEL, *keep)
 
 
 def feature_array(features: Sequence[str] = MODEL_FEATURES) -> Column:

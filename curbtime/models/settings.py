@@ -78,6 +78,8 @@ DEFAULT_SETTINGS: dict[str, Settings] = {
     "boosting_light": _LIGHT,
 }
 
+TREE_SETTINGS = {name: chosen for name, chosen in DEFAULT_SETTINGS.items() if name != "ridge"}
+
 # More cautious settings, under which the model types are cross-validated against each other.
 COMPARISON_SETTINGS: dict[str, Settings] = {
     "ridge": RidgeSettings(penalty=10.0),

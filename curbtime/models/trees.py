@@ -62,6 +62,11 @@ class TreeRegressor(ABC):
     def _sizes(self) -> list[int]:
         return [part.getNumTrees for part in self.parts]
 
+    @property
+    def tree_count(self) -> int:
+        """How many trees the model has, which for boosting are the rounds that it kept."""
+        return sum(self._sizes())
+
     def predict(self, df: DataFrame, features: Sequence[str], output: str) -> DataFrame:
         """Add the prediction, computed in the JVM."""
         vector, sizes = array_to_vector(feature_array(features)), self._sizes()
@@ -133,7 +138,7 @@ class ForestRegressor(TreeRegressor):
         self.save(folder)
 
         def outputs_by_block() -> Iterator[dict[str, Column]]:
-            grown, done = sum(self._sizes()), 0
+            grown, done = self.tree_count, 0
             for block in stored_ensembles(folder, examples.features):
                 pruned = [block.pruned(s.trees - done, s.max_depth, grown / s.trees) for s in sizes]
                 yield {"outputs": model_outputs(spark, pruned, values)}

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbtime.functions.draws import DEFAULT_SEED
-from curbtime.models import evaluation, scoring, tuning
-from curbtime.models.catalog import Catalog
+from curbtime.models import backtest, evaluation, tuning
 from curbtime.models.duration_model import DurationModel
 from curbtime.models.examples import TrainingSet, labelled_examples
 from curbtime.models.settings import (
     COMPARISON_SETTINGS,
     DEFAULT_MODEL,
     DEFAULT_SETTINGS,
+    TREE_SETTINGS,
     BoostingSettings,
     ForestSettings,
     Ranges,
@@ -28,14 +28,13 @@ from curbtime.operators import cleaning
 from curbtime.operators.features import MODEL_INPUTS
 from curbtime.operators.frames import local_table
 from curbtime.operators.sampling import DEFAULT_FOLDS
-from curbtime.plans import predict, prepare, train
+from curbtime.plans import engineered, predict, prepare, train
+from curbtime.plans.release import Release
 from curbtime.schema import PREDICTION
 from curbtime.sources.outputs import OutputFolder
 from curbtime.sources.storage import materialized
 from curbtime.sources.tables import load
 
-PUBLISHED_MODELS = {"random_forest": DEFAULT_SETTINGS["random_forest"]}
-
 
 def _all_examples(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet(materialized(labelled_examples(load(spark, data_dir, "trips"))))
@@ -148,17 +147,45 @@ def publish_trained_models(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    settings: Mapping[str, Settings | None] = PUBLISHED_MODELS,
+    settings: Mapping[str, Settings | None] = TREE_SETTINGS,
 ) -> DataFrame:
-    """Train tree models, publish them as a ``catalog``, and predict every request with each."""
-    folder = OutputFolder.at(spark, output, "training")
-    train_and_rank_models(spark, data_dir, folder.root, settings)
-    train.publish_ranked(folder, folder.child("catalog"))
-    catalog = Catalog.load(spark, folder.path("catalog"))
-    requests = load(spark, data_dir, "trip_requests").withColumn(
-        "selected_models", F.lit(list(catalog.models)).cast("array<string>")
-    )
-    return scoring.predictions_by_model(scoring.score_requests(requests, catalog), catalog)
+    """Train the tree models, publish them as a ``catalog``, and answer every request from it."""
+    release = Release(OutputFolder.at(spark, output, "release"))
+    release.train(load(spark, data_dir, "trips"), settings)
+    return release.answer(load(spark, data_dir, "trip_requests"))
+
+
+def train_with_early_stopping(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: BoostingSettings | None = None,
+    model_type: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """Boost for up to 500 short rounds while they help, and score the kept model on each split."""
+    model = DurationModel(model_type, settings or COMPARISON_SETTINGS.get(model_type))
+    folder = OutputFolder.at(spark, output, "early-stopping")
+    return train.fit_with_early_stopping(load(spark, data_dir, "trips"), model, folder)
+
+
+def train_on_engineered_features(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings | None = None,
+    model_type: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """Every valid trip as predicted from the wide feature table, learned on the training split."""
+    folder = OutputFolder.at(spark, output, "engineered")
+    return engineered.fit_and_predict(load(spark, data_dir, "trips"), folder, model_type, settings)
+
+
+def monthly_retrain_backtest(
+    spark: SparkSession, data_dir: str, model_type: str = "ridge", settings: Settings | None = None
+) -> DataFrame:
+    """The errors that a model retrained at each month's end makes in every later month."""
+    model = DurationModel(model_type, settings)
+    return backtest.monthly_backtest(load(spark, data_dir, "trips"), model)
 
 
 def compare_models_cross_validated(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbtime.models import trees
 from curbtime.models.settings import DEFAULT_SETTINGS, BoostingSettings
+from curbtime.plans import release
 from curbtime.queries import training
 
 
@@ -51,6 +52,34 @@ def test_given_settings_reach_the_learner_unchanged(spark, data_dir, learners):
     assert set(map(_described, learners)) == {(35, 7, 0.25, 0.5, 0.75)}
 
 
+@pytest.mark.parametrize(
+    "query", [training.train_with_early_stopping, training.train_on_engineered_features]
+)
+def test_long_fits_take_500_short_rounds(spark, data_dir, monkeypatch, query):
+    def stop(learner, _):
+        raise InterruptedError(_described(learner))
+
+    monkeypatch.setattr(GBTRegressor, "fit", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        query(spark, data_dir)
+    assert stopped.value.args == ((500, 5, 0.05, 0.8, 0.8),)
+
+
+def test_all_four_tree_models_are_published_at_full_size(spark, data_dir, learners, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(trees.TreeRegressor, "save", lambda *_: None)
+    monkeypatch.setattr(release, "publish", stop)
+    with pytest.raises(InterruptedError):
+        training.publish_trained_models(spark, data_dir)
+    forests = [learner for learner in learners if isinstance(learner, RandomForestRegressor)]
+    assert set(map(_described, forests)) == {(15, 5)}
+    assert sum(forest.getNumTrees() for forest in forests) == 100
+    boosters = [(100, 8, 0.1, 0.8, 1.0), (200, 5, 0.1, 0.8, 0.8), (200, 10, 0.1, 0.8, 0.8)]
+    assert sorted(_described(one) for one in learners if one not in forests) == boosters
+
+
 def _assert_spanned(trials, ranges: dict[str, tuple]) -> None:
     assert len(trials) == 50
     for name, (low, high) in ranges.items():

@@ -7,13 +7,14 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbtime import cli
 from curbtime.city import SERVING
 from curbtime.models.catalog import Catalog
 from curbtime.models.duration_model import DurationModel
 from curbtime.models.examples import TrainingSet
-from curbtime.models.scoring import request_features
+from curbtime.models.scoring import predictions_by_model, request_features, score_requests
 from curbtime.models.settings import ForestSettings
 from curbtime.operators import cleaning
 from curbtime.operators.features import MODEL_FEATURES, with_model_features
@@ -173,8 +174,11 @@ def test_a_model_is_trained_and_published_under_its_own_profile(spark, trips, ou
 
 def test_published_models_predict_like_the_fitted_ones(spark, data_dir, output):
     settings = {name: SMALL_MODELS[name] for name in ("random_forest", "boosting_light")}
-    published = training.publish_trained_models(spark, data_dir, output.root, settings)
-    requests = request_features(load(spark, data_dir, "trip_requests"))
+    training.publish_trained_models(spark, data_dir, output.root, settings)
+    catalog = Catalog.load(spark, output.path("catalog"))
+    asked = load(spark, data_dir, "trip_requests").withColumn("selected_models", F.lit([*settings]))
+    published = predictions_by_model(score_requests(asked, catalog), catalog)
+    requests = request_features(asked)
     for name in settings:
         own = DurationModel.load(output.child(f"models/{name}")).predict(requests)
         by_catalog = published.where(f"model_name = '{name}'").drop("model_name")
