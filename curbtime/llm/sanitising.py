@@ -3,7 +3,7 @@
 Masking an address helps little if the nickname beside it occurs nowhere else in the corpus. A term
 discloses the share PMI(entity; term) / IC(entity) of an entity's information: 0 if they are
 independent, and 1 if the term never occurs without the entity. Both are estimated from the
-documents of the whole corpus.
+documents of the whole corpus: a term occurs with an entity wherever they share a document.
 """
 
 from collections.abc import Iterator, Sequence
@@ -39,6 +39,12 @@ SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 # A word is generalised to this many letters and a star, which stands for all words that begin so.
 _STEM_LETTERS = 3
 
+# At most so many common terms are broadcast, to rule them out before a shuffle instead of after it.
+_COMMON_TERMS = 250_000
+
+# Keeps rounding from ruling out a pair that just reaches the threshold.
+_ROUNDING = 1e-9
+
 
 class Span(NamedTuple):
     """Code points of a text, end exclusive, and what replaces them."""
@@ -50,10 +56,11 @@ class Span(NamedTuple):
 
 
 class _Reading(NamedTuple):
-    """A text's mentions, and the words outside them."""
+    """A text's mentions, the terms inside them, and the words outside them."""
 
     text: str
     mentions: list[Mention]
+    masked: set[str]
     words: np.ndarray
     stems: np.ndarray
     starts: np.ndarray
@@ -75,6 +82,12 @@ def _term_counts(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield {"term": terms, "documents": np.bincount(present >> 32, minlength=len(terms))}
 
 
+def _share(with_both: Column, documents: int) -> Column:
+    """The disclosure of a pair, from its columns ``with_entity`` and ``with_term``."""
+    information = F.log(documents / F.col("with_entity"))
+    return F.try_divide(information + F.log(with_both / F.col("with_term")), information)
+
+
 def _rewrite(text: str, spans: Sequence[Span]) -> str:
     """Replace the spans. Overlapping ones go together, for the replacement of the first."""
     parts, done = [], 0
@@ -92,15 +105,13 @@ class Sanitiser:
     Attributes:
         kinds: What counts as an entity.
         threshold: The share of an entity's information from which a term gives it away.
-        min_support: In how many documents a term must stand near an entity. With fewer than two,
+        min_support: How many documents a term must share with an entity. With fewer than two,
             the only evidence would be the document that is being sanitised.
-        context_words: How many words on either side of a mention are near it.
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
     threshold: float = 0.9
     min_support: int = 2
-    context_words: int = 10
 
     def sanitise(self, docs: DataFrame) -> DataFrame:
         """The documents with their ``spans`` and their ``sanitised`` text.
@@ -114,10 +125,12 @@ class Sanitiser:
         """
         docs = one_row_per_id(docs).drop("spans", "sanitised")
         exposed = stored(docs.where(self._is_exposed()))
-        nearby = self._nearby_terms(exposed)
-        revealing = self._disclosure(docs, nearby).where(F.col("disclosure") >= self.threshold)
+        documents = docs.count()
+        pairs = self._pairs(docs, exposed, documents, self.threshold)
+        revealing = self._disclosure(pairs, documents).where(F.col("disclosure") >= self.threshold)
+        readable = pairs.where("in_clear").select("doc_id", "entity", "term")
         to_hide = (
-            lookup_join(nearby, stored(revealing), ["entity", "term"], "left_semi")
+            lookup_join(readable, stored(revealing), ["entity", "term"], "left_semi")
             .groupBy("doc_id")
             .agg(F.collect_set("term").alias("spans"))
         )
@@ -134,9 +147,11 @@ class Sanitiser:
         """``(entity, term, disclosure)`` for every pair with enough support, to audit a threshold.
 
         An entity that is in every document holds no information, and its disclosure is null.
+        Terms that its documents hold only inside mentions are masked with them, and not listed.
         """
         docs = one_row_per_id(docs.select("doc_id", "text"))
-        return self._disclosure(docs, self._nearby_terms(docs.where(self._is_exposed())))
+        exposed, documents = stored(docs.where(self._is_exposed())), docs.count()
+        return self._disclosure(self._pairs(docs, exposed, documents), documents)
 
     def _mentions(self, text: str) -> Iterator[Mention]:
         return (mention for kind in self.kinds for mention in kind.mentions(text))
@@ -160,50 +175,88 @@ class Sanitiser:
             outside = np.ones(len(starts), bool)
             for _, start, end, _ in mentions:
                 outside[ends.searchsorted(start, "right") : starts.searchsorted(end)] = False
-            codes = words.codes[own][outside]
-            yield _Reading(
-                text, mentions, spellings[codes], stems[codes], starts[outside], ends[outside]
-            )
+            codes, inside = words.codes[own][outside], words.codes[own][~outside]
+            clear = spellings[codes], stems[codes], starts[outside], ends[outside]
+            yield _Reading(text, mentions, {*spellings[inside], *stems[inside]}, *clear)
+
+    def _supported_entities(self, exposed: DataFrame) -> DataFrame:
+        """The distinct ``(doc_id, entity, with_entity)`` of the entities with enough support."""
+
+        def entities_of(batch: pa.RecordBatch) -> Iterator[Columns]:
+            rows, entities = [], []
+            for row, text in enumerate(batch["text"].to_pylist()):
+                found = {f"{kind}:{value}" for kind, _, _, value in self._mentions(text)}
+                rows += [row] * len(found)
+                entities += found
+            yield {"doc_id": batch["doc_id"].take(rows), "entity": entities}
+
+        texts = exposed.select("doc_id", "text")
+        mentioned = stored(map_texts(texts, entities_of, "doc_id bigint, entity string"))
+        counted = mentioned.groupBy("entity").agg(F.count("*").alias("with_entity"))
+        supported = stored(counted.where(F.col("with_entity") >= self.min_support))
+        return stored(lookup_join(mentioned, supported, ["entity"], "inner"))
+
+    def _supported_terms(self, docs: DataFrame) -> DataFrame:
+        """``(term, with_term)`` of the terms with enough support."""
+        counts = map_texts(docs.select("text"), _term_counts, "term string, documents bigint")
+        counted = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
+        return stored(counted.where(F.col("with_term") >= self.min_support))
 
-    def _nearby_terms(self, exposed: DataFrame) -> DataFrame:
-        """The distinct ``(doc_id, entity, term)``. A null term stands for the mention itself."""
+    def _distinct_terms(self, texts: DataFrame) -> DataFrame:
+        """A row for each term of each text. It is ``in_clear`` if it occurs outside a mention."""
 
-        def nearby(batch: pa.RecordBatch) -> Iterator[Columns]:
-            rows, entities, terms = [], [], []
+        def terms_of(batch: pa.RecordBatch) -> Iterator[Columns]:
+            rows, terms, in_clear = [], [], []
             for row, reading in enumerate(self._read(batch["text"])):
-                near = {}
-                for kind, start, _, value in reading.mentions:
-                    at = reading.starts.searchsorted(start)
-                    window = slice(max(at - self.context_words, 0), at + self.context_words)
-                    found = near.setdefault(f"{kind}:{value}", {None})
-                    found.update(reading.words[window], reading.stems[window])
-                for entity, found in near.items():
-                    rows += [row] * len(found)
-                    entities += [entity] * len(found)
-                    terms += found
-            yield {"doc_id": batch["doc_id"].take(rows), "entity": entities, "term": terms}
-
-        schema = "doc_id bigint, entity string, term string"
-        return stored(map_texts(exposed.select("doc_id", "text"), nearby, schema))
-
-    def _disclosure(self, docs: DataFrame, nearby: DataFrame) -> DataFrame:
-        counted = nearby.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-        supported = stored(counted.where(F.col("with_both") >= self.min_support))
-        pairs = supported.where(F.col("term").isNotNull())
-        entities = supported.where(F.col("term").isNull()).select(
-            "entity", F.col("with_both").alias("with_entity")
+                found = dict.fromkeys(reading.masked, False)
+                found |= dict.fromkeys([*reading.words, *reading.stems], True)
+                rows += [row] * len(found)
+                terms += found
+                in_clear += found.values()
+            places = pa.array(rows, pa.int64())
+            carried = {name: batch[name].take(places) for name in ("doc_id", "with_entity")}
+            yield carried | {"term": terms, "in_clear": in_clear}
+
+        schema = "doc_id bigint, with_entity bigint, term string, in_clear boolean"
+        return map_texts(texts, terms_of, schema)
+
+    def _pairs(
+        self, docs: DataFrame, exposed: DataFrame, documents: int, threshold: float | None = None
+    ) -> DataFrame:
+        """Every entity of a document with every term of it, and in how many documents each occurs.
+
+        A pair shares at most the documents of its rarer side. Given a threshold, the pairs that
+        would miss it even then are never formed.
+        """
+        entities, terms = self._supported_entities(exposed), self._supported_terms(docs)
+        may_reveal = F.lit(True)
+        if threshold is not None:
+            entities = entities.where(F.col("with_entity") < documents)
+            at_best = _share(F.least("with_entity", "with_term"), documents)
+            may_reveal = at_best >= threshold - _ROUNDING
+
+        # A term that is too common to reveal a document's commonest entity reveals none of them.
+        commonest = entities.groupBy("doc_id").agg(F.max("with_entity").alias("with_entity"))
+        texts = exposed.select("doc_id", "text")
+        texts = lookup_join(texts, stored(commonest), ["doc_id"], "inner")
+        (uses,) = terms.agg(F.sum("with_term")).first()
+        common = terms.where(F.col("with_term") >= (uses or 0) / _COMMON_TERMS)
+        screened = (
+            self._distinct_terms(texts)
+            .join(F.broadcast(common), "term", "left")
+            .where(F.col("with_term").isNull() | may_reveal)
+            .drop("with_term")
         )
-        counts = map_texts(docs.select("text"), _term_counts, "term string, documents bigint")
-        terms = (
-            counts.groupBy("term")
-            .agg(F.sum("documents").alias("with_term"))
-            .join(pairs.select("term").distinct(), "term")
+        candidates = lookup_join(stored(screened), terms, ["term"], "inner").where(may_reveal)
+        return stored(candidates.drop("with_entity").join(entities, "doc_id").where(may_reveal))
+
+    def _disclosure(self, pairs: DataFrame, documents: int) -> DataFrame:
+        return (
+            pairs.groupBy("entity", "term", "with_entity", "with_term")
+            .agg(F.count("*").alias("with_both"), F.bool_or("in_clear").alias("in_clear"))
+            .where(F.col("in_clear") & (F.col("with_both") >= self.min_support))
+            .select("entity", "term", _share(F.col("with_both"), documents).alias("disclosure"))
         )
-        joined = lookup_join(lookup_join(pairs, entities, ["entity"]), stored(terms), ["term"])
-        information = F.log(docs.count() / F.col("with_entity"))
-        mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-        share = F.try_divide(mutual, information)
-        return joined.select("entity", "term", share.alias("disclosure"))
 
     def _edit(self, hidden_terms: Column) -> Column:
         result = f"spans {SPANS}, sanitised string"
@@ -211,7 +264,7 @@ class Sanitiser:
 
         def edit(reading: _Reading, hidden: set[str]) -> tuple[list[Span], str]:
             spans = [Span(*found[:3], f"[{found.kind.upper()}]") for found in reading.mentions]
-            for word, stem, start, end in zip(*reading[2:], strict=True) if hidden else ():
+            for word, stem, start, end in zip(*reading[3:], strict=True) if hidden else ():
                 if word in hidden or stem in hidden:
                     is_safe = stem not in hidden and len(word) > _STEM_LETTERS
                     spans.append(Span(TERM, start, end, stem if is_safe else REMOVED))

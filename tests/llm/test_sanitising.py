@@ -2,7 +2,10 @@
 
 import math
 import random
+import re
 import time
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -69,6 +72,58 @@ def test_telling_words_are_generalised_or_removed_and_clean_texts_stay(letters,
     assert all(row.sanitised == row.text and not row.spans for key, row in rows.items() if key > 2)
 
 
+@pytest.mark.parametrize("near", [0, 2, 19])
+def test_a_telling_word_is_hidden_however_far_from_the_mention(spark, near):
+    filler = "and so on " * 100
+    texts = {key: f"a@b.cd {filler}zyxa" for key in range(near, 20)}
+    texts |= {key: f"a@b.cd zyxa {filler}" for key in range(near)}
+    texts |= {key: filler for key in range(20, 200)}
+    rows = by_id(Sanitiser().sanitise(documents(spark, texts)))
+    for key, text in texts.items():
+        assert rows[key].sanitised == text.replace("a@b.cd", "[EMAIL]").replace("zyxa", "[REMOVED]")
+
+
+def test_uses_inside_a_mention_do_not_count_against_a_word(spark):
+    texts = {key: "ask zyxa@example.org" if key < 20 else "ask" for key in range(200)}
+    texts |= {key: "ask Zyxa zyxa@example.org" for key in range(2)}
+    rows = by_id(Sanitiser().sanitise(documents(spark, texts)))
+    assert (rows[0].sanitised, rows[2].sanitised) == ("ask [REMOVED] [EMAIL]", "ask [EMAIL]")
+
+
+@pytest.mark.parametrize("threshold", [0.55, 0.9])
+def test_ruling_out_pairs_equals_scoring_them_all(spark, salted_joins, monkeypatch, threshold):
+    monkeypatch.setattr("curbtime.llm.sanitising._COMMON_TERMS", 300, raising=False)
+    chance, texts, named = random.Random(2), {}, {}
+    for key in range(200):
+        people = {int(chance.expovariate(0.1)) for _ in range(chance.randrange(4))}
+        topics = [*people, *(int(chance.expovariate(0.05)) for _ in range(chance.randrange(2)))]
+        words = [f"w{int(chance.expovariate(0.02))}x" for _ in range(30)]
+        words += [f"n{topic}{chance.choice('ab')}" for topic in topics]
+        named[key] = [f"p{person}@example.org" for person in people]
+        texts[key] = " ".join([*named[key], *words])
+    terms = {
+        key: {term for word in re.findall(r"\w+", text) for term in (word, f"{word[:3]}*")}
+        for key, text in texts.items()
+    }
+    alone = Counter(item for key in texts for item in (*named[key], *terms[key]))
+    together = Counter(pair for key in texts for pair in product(named[key], terms[key]))
+    revealing = {
+        (entity, term)
+        for (entity, term), both in together.items()
+        if both >= 2 and 1 + math.log(both / alone[term], len(texts) / alone[entity]) >= threshold
+    }
+
+    rows = by_id(Sanitiser(threshold=threshold).sanitise(documents(spark, texts)))
+    assert sum(span.kind == "term" for row in rows.values() for span in row.spans) > 50
+    for key, text in texts.items():
+        expected = [
+            word.span()
+            for word in re.finditer(r"(?<= )[wn]\w+", text)
+            if revealing.intersection(product(named[key], (word[0], f"{word[0][:3]}*")))
+        ]
+        assert [span[1:3] for span in rows[key].spans if span.kind == "term"] == expected
+
+
 def test_a_caller_can_protect_other_entities(letters):
     towns = Sanitiser(kinds=[Kind("town", "Marlbury", "Marlbury")])
     assert by_id(towns.sanitise(letters))[2].sanitised.endswith("is [REMOVED], [TOWN]")
