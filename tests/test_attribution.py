@@ -91,6 +91,53 @@ def test_kernels_equal_the_definitions_on_random_trees(seed):
     assert model.expected_output == pytest.approx(sum(_output(tree, rows[0], {}) for tree in trees))
 
 
+def _chain(chance: random.Random, features: str, depth: int) -> list[dict]:
+    """A tree with a leaf on one side of every split."""
+    nodes = []
+    for level in range(depth):
+        left, right = chance.sample([2 * level + 1, 2 * level + 2], 2)
+        split = {"feature": chance.choice(features), "threshold": chance.randint(0, 3)}
+        nodes.append(split | {"left_child": left, "right_child": right, "cover": depth - level + 1})
+        nodes.append({"leaf_value": chance.uniform(-5, 5), "cover": 1})
+    return [*nodes, {"leaf_value": chance.uniform(-5, 5), "cover": 1}]
+
+
+def _attributed(trees: list[list[dict]], rows: list[dict]) -> np.ndarray:
+    records = [{"tree_id": no, "nodes": nodes} for no, nodes in enumerate(trees)]
+    table = pa.Table.from_pylist(records, to_arrow_schema(MODEL_TREES))
+    nodes = kernels.with_paths(TreeEnsemble.from_trees(table, list(rows[0])).nodes)
+    return kernels.shapley_sums(nodes, np.array([list(row.values()) for row in rows], dtype=float))
+
+
+@pytest.mark.parametrize(
+    ("depth", "unused"), [(1, "_add_tree"), (8, "_add_tree"), (9, "_add_short_tree")]
+)
+def test_short_trees_are_looked_up_and_deep_ones_walked(monkeypatch, depth, unused):
+    chance, features = random.Random(depth), "abcdefg"
+    trees = [_chain(chance, features, depth) for _ in range(3)]
+    rows = [{name: chance.randint(0, 4) for name in features} for _ in range(30)]
+    monkeypatch.delattr(kernels, unused)
+    expected = [sum(_shapley(tree, row) for tree in trees) for row in rows]
+    np.testing.assert_allclose(_attributed(trees, rows), expected, atol=1e-11)
+
+
+def test_walking_and_looking_up_give_the_same_attributions(monkeypatch):
+    chance, features = random.Random(0), "abcde"
+    trees = [_random_tree(chance, features) for _ in range(120)]
+    rows = [{name: chance.randint(0, 4) for name in features} for _ in range(200)]
+    looked_up = _attributed(trees, rows)
+    monkeypatch.setattr(kernels, "_MAX_TABULATED_DEPTH", 0)
+    np.testing.assert_allclose(_attributed(trees, rows), looked_up, rtol=0, atol=1e-11)
+
+
+def test_the_largest_attributions_are_ranked_in_batches_with_ties_by_name(spark):
+    rows = [(1, 0.0, [0.5, -0.5 - 1e-14, 0.5, 2.0]), (2, 0.0, [0.0, 0.0, 1e-15, 0.0])]
+    table = local_table(spark, rows, f"id int, {PREDICTION} double, attributions array<double>")
+    largest = Explanations(table, ["c", "b", "a", "d"], "id").largest(top=3)
+    assert "sort_array" not in largest._jdf.queryExecution().optimizedPlan().toString()
+    assert column(largest.orderBy("id", "feature_rank"), "feature") == list("dababc")
+
+
 def test_stored_forest_attributions(spark, awkward_dir):
     table = explanation.tree_attributions(spark, awkward_dir).toPandas()
     by_trip = table.groupby("id")
