@@ -27,7 +27,7 @@ from curbtime.models.ensemble import (
 )
 from curbtime.models.examples import TARGET, VECTOR, TrainingSet, as_vectors, feature_array
 from curbtime.models.settings import BoostingSettings, ForestSettings
-from curbtime.operators.frames import MAX_LEARNER_ROWS, cached, union_all
+from curbtime.operators.frames import MAX_LEARNER_ROWS, cached, even_partitions, union_all
 from curbtime.session import map_concurrently
 from curbtime.sources.outputs import OutputFolder
 
@@ -196,7 +196,7 @@ class BoostedRegressor(TreeRegressor):
             seed=seed,
             **_COLUMNS,
         )
-        vectors, _ = training.vectors()
+        vectors, _ = training.vectors(even_partitions)
         if stop_on is not None:
             booster.setParams(validationIndicatorCol=_IS_VALIDATION, validationTol=0.0)
             watched = stop_on.vectors()[0].withColumn(_IS_VALIDATION, F.lit(True))
