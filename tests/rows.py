@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbtime.models.examples import TrainingSet
 from curbtime.models.settings import BoostingSettings, ForestSettings, RidgeSettings
 from curbtime.operators.frames import local_table
 from curbtime.schema import TRIPS
@@ -54,3 +55,18 @@ def numbers(spark: SparkSession, values, kind: str = "double") -> DataFrame:
 def column(df: DataFrame, expression) -> list:
     """The values of a column or expression, in the table's order."""
     return [row[0] for row in df.select(expression).collect()]
+
+
+def grid_examples(spark: SparkSession) -> TrainingSet:
+    """6,000 noisy examples whose features have so few values that each gets a bin of its own."""
+    sizes = {"a": 30, "b": 7, "c": 3, "d": 2, "e": 1}
+    features = [f"pmod(xxhash64(id, '{name}'), {size}) AS {name}" for name, size in sizes.items()]
+    rows = spark.range(6000).selectExpr("id", *features)
+    label = "9 + sin(a / 4) * b / 3 + c * d + sin(7 * id) AS y"
+    return TrainingSet(rows.selectExpr("*", label), list(sizes), "y")
+
+
+def predictions_of(regressor, examples: TrainingSet) -> list[float]:
+    """What a regressor predicts for the examples, by id."""
+    predicted = regressor.predict(examples.examples, examples.features, "predicted")
+    return column(predicted.orderBy("id"), "predicted")
