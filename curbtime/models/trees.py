@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from curbtime.functions.aggregates import regression_metrics
 from curbtime.models.blockwise import BlockwiseGBTRegressor
+from curbtime.models.branchwise import BranchwiseForestRegressor
 from curbtime.models.ensemble import (
     MAX_BROADCAST_NODES,
     TreeEnsemble,
@@ -121,9 +122,10 @@ class ForestRegressor(TreeRegressor):
         """
         vectors, rows = training.vectors(lambda rows: math.ceil(rows / MAX_LEARNER_ROWS))
         parts = math.ceil(settings.trees / _TREES_PER_PART)
+        learner = BranchwiseForestRegressor if rows >= MIN_BLOCKWISE_ROWS else RandomForestRegressor
 
         def grow(number: int) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
+            return learner(
                 numTrees=len(range(number, settings.trees, parts)),
                 maxDepth=settings.max_depth,
                 minInstancesPerNode=settings.smallest_leaf,
