@@ -18,6 +18,9 @@ NODE = np.dtype([("path", "i8"), ("split", "i8"), ("gain", "f8"), ("sum", "c16")
 # A split that lowers the variance by no more than this has only found rounding errors.
 _MIN_GAIN = np.finfo(float).eps
 
+# The top levels have so few splits that testing all rows at each beats looking up a row's own.
+_TESTED_LEVELS = 5
+
 
 class Limits(NamedTuple):
     """What a tree may do. Each split chooses among ``features_per_split`` random features."""
@@ -31,6 +34,8 @@ class Route(NamedTuple):
     """What a task needs to know about a tree. A leaf is its own ``left`` child and sends all left.
 
     ``slot`` is a node's place among the sums that are wanted, or -1, and ``shape`` is theirs.
+    ``tests`` has a code number, a modulus (0 for none) and a limit for each split of the top
+    levels. A row goes right if the remainder of that code exceeds the limit.
     """
 
     depth: int
@@ -39,6 +44,7 @@ class Route(NamedTuple):
     goes_right: np.ndarray
     slot: np.ndarray
     shape: tuple[int, int, int]
+    tests: dict[int, tuple[int, int, int]]
 
     def steps(self) -> np.ndarray:
         """The next node, by node and code."""
@@ -46,11 +52,12 @@ class Route(NamedTuple):
 
     def reached(self, codes: np.ndarray, steps: np.ndarray) -> np.ndarray:
         """The leaf of each row."""
-        rows = np.arange(codes.shape[1])
-        if self.depth == 0:
-            return np.zeros_like(rows)
-        starts, at = self.code_no * len(rows), steps[0].take(codes[self.code_no[0]])
-        for _ in range(1, self.depth):
+        at = np.empty(codes.shape[1], np.intp)
+        at[:] = self._past_tests(codes, 0)
+        if self.depth <= _TESTED_LEVELS:
+            return at
+        rows, starts = np.arange(len(at)), self.code_no * len(at)
+        for _ in range(_TESTED_LEVELS, self.depth):
             places = starts.take(at)
             places += rows
             at *= steps.shape[1]
@@ -58,19 +65,37 @@ class Route(NamedTuple):
             at = steps.take(at)
         return at
 
+    def _past_tests(self, codes: np.ndarray, node: int) -> np.ndarray | int:
+        """The node to which the ``tests`` would take each row from ``node``, as one byte."""
+        if node not in self.tests:
+            return node
+        (code_no, modulus, limit), child = self.tests[node], int(self.left[node])
+        own = codes[code_no]
+        goes_right = ((own - own // modulus * modulus if modulus else own) > limit).view(np.uint8)
+        left, right = self._past_tests(codes, child), self._past_tests(codes, child + 1)
+        return left + goes_right * (right - left)
+
     def sums(self, samples: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
         """The wanted sums by code number, slot and code, over ``(codes, targets, draws)``."""
         sums, steps = np.zeros(self.shape, complex), self.steps()
         for codes, targets, draws in samples:
             slots = self.slot.take(self.reached(codes, steps))
             rows = np.flatnonzero((slots >= 0) & (draws > 0))
-            terms = (targets.take(rows) + 1j) * draws.take(rows)
+            terms = _terms(targets.take(rows), draws.take(rows))
             starts = slots.take(rows) * self.shape[2]
+            starts = starts.astype(np.min_scalar_type(sums[0].size - 1))
             for own_sums, own_codes in zip(sums.reshape(len(sums), -1), codes, strict=True):
                 np.add.at(own_sums, starts + own_codes.take(rows), terms)
         return sums
 
 
+def _terms(targets: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """What each row adds to a sum."""
+    terms, times = np.empty(len(targets), complex), draws.astype(float)
+    terms.real, terms.imag = targets * times, times
+    return terms
+
+
 class GrowingTree:
     """A regression tree, or its branch from ``path`` on, that grows by one level per ``split``.
 
@@ -94,6 +119,7 @@ class GrowingTree:
         self._parent_sums: np.ndarray | None = None
         self._feature = np.repeat(np.arange(len(bins.size)), bins.size)
         self._left = np.array([0])
+        self._tests: dict[int, tuple[int, int, int]] = {}
 
     @property
     def is_growing(self) -> bool:
@@ -110,7 +136,8 @@ class GrowingTree:
         numbers += (bins.size.cumsum() - bins.size)[:, None]
         goes_right = np.packbits((numbers[feature] > split[:, None]) & (split >= 0)[:, None], 1)
         shape = bins.code_count, len(wanted), bins.width
-        return Route(self._depth, bins.code_no[feature], self._left, goes_right, slot, shape)
+        code_no, tests = bins.code_no[feature], dict(self._tests)
+        return Route(self._depth, code_no, self._left, goes_right, slot, shape, tests)
 
     def split(self, sums: np.ndarray) -> None:
         """Split each open node where that removes most variance, given the sums of ``route``."""
@@ -123,6 +150,8 @@ class GrowingTree:
         chosen = np.flatnonzero((gain > _MIN_GAIN) & self._may_split(self.nodes[self._open]))
         parents, best = self._open[chosen], best[chosen]
         self.nodes["split"][parents], self.nodes["gain"][parents] = best, gain[chosen]
+        if self._depth < _TESTED_LEVELS:
+            self._tests.update(zip(parents.tolist(), self._tests_of(best), strict=True))
 
         children = np.zeros((len(parents), 2), NODE)
         children["path"], children["split"] = 2 * self.nodes["path"][parents, None] + [0, 1], -1
@@ -141,6 +170,16 @@ class GrowingTree:
         later = self._may_split(self.nodes) & self._is_for_later(self.nodes)
         return np.flatnonzero(later & (self.nodes["split"] < 0))
 
+    def _tests_of(self, splits: np.ndarray) -> Iterable[tuple[int, int, int]]:
+        """The ``tests`` of a route. The last feature that a code has taken in needs no modulus."""
+        bins, feature = self._bins, self._feature[splits]
+        span, code_span = bins.stride * bins.size, np.zeros_like(bins.size)
+        np.maximum.at(code_span, bins.code_no, span)
+        modulus = np.where(span < code_span[bins.code_no], span, 0)
+        left_bins = splits + 1 - (bins.size.cumsum() - bins.size)[feature]
+        tests = bins.code_no[feature], modulus[feature], left_bins * bins.stride[feature] - 1
+        return zip(*(part.tolist() for part in tests), strict=True)
+
     def _gains(self, left: np.ndarray) -> np.ndarray:
         """The squared error that each split removes, or 0 if it is not allowed."""
         rows, total = left[:, -1:].imag, left[:, -1:].real
