@@ -9,11 +9,10 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbtime.models.examples import TARGET, VECTOR
+from curbtime.models.examples import TARGET, vector_values
 from curbtime.models.kernels import as_matrix
 from curbtime.operators.frames import EVEN_PARTITIONS
 
@@ -125,7 +124,7 @@ class Bins:
     def fit(cls, vectors: DataFrame, rows: int, max_bins: int, seed: int) -> Self:
         """Bins of about equal fill for a table of so many ``rows``."""
         sample = vectors.sample(fraction=min(_EDGE_SAMPLE_ROWS / rows, 1.0), seed=seed)
-        lists = sample.select(vector_to_array(VECTOR)).toArrow()[0].combine_chunks()
+        lists = sample.select(vector_values()).toArrow()[0].combine_chunks()
         edges = [_edges(values, max_bins) for values in as_matrix(lists, len(lists[0])).T]
         size = np.array([len(own) + 1 for own in edges])
         code_no, stride, used = np.zeros_like(size), np.zeros_like(size), np.ones_like(size)
@@ -185,7 +184,7 @@ class Bins:
         flag = F.lit(False) if validates is None else validates
         schema = "source long, place long, validates boolean, codes binary, targets binary"
         return (
-            vectors.select(vector_to_array(VECTOR).alias(VECTOR), TARGET, flag.alias("validates"))
+            vectors.select(vector_values(), TARGET, flag.alias("validates"))
             .mapInArrow(packed, schema)
             .rdd.map(unpacked)
             .repartitionAndSortWithinPartitions(block_partitions(rows), lambda key: key[0] + key[1])

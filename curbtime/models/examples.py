@@ -49,6 +49,11 @@ def as_vectors(examples: DataFrame, features: Sequence[str], label: str) -> Data
     )
 
 
+def vector_values() -> Column:
+    """The vectors of ``as_vectors`` as arrays. They are dense, so no row needs converting."""
+    return F.unwrap_udt(F.col(VECTOR))["values"].alias(VECTOR)
+
+
 class TrainingSet:
     """Examples that several fits can share, also from several threads.
 
