@@ -23,6 +23,9 @@ Ranges = Mapping[int, tuple[float, float, float]]
 _PATHS_AT_ONCE = 32_768
 _ROWS_AT_ONCE = 4096
 
+# The top levels have so few splits that testing all rows at each beats looking up a row's own.
+TESTED_LEVELS = 5
+
 # Down to this depth, the outcomes of all tests on the way to a leaf fit into one byte.
 _MAX_TABULATED_DEPTH = 8
 
@@ -60,6 +63,35 @@ def leaf_sums(nodes: Nodes, rows: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _past_tests(
+    nodes: Nodes, columns: np.ndarray, node: int, levels: int, ends: list[int]
+) -> np.ndarray | int:
+    """Where each row would be so many levels below ``node``, as a place in the growing ``ends``."""
+    below = nodes["children"][:, node].tolist()
+    if levels == 0 or below[0] == node:
+        ends.append(node)
+        return len(ends) - 1
+    goes_right = columns[nodes["feature"][node]] > nodes["threshold"][node]
+    left, right = [_past_tests(nodes, columns, child, levels - 1, ends) for child in below]
+    return left + goes_right.view(np.uint8) * (right - left)
+
+
+def squared_errors_by_tree(nodes: Nodes, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per tree, the summed squared error that is left after it and the trees before it."""
+    columns, places = np.ascontiguousarray(rows.T), np.arange(len(rows))
+    residuals, errors = labels.astype(float), []
+    for root in nodes["roots"].tolist():
+        end_no = _past_tests(nodes, columns, root, TESTED_LEVELS, ends := [])
+        at = np.take(ends, end_no)
+        for _ in range(TESTED_LEVELS, nodes["depth"]):
+            values = columns.take(nodes["feature"].take(at) * len(rows) + places)
+            right = values > nodes["threshold"].take(at)
+            at = nodes["children"].take(at + right * len(nodes["value"]))
+        residuals -= nodes["value"].take(at)
+        errors.append(np.square(residuals).sum())
+    return np.array(errors)
+
+
 def with_paths(nodes: Nodes) -> Nodes:
     """Add what ``shapley_sums`` needs to know about the way to each split.
 

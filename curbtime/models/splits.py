@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from curbtime.models.binning import Bins
+from curbtime.models.kernels import TESTED_LEVELS
 
 # ``split`` numbers the bins of all features in a row, and is -1 for a leaf.
 NODE = np.dtype([("path", "i8"), ("split", "i8"), ("gain", "f8"), ("sum", "c16")])
@@ -18,9 +19,6 @@ NODE = np.dtype([("path", "i8"), ("split", "i8"), ("gain", "f8"), ("sum", "c16")
 # A split that lowers the variance by no more than this has only found rounding errors.
 _MIN_GAIN = np.finfo(float).eps
 
-# The top levels have so few splits that testing all rows at each beats looking up a row's own.
-_TESTED_LEVELS = 5
-
 
 class Limits(NamedTuple):
     """What a tree may do. Each split chooses among ``features_per_split`` random features."""
@@ -54,10 +52,10 @@ class Route(NamedTuple):
         """The leaf of each row."""
         at = np.empty(codes.shape[1], np.intp)
         at[:] = self._past_tests(codes, 0)
-        if self.depth <= _TESTED_LEVELS:
+        if self.depth <= TESTED_LEVELS:
             return at
         rows, starts = np.arange(len(at)), self.code_no * len(at)
-        for _ in range(_TESTED_LEVELS, self.depth):
+        for _ in range(TESTED_LEVELS, self.depth):
             places = starts.take(at)
             places += rows
             at *= steps.shape[1]
@@ -150,7 +148,7 @@ class GrowingTree:
         chosen = np.flatnonzero((gain > _MIN_GAIN) & self._may_split(self.nodes[self._open]))
         parents, best = self._open[chosen], best[chosen]
         self.nodes["split"][parents], self.nodes["gain"][parents] = best, gain[chosen]
-        if self._depth < _TESTED_LEVELS:
+        if self._depth < TESTED_LEVELS:
             self._tests.update(zip(parents.tolist(), self._tests_of(best), strict=True))
 
         children = np.zeros((len(parents), 2), NODE)

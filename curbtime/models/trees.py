@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import ClassVar, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -28,10 +29,12 @@ from curbtime.models.ensemble import (
     tree_blocks,
 )
 from curbtime.models.examples import TARGET, VECTOR, TrainingSet, as_vectors, feature_array
+from curbtime.models.kernels import as_matrix, squared_errors_by_tree
 from curbtime.models.settings import BoostingSettings, ForestSettings
 from curbtime.operators.frames import MAX_LEARNER_ROWS, cached, even_partitions, union_all
 from curbtime.session import map_concurrently
 from curbtime.sources.outputs import OutputFolder
+from curbtime.sources.storage import scratch_path
 
 _OUTPUT = "_output"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET, "predictionCol": _OUTPUT}
@@ -212,9 +215,34 @@ class BoostedRegressor(TreeRegressor):
 
     def rmse_by_round(self, examples: TrainingSet) -> list[float]:
         """The error of the model cut off after each round, in one scan."""
+        if (rows := examples.examples.count()) >= MIN_BLOCKWISE_ROWS:
+            return [math.sqrt(error / rows) for error in self._squared_errors(examples)]
         vectors = as_vectors(examples.examples, examples.features, examples.label)
         return np.sqrt(self.parts[0].evaluateEachIteration(vectors, "squared")).tolist()
 
+    def _squared_errors(self, examples: TrainingSet) -> list[float]:
+        """The summed squared error after each round, from batches instead of single rows."""
+        spark, features = examples.examples.sparkSession, examples.features
+        self.save(folder := OutputFolder(spark, scratch_path(spark)))
+        model = TreeEnsemble.from_trees(stored_trees(folder, features).toArrow(), features)
+        shared, rounds = spark.sparkContext.broadcast(model.nodes), model.tree_count
+
+        def own_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            errors = np.zeros(rounds)
+            for batch in batches:
+                rows, labels = as_matrix(batch[0], len(features)), batch[1].to_numpy()
+                errors += squared_errors_by_tree(shared.value, rows, labels)
+            yield pa.record_batch([np.arange(rounds), errors], ["round_no", "error"])
+
+        label = F.col(examples.label).cast("double").alias(TARGET)
+        totals = (
+            examples.examples.select(feature_array(features).alias(VECTOR), label)
+            .mapInArrow(own_errors, "round_no long, error double")
+            .groupBy("round_no")
+            .sum("error")
+        )
+        return [error for _, error in sorted(totals.collect())]
+
     def rmse_of_smaller(
         self, examples: TrainingSet, sizes: Sequence[BoostingSettings]
     ) -> list[float]:
